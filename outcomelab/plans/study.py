@@ -14,6 +14,8 @@ splitting, scaling, fitting and evaluation are all grouped by segment.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,9 +160,12 @@ def load_or_create_sample(spark: SparkSession, source_dir: str, segment: Segment
 
 def save_table(spark: SparkSession, source_dir: str, name: str | None = None,
                overwrite: bool = False, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Store the feature table under a name and read it back (refuses to overwrite)."""
+    """Store the feature table under a name and read it back (refuses to overwrite).
+
+    Without a name, each call writes a new table named from the settings and a run id.
+    """
     db = store_database(spark)
-    target = name or f"cohort_features_{cfg.digest()}"
+    target = name or f"cohort_features_{cfg.digest()}_{uuid.uuid4().hex[:8]}"
     if "." not in target:
         target = f"{db}.{target}"
     return store_table(feature_table(spark, source_dir, cfg), target, overwrite=overwrite)

@@ -133,9 +133,15 @@ STORE_DATABASE = "outcomelab_store"
 
 
 def store_database(spark: SparkSession, name: str = STORE_DATABASE) -> str:
-    """A catalog database for stored samples, located under the shared work folder."""
+    """A catalog database for stored samples, located under the shared work folder.
+
+    With a persistent metastore the database is found and reused across runs. When the
+    catalog has to create it, its folder is named after the application, so files left
+    by an earlier catalog's tables are never mistaken for tables of this one.
+    """
     if not spark.catalog.databaseExists(name):
-        location = f"{work_root(spark)}/{name}"
+        app = spark.sparkContext.applicationId
+        location = f"{work_root(spark)}/{name}-{app}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 

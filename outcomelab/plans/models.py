@@ -24,6 +24,7 @@ from outcomelab.operators.segments import SYMPTOM_CHOICES, symptom_choice
 from outcomelab.operators.split import (apply_minmax_grouped, apply_minmax_literal,
                                         collect_bounds, minmax_bounds)
 from outcomelab.plans.cohort import cohort_base, feature_table
+from outcomelab.session import cut_lineage
 
 
 def predictors(include_treatment_factors: bool = True) -> list[str]:
@@ -55,14 +56,14 @@ def fit_scaled_model(rows: DataFrame, features: Sequence[str], cfg: StudyConfig,
                      intercept: bool = False, bounds_rows: DataFrame | None = None) -> FittedModel:
     """Min-max scale ``features`` (bounds from ``bounds_rows``, default ``rows``) and fit."""
     features = list(features)
-    design = L.design_table(rows, [], features, LABEL)
+    design = cut_lineage(L.design_table(rows, [], features, LABEL))
     bounds_src = design if bounds_rows is None else bounds_rows
     bounds = collect_bounds(minmax_bounds(bounds_src, features), features)
     if bounds_rows is None and all(v[0] is None for v in bounds.values()):
         raise L.ModelFitError("empty input: no rows to fit")
     scaled = apply_minmax_literal(design, features, bounds)
     fits = L.fit_logit(scaled, [], features, LABEL, intercept=intercept,
-                       max_iter=cfg.max_iter, tol=cfg.tol, groups=[()])
+                       max_iter=cfg.max_iter, tol=cfg.tol, groups=[()], materialize=False)
     return FittedModel(fits[()].raise_if_failed(), features, bounds)
 
 

@@ -47,8 +47,8 @@ def equal_quotas(cfg: StudyConfig) -> dict[int, int]:
 def random_top_n(spark: SparkSession, source_dir: str, n: int = 50_000,
                  cfg: StudyConfig = DEFAULT) -> DataFrame:
     """n feature rows drawn uniformly without replacement (seeded, repeatable)."""
-    return SM.random_top_n(feature_table(spark, source_dir, cfg), n, ROW_KEY, cfg.seed,
-                           cfg.bucket_bits)
+    rows = cut_lineage(feature_table(spark, source_dir, cfg))
+    return SM.random_top_n(rows, n, ROW_KEY, cfg.seed, cfg.bucket_bits)
 
 
 def quota_sample(features: DataFrame, cfg: StudyConfig) -> DataFrame:
@@ -59,12 +59,12 @@ def quota_sample(features: DataFrame, cfg: StudyConfig) -> DataFrame:
 def stratified_quota_sample(spark: SparkSession, source_dir: str,
                             cfg: StudyConfig = DEFAULT) -> DataFrame:
     """min(n_d, quota) rows of each decile 1-10 of the feature table."""
-    return quota_sample(feature_table(spark, source_dir, cfg), cfg)
+    return quota_sample(cut_lineage(feature_table(spark, source_dir, cfg)), cfg)
 
 
 def union_samples(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The per-decile draws of the quota sample concatenated into one table."""
-    sample = stratified_quota_sample(spark, source_dir, cfg)
+    sample = cut_lineage(stratified_quota_sample(spark, source_dir, cfg))
     return SM.union_samples([sample.where(F.col(STRATUM) == d) for d in cfg.deciles])
 
 
@@ -72,7 +72,7 @@ def stratified_proportional_sample(spark: SparkSession, source_dir: str, total:
                                    cfg: StudyConfig = DEFAULT) -> DataFrame:
     """A sample of ``total`` rows (default the study total) keeping decile shares."""
     return SM.stratified_proportional_sample(
-        feature_table(spark, source_dir, cfg), STRATUM, cfg.deciles,
+        cut_lineage(feature_table(spark, source_dir, cfg)), STRATUM, cfg.deciles,
         cfg.sample_total if total is None else total, ROW_KEY, cfg.seed, cfg.bucket_bits)
 
 
@@ -80,7 +80,7 @@ def sample_recovery_estimate(spark: SparkSession, source_dir: str,
                              cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Recovery rate per decile and overall estimated from the equal-quota sample,
     strata weighted back to their cohort sizes."""
-    features = feature_table(spark, source_dir, cfg)
+    features = cut_lineage(feature_table(spark, source_dir, cfg))
     cohort = (features.where(F.col(STRATUM).isin(*cfg.deciles)).groupBy(STRATUM)
               .agg(F.count(F.lit(1)).alias("cohort_rows")))
     sampled = (quota_sample(features, cfg).groupBy(STRATUM)
@@ -100,8 +100,12 @@ def sample_recovery_estimate(spark: SparkSession, source_dir: str,
 
 
 def segment_sample_of(rows: DataFrame, segment: Segment, cfg: StudyConfig) -> DataFrame:
-    """Feature rows of the segment, then the equal-quota sample by decile."""
-    kept = rows.where(segment.predicate()).select(*FEATURE_COLUMNS)
+    """Feature rows of the segment, then the equal-quota sample by decile.
+
+    The segment's rows are materialised first: the sampler reads its input twice
+    (bucket counts, then selection), and a scan is far cheaper than a second join.
+    """
+    kept = cut_lineage(rows.where(segment.predicate()).select(*FEATURE_COLUMNS))
     return quota_sample(kept, cfg)
 
 
@@ -114,7 +118,7 @@ def segment_sample(spark: SparkSession, source_dir: str, segment: Segment = Segm
 def stratified_split(spark: SparkSession, source_dir: str, segment: Segment = Segment(),
                      cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The segment sample with an exact 80/20 train/test split stratified on decile."""
-    sample = segment_sample(spark, source_dir, segment, cfg)
+    sample = cut_lineage(segment_sample(spark, source_dir, segment, cfg))
     return split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
                       bucket_bits=cfg.bucket_bits)
 
@@ -252,6 +256,13 @@ def segment_study(spark: SparkSession, source_dir: str, segment: Segment = Segme
 
 # --- all segments at once --------------------------------------------------------
 
+def segment_memberships_base(spark: SparkSession, source_dir: str, cfg: StudyConfig) -> DataFrame:
+    """Model rows (deciles 1-10) with the columns segment membership is decided on."""
+    rows = cohort_base(spark, source_dir, cfg).where(F.col(STRATUM).isin(*cfg.deciles))
+    return rows.select(*FEATURE_COLUMNS, "PrimaryPresentingComplaint", "gender_groups",
+                       "age_groups", "Ethnicity")
+
+
 def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The segment study for all 756 segments, grouped by segment in shared passes.
 
@@ -260,8 +271,7 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     segment's model could not be fitted.
     """
     seg = list(SEGMENT_COLS)
-    rows = (cohort_base(spark, source_dir, cfg)
-            .where(F.col(STRATUM).isin(*cfg.deciles)))
+    rows = cut_lineage(segment_memberships_base(spark, source_dir, cfg))
     members = segment_memberships(rows).select(*seg, *FEATURE_COLUMNS)
 
     # Equal-quota sample per (segment, decile).
@@ -269,8 +279,8 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
         [(*s.as_tuple(), d, cfg.decile_quota) for s in all_segments() for d in cfg.deciles],
         ", ".join(f"{c} string" for c in seg) + f", {STRATUM} int, quota bigint")
     bits = min(cfg.bucket_bits, 12)
-    sample = SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY, cfg.seed,
-                                       "sample", bits)
+    sample = cut_lineage(SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY,
+                                                   cfg.seed, "sample", bits))
     split = cut_lineage(split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
                                    group_cols=seg, bucket_bits=bits))
     sizes = {tuple(r[c] for c in seg): (r["n_train"], r["n_test"]) for r in

@@ -222,7 +222,10 @@ def fit_logit(design: DataFrame, group_cols: Sequence[str], features: Sequence[s
         if fit.n_pos <= 0 or fit.n_pos >= fit.n_obs:
             fit.error = "single label class: every row has the same outcome"
             continue
-        const = [c for i, c in enumerate(features) if r[f"_lo{i}"] == r[f"_hi{i}"]]
+        # Without an intercept only an all-zero column (what a constant predictor becomes
+        # after min-max scaling) cannot be estimated; with one, any constant column.
+        const = [c for i, c in enumerate(features) if r[f"_lo{i}"] == r[f"_hi{i}"]
+                 and (intercept or r[f"_lo{i}"] == 0)]
         if const:
             fit.error = "constant predictor: " + ", ".join(const)
             continue
@@ -296,7 +299,7 @@ def newton_logit(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_iter: int, tol
     step_size = None
     for it in range(max_iter + 1):
         eta = x @ beta
-        p = 1.0 / (1.0 + np.exp(-eta))
+        p = np.exp(-np.logaddexp(0.0, -eta))
         ll = float(np.sum(w * (y * eta - (np.maximum(eta, 0.0) + np.log1p(np.exp(-np.abs(eta)))))))
         grad = x.T @ (w * (y - p))
         hess = (x * (w * p * (1.0 - p))[:, None]).T @ x

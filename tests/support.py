@@ -1,4 +1,4 @@
-"""Compare registered jobs with their reference SQL (DuckDB) on one data folder."""
+"""Test helpers: run reference SQL on DuckDB and compare results as multisets."""
 
 from __future__ import annotations
 
@@ -41,7 +41,10 @@ def duck_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def compare(spark, fn, sql: str, sf_dir: str) -> tuple[bool, str]:
-    df = fn(spark, sf_dir)
+    return compare_frame(fn(spark, sf_dir), sql, sf_dir)
+
+
+def compare_frame(df, sql: str, sf_dir: str) -> tuple[bool, str]:
     cols = df.columns
     got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
     dcols, drows = duck_rows(sf_dir, sql)

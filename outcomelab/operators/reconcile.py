@@ -57,8 +57,21 @@ def schema_match(left: T.StructType, right: T.StructType, spark: SparkSession,
 IN_LEFT, IN_RIGHT = "_in_left", "_in_right"
 
 
+def _harmonise(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cast columns present on both sides with different types to string on both, so
+    tables with mismatched schemas can still be aligned and compared value by value."""
+    ltypes = dict(left.dtypes)
+    rtypes = dict(right.dtypes)
+    differ = [c for c in ltypes if c in rtypes and ltypes[c] != rtypes[c]]
+    if not differ:
+        return left, right
+    return (left.withColumns({c: F.col(f"`{c}`").cast("string") for c in differ}),
+            right.withColumns({c: F.col(f"`{c}`").cast("string") for c in differ}))
+
+
 def _aligned(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The null-safe full outer join plus markers telling which sides a row has."""
+    left, right = _harmonise(left, right)
     l = left.select(*[F.col(f"`{c}`").alias(f"{c}_left") for c in left.columns],
                     F.lit(True).alias(IN_LEFT))
     r = right.select(*[F.col(f"`{c}`").alias(f"{c}_right") for c in right.columns],

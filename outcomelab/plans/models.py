@@ -59,7 +59,7 @@ def fit_scaled_model(rows: DataFrame, features: Sequence[str], cfg: StudyConfig,
     design = cut_lineage(L.design_table(rows, [], features, LABEL))
     bounds_src = design if bounds_rows is None else bounds_rows
     bounds = collect_bounds(minmax_bounds(bounds_src, features), features)
-    if bounds_rows is None and all(v[0] is None for v in bounds.values()):
+    if any(lo is None for lo, _ in bounds.values()):
         raise L.ModelFitError("empty input: no rows to fit")
     scaled = apply_minmax_literal(design, features, bounds)
     fits = L.fit_logit(scaled, [], features, LABEL, intercept=intercept,

@@ -34,8 +34,8 @@ class StudyConfig:
     # Newton iterations for the logistic fits.
     max_iter: int = 35
     tol: float = 1e-10
-    # Hash-prefix bits used to rank rows within strata (see operators.sampling).
-    bucket_bits: int = 16
+    # Rows per hash-prefix bucket when ranking rows within strata (operators.sampling).
+    bucket_rows: int = 1 << 16
 
     @property
     def decile_quota(self) -> int:
@@ -44,10 +44,11 @@ class StudyConfig:
     def with_(self, **changes) -> "StudyConfig":
         return replace(self, **changes)
 
-    def digest(self) -> str:
-        """Short digest of the settings that change which rows a sample holds."""
+    def digest(self, source: str = "") -> str:
+        """Short digest of the settings (and source location) that decide a sample's rows."""
         payload = asdict(self)
-        for key in ("max_iter", "tol", "test_share"):
+        payload["source"] = source
+        for key in ("max_iter", "tol", "test_share", "bucket_rows"):
             payload.pop(key)
         text = json.dumps(payload, sort_keys=True, default=list)
         return hashlib.sha256(text.encode()).hexdigest()[:10]

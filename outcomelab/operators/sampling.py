@@ -10,17 +10,21 @@ therefore a draw; they are drawn together, up to the quota.
 ``mark_first_per_stratum`` selects the ``quota`` rows of lowest draw in each stratum
 without sorting any stratum in one task:
 
-1. the top ``bucket_bits`` bits of the draw split each stratum into buckets, and one
-   partially aggregated count per (stratum, bucket) is taken;
-2. a running sum over those counts (at most ``2**bucket_bits`` rows per stratum) finds,
-   per stratum, the one bucket where the quota is reached and how many of its rows are
-   still needed;
-3. rows in earlier buckets are selected outright, rows in later buckets are not, and
-   only the rows of the boundary bucket (about ``n / 2**bucket_bits`` per stratum) are
-   ranked with a window.
-
-The per-stratum cut table is broadcast; it has at most one row per stratum of the quota
-table, whose size the caller controls (deciles, or segments x deciles).
+1. each stratum is counted, and gets ``b`` = ceil(log2(n / bucket_rows)) hash-prefix
+   bits (at least 1), so its buckets hold about ``bucket_rows`` rows each;
+2. the top ``b`` bits of the draw split the stratum into buckets, and one partially
+   aggregated count per (stratum, bucket) is taken -- a table of about
+   ``n / bucket_rows`` rows per stratum;
+3. a running sum over those counts finds, per stratum, the one bucket where the quota
+   is reached and how many of its rows are still needed;
+4. rows in earlier buckets are selected outright, rows in later buckets are not, and
+   only the rows of the boundary bucket (about ``bucket_rows``) are ranked with a
+   window.
+
+The input is read three times (sizes, bucket counts, selection), so callers pass a
+materialised table. The per-stratum tables are broadcast; they have at most one row per
+stratum of the quota table, whose size the caller controls (deciles, or segments x
+deciles).
 """
 
 from __future__ import annotations
@@ -42,9 +46,12 @@ def draw_value(seed: int, purpose: str, key_cols: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+MAX_BITS = 40
+
+
 def mark_first_per_stratum(df: DataFrame, strata: Sequence[str], quotas: DataFrame,
                            key_cols: Sequence[str], seed: int, purpose: str,
-                           bucket_bits: int = 16, keep_unselected: bool = False) -> DataFrame:
+                           bucket_rows: int = 1 << 16, keep_unselected: bool = False) -> DataFrame:
     """Mark the ``quota`` lowest-draw rows of each stratum.
 
     ``quotas`` holds the strata columns and a ``quota`` column. Rows of strata without a
@@ -55,9 +62,14 @@ def mark_first_per_stratum(df: DataFrame, strata: Sequence[str], quotas: DataFra
     strata = list(strata)
     cols = df.columns
     q = quotas.select(*strata, F.col("quota").cast("bigint").alias("_quota"))
+    sizes = df.join(F.broadcast(q.select(*strata)), strata, "inner").groupBy(*strata).agg(
+        F.count(F.lit(1)).alias("_size"))
+    bits = F.least(F.lit(MAX_BITS), F.greatest(F.lit(1), F.ceil(
+        F.log2(F.col("_size") / F.lit(float(bucket_rows)))))).cast("int")
+    q = q.join(sizes, strata, "inner").select(*strata, "_quota", bits.alias("_bits"))
     d = (df.join(F.broadcast(q), strata, "inner")
          .withColumn(DRAW, draw_value(seed, purpose, key_cols))
-         .withColumn("_bucket", F.shiftright(F.col(DRAW), 64 - bucket_bits)))
+         .withColumn("_bucket", F.expr(f"shiftright({DRAW}, 64 - _bits)")))
 
     counts = d.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_n"),
                                                F.max("_quota").alias("_quota"))
@@ -91,10 +103,10 @@ def quota_table(spark, strata_col: str, quotas: dict) -> DataFrame:
 
 
 def stratified_quota_sample(df: DataFrame, stratum: str, quotas: dict, key_cols: Sequence[str],
-                            seed: int, bucket_bits: int = 16) -> DataFrame:
+                            seed: int, bucket_rows: int = 1 << 16) -> DataFrame:
     """For each listed stratum d take min(n_d, quota_d) rows; other strata are dropped."""
     q = quota_table(df.sparkSession, stratum, quotas)
-    return mark_first_per_stratum(df, [stratum], q, key_cols, seed, "sample", bucket_bits)
+    return mark_first_per_stratum(df, [stratum], q, key_cols, seed, "sample", bucket_rows)
 
 
 def stratum_counts(df: DataFrame, stratum: str, values: Sequence[int]) -> DataFrame:
@@ -113,20 +125,20 @@ def proportional_quotas(counts: DataFrame, stratum: str, total: int) -> DataFram
 
 def stratified_proportional_sample(df: DataFrame, stratum: str, values: Sequence[int],
                                    total: int, key_cols: Sequence[str], seed: int,
-                                   bucket_bits: int = 16) -> DataFrame:
+                                   bucket_rows: int = 1 << 16) -> DataFrame:
     """A sample of about ``total`` rows whose strata keep their observed shares."""
     quotas = proportional_quotas(stratum_counts(df, stratum, values), stratum, total)
-    return mark_first_per_stratum(df, [stratum], quotas, key_cols, seed, "sample", bucket_bits)
+    return mark_first_per_stratum(df, [stratum], quotas, key_cols, seed, "sample", bucket_rows)
 
 
 def random_top_n(df: DataFrame, n: int, key_cols: Sequence[str], seed: int,
-                 bucket_bits: int = 16) -> DataFrame:
+                 bucket_rows: int = 1 << 16) -> DataFrame:
     """min(n, N) rows drawn uniformly without replacement, repeatable from the seed."""
     one = df.withColumn("_all", F.lit(0))
     quotas = one.sparkSession.range(1).select(F.lit(0).alias("_all"),
                                               F.lit(int(n)).cast("bigint").alias("quota"))
     return mark_first_per_stratum(one, ["_all"], quotas, key_cols, seed, "sample",
-                                  bucket_bits).drop("_all")
+                                  bucket_rows).drop("_all")
 
 
 def union_samples(samples: Sequence[DataFrame]) -> DataFrame:

@@ -46,13 +46,13 @@ def split_quotas(counts: DataFrame, group_cols: Sequence[str], stratum: str,
 
 def stratified_split(df: DataFrame, stratum: str, key_cols: Sequence[str], seed: int,
                      test_share: float = 0.2, group_cols: Sequence[str] = (),
-                     bucket_bits: int = 16) -> DataFrame:
+                     bucket_rows: int = 1 << 16) -> DataFrame:
     """Every input row once, with ``split`` 'train' or 'test' at exact sizes."""
     g = list(group_cols)
     counts = df.groupBy(*g, stratum).agg(F.count(F.lit(1)).alias("rows"))
     quotas = split_quotas(counts, g, stratum, test_share)
     marked = mark_first_per_stratum(df, g + [stratum], quotas, key_cols, seed, "split",
-                                    bucket_bits, keep_unselected=True)
+                                    bucket_rows, keep_unselected=True)
     return (marked.withColumn(SPLIT, F.when(F.col(SELECTED), F.lit("train"))
                               .otherwise(F.lit("test")))
             .drop(SELECTED))

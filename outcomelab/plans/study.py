@@ -48,12 +48,12 @@ def random_top_n(spark: SparkSession, source_dir: str, n: int = 50_000,
                  cfg: StudyConfig = DEFAULT) -> DataFrame:
     """n feature rows drawn uniformly without replacement (seeded, repeatable)."""
     rows = cut_lineage(feature_table(spark, source_dir, cfg))
-    return SM.random_top_n(rows, n, ROW_KEY, cfg.seed, cfg.bucket_bits)
+    return SM.random_top_n(rows, n, ROW_KEY, cfg.seed, cfg.bucket_rows)
 
 
 def quota_sample(features: DataFrame, cfg: StudyConfig) -> DataFrame:
     return SM.stratified_quota_sample(features, STRATUM, equal_quotas(cfg), ROW_KEY, cfg.seed,
-                                      cfg.bucket_bits)
+                                      cfg.bucket_rows)
 
 
 def stratified_quota_sample(spark: SparkSession, source_dir: str,
@@ -73,7 +73,7 @@ def stratified_proportional_sample(spark: SparkSession, source_dir: str, total:
     """A sample of ``total`` rows (default the study total) keeping decile shares."""
     return SM.stratified_proportional_sample(
         cut_lineage(feature_table(spark, source_dir, cfg)), STRATUM, cfg.deciles,
-        cfg.sample_total if total is None else total, ROW_KEY, cfg.seed, cfg.bucket_bits)
+        cfg.sample_total if total is None else total, ROW_KEY, cfg.seed, cfg.bucket_rows)
 
 
 def sample_recovery_estimate(spark: SparkSession, source_dir: str,
@@ -120,7 +120,7 @@ def stratified_split(spark: SparkSession, source_dir: str, segment: Segment = Se
     """The segment sample with an exact 80/20 train/test split stratified on decile."""
     sample = cut_lineage(segment_sample(spark, source_dir, segment, cfg))
     return split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
-                      bucket_bits=cfg.bucket_bits)
+                      bucket_rows=cfg.bucket_rows)
 
 
 def minmax_scale(spark: SparkSession, source_dir: str, segment: Segment = Segment(),
@@ -155,13 +155,13 @@ def load_or_create_sample(spark: SparkSession, source_dir: str, segment: Segment
                           database: str | None = None) -> DataFrame:
     """The stored sample of a segment; built, written and read back when absent.
 
-    The name encodes the segment and a digest of the settings, so samples of other
-    dates, providers, quotas or seeds never share a table. The write goes through a
+    The name encodes the segment and a digest of the settings and source location, so
+    samples of other data, dates, providers, quotas or seeds never share a table. The write goes through a
     staging table, so a stopped run leaves no table under the final name and the next
     run builds it again.
     """
     db = database or store_database(spark)
-    name = segment.table_name(cfg.digest())
+    name = segment.table_name(cfg.digest(source_dir))
     if table_exists(spark, db, name) and not refresh:
         return spark.table(f"`{db}`.`{name}`")
     sample = segment_sample(spark, source_dir, segment, cfg)
@@ -175,7 +175,7 @@ def save_table(spark: SparkSession, source_dir: str, name: str | None = None,
     Without a name, each call writes a new table named from the settings and a run id.
     """
     db = store_database(spark)
-    target = name or f"cohort_features_{cfg.digest()}_{uuid.uuid4().hex[:8]}"
+    target = name or f"cohort_features_{cfg.digest(source_dir)}_{uuid.uuid4().hex[:8]}"
     if "." not in target:
         target = f"{db}.{target}"
     return store_table(feature_table(spark, source_dir, cfg), target, overwrite=overwrite)
@@ -187,7 +187,7 @@ def model_comparison_of(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     """Split once, then for each variant scale on train, fit, score test and evaluate."""
     spark = sample.sparkSession
     split = cut_lineage(split_rows(sample.select(*FEATURE_COLUMNS), STRATUM, ROW_KEY, cfg.seed,
-                                   cfg.test_share, bucket_bits=cfg.bucket_bits))
+                                   cfg.test_share, bucket_rows=cfg.bucket_rows))
     train = split.where(F.col(SPLIT) == "train")
     test = split.where(F.col(SPLIT) == "test")
     sizes = split.groupBy(SPLIT).count().collect()
@@ -278,11 +278,10 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     quotas = spark.createDataFrame(
         [(*s.as_tuple(), d, cfg.decile_quota) for s in all_segments() for d in cfg.deciles],
         ", ".join(f"{c} string" for c in seg) + f", {STRATUM} int, quota bigint")
-    bits = min(cfg.bucket_bits, 12)
     sample = cut_lineage(SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY,
-                                                   cfg.seed, "sample", bits))
+                                                   cfg.seed, "sample", cfg.bucket_rows))
     split = cut_lineage(split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
-                                   group_cols=seg, bucket_bits=bits))
+                                   group_cols=seg, bucket_rows=cfg.bucket_rows))
     sizes = {tuple(r[c] for c in seg): (r["n_train"], r["n_test"]) for r in
              split.groupBy(*seg).agg(F.count_if(F.col(SPLIT) == "train").alias("n_train"),
                                      F.count_if(F.col(SPLIT) == "test").alias("n_test")).collect()}

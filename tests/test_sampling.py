@@ -34,12 +34,12 @@ def _brute_force(df, quotas, seed, purpose="sample"):
     return out
 
 
-@pytest.mark.parametrize("bits", [1, 4, 16])
-def test_quota_sample_equals_brute_force(spark, bits):
+@pytest.mark.parametrize("bucket_rows", [1, 4, 16, 1 << 16])
+def test_quota_sample_equals_brute_force(spark, bucket_rows):
     df = _rows(spark, {1: 50, 2: 3, 3: 1, 4: 200}, dup_keys={5, 7, 60})
     quotas = {1: 10, 2: 3, 3: 5, 4: 37}
     got = Counter(tuple(r) for r in SM.stratified_quota_sample(
-        df, "s", quotas, KEYS, seed=42, bucket_bits=bits).collect())
+        df, "s", quotas, KEYS, seed=42, bucket_rows=bucket_rows).collect())
     assert got == _brute_force(df, quotas, 42)
     per = Counter(s for _, s in got.elements())
     assert per == {1: 10, 2: 3, 3: 1, 4: 37}

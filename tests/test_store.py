@@ -42,7 +42,7 @@ def test_stored_sample_is_reused_and_refreshed(spark, sf0001):
     seg = Segment(symptom="Depression")
     first = ST.load_or_create_sample(spark, sf0001, seg)
     rows = sorted(tuple(r) for r in first.collect())
-    name = seg.table_name(ST.DEFAULT.digest())
+    name = seg.table_name(ST.DEFAULT.digest(sf0001))
     assert table_exists(spark, ST.STORE_DATABASE, name)
     again = sorted(tuple(r) for r in ST.load_or_create_sample(spark, sf0001, seg).collect())
     assert again == rows
@@ -57,3 +57,4 @@ def test_table_name_encodes_segment_and_settings():
     assert name == ("random_sample_symptom_Anxiety_and_stress_disorders_gender_Male"
                     "_ethnicity_Not_known_age_lt18_abc")
     assert ST.DEFAULT.digest() != ST.DEFAULT.with_(seed=7).digest()
+    assert ST.DEFAULT.digest("/data/a") != ST.DEFAULT.digest("/data/b")

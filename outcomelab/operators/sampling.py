@@ -49,24 +49,30 @@ def draw_value(seed: int, purpose: str, key_cols: Sequence[str]) -> Column:
 MAX_BITS = 40
 
 
-def mark_first_per_stratum(df: DataFrame, strata: Sequence[str], quotas: DataFrame,
+def mark_first_per_stratum(df: DataFrame, strata: Sequence[str], quotas: DataFrame | int,
                            key_cols: Sequence[str], seed: int, purpose: str,
                            bucket_rows: int = 1 << 16, keep_unselected: bool = False) -> DataFrame:
     """Mark the ``quota`` lowest-draw rows of each stratum.
 
-    ``quotas`` holds the strata columns and a ``quota`` column. Rows of strata without a
-    quota row are dropped. With ``keep_unselected`` every kept row is returned with a
-    boolean ``selected`` column; otherwise only selected rows are returned (no
-    ``selected`` column).
+    ``quotas`` is either a table of the strata columns and a ``quota`` column -- rows of
+    strata without a quota row are dropped -- or one whole number, the quota of every
+    stratum present. With ``keep_unselected`` every kept row is returned with a boolean
+    ``selected`` column; otherwise only selected rows are returned (no ``selected``
+    column).
     """
     strata = list(strata)
     cols = df.columns
-    q = quotas.select(*strata, F.col("quota").cast("bigint").alias("_quota"))
-    sizes = df.join(F.broadcast(q.select(*strata)), strata, "inner").groupBy(*strata).agg(
-        F.count(F.lit(1)).alias("_size"))
+    if isinstance(quotas, int):
+        sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_size"))
+        q = sizes.withColumn("_quota", F.lit(int(quotas)).cast("bigint"))
+    else:
+        q = quotas.select(*strata, F.col("quota").cast("bigint").alias("_quota"))
+        sizes = df.join(F.broadcast(q.select(*strata)), strata, "inner").groupBy(*strata).agg(
+            F.count(F.lit(1)).alias("_size"))
+        q = q.join(sizes, strata, "inner")
     bits = F.least(F.lit(MAX_BITS), F.greatest(F.lit(1), F.ceil(
         F.log2(F.col("_size") / F.lit(float(bucket_rows)))))).cast("int")
-    q = q.join(sizes, strata, "inner").select(*strata, "_quota", bits.alias("_bits"))
+    q = q.select(*strata, "_quota", bits.alias("_bits"))
     d = (df.join(F.broadcast(q), strata, "inner")
          .withColumn(DRAW, draw_value(seed, purpose, key_cols))
          .withColumn("_bucket", F.expr(f"shiftright({DRAW}, 64 - _bits)")))

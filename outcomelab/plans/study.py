@@ -274,12 +274,9 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     rows = cut_lineage(segment_memberships_base(spark, source_dir, cfg))
     members = segment_memberships(rows).select(*seg, *FEATURE_COLUMNS)
 
-    # Equal-quota sample per (segment, decile).
-    quotas = spark.createDataFrame(
-        [(*s.as_tuple(), d, cfg.decile_quota) for s in all_segments() for d in cfg.deciles],
-        ", ".join(f"{c} string" for c in seg) + f", {STRATUM} int, quota bigint")
-    sample = cut_lineage(SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY,
-                                                   cfg.seed, "sample", cfg.bucket_rows))
+    # Equal-quota sample per (segment, decile); every stratum present has the same quota.
+    sample = cut_lineage(SM.mark_first_per_stratum(members, seg + [STRATUM], cfg.decile_quota,
+                                                   ROW_KEY, cfg.seed, "sample", cfg.bucket_rows))
     split = cut_lineage(split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
                                    group_cols=seg, bucket_rows=cfg.bucket_rows))
     sizes = {tuple(r[c] for c in seg): (r["n_train"], r["n_test"]) for r in

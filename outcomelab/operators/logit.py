@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from outcomelab.session import cut_lineage
+from outcomelab.session import cut_lineage, spread
 
 try:
     from pyspark import cloudpickle
@@ -358,7 +358,8 @@ def _fit_in_tasks(design: DataFrame, g: list[str], features: Sequence[str], labe
 
     data = design.select(*g, *feats, label, "_w")
     if g:
-        results = data.groupBy(*g).applyInPandas(fit_group, schema).collect()
+        # One partition per core: the fits, not the few bytes of design rows, are the work.
+        results = spread(data, *g).groupBy(*g).applyInPandas(fit_group, schema).collect()
     else:
         results = data.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(
             lambda pdf: fit_group(pdf.drop(columns=["_one"])), schema).collect()

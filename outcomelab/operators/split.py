@@ -25,7 +25,7 @@ SPLIT = "split"
 
 def split_quotas(counts: DataFrame, group_cols: Sequence[str], stratum: str,
                  test_share: float) -> DataFrame:
-    """Train quota per (group, stratum) from per-stratum row counts ``rows``."""
+    """Train quota per (group, stratum) from per-stratum row counts ``rows`` (kept)."""
     g = list(group_cols)
     whole = Window.partitionBy(*g)
     n_all = F.sum("rows").over(whole)
@@ -41,7 +41,7 @@ def split_quotas(counts: DataFrame, group_cols: Sequence[str], stratum: str,
     order = Window.partitionBy(*g).orderBy(F.col("_rem").desc(), F.col(stratum).asc())
     c = c.withColumn("_pos", F.row_number().over(order))
     extra = F.when(F.col("_pos") <= F.col("_left"), F.lit(1)).otherwise(F.lit(0))
-    return c.select(*g, stratum, (F.col("_base") + extra).cast("bigint").alias("quota"))
+    return c.select(*g, stratum, (F.col("_base") + extra).cast("bigint").alias("quota"), "rows")
 
 
 def stratified_split(df: DataFrame, stratum: str, key_cols: Sequence[str], seed: int,
@@ -52,7 +52,7 @@ def stratified_split(df: DataFrame, stratum: str, key_cols: Sequence[str], seed:
     counts = df.groupBy(*g, stratum).agg(F.count(F.lit(1)).alias("rows"))
     quotas = split_quotas(counts, g, stratum, test_share)
     marked = mark_first_per_stratum(df, g + [stratum], quotas, key_cols, seed, "split",
-                                    bucket_rows, keep_unselected=True)
+                                    bucket_rows, keep_unselected=True, sizes_in_quotas=True)
     return (marked.withColumn(SPLIT, F.when(F.col(SELECTED), F.lit("train"))
                               .otherwise(F.lit("test")))
             .drop(SELECTED))

@@ -30,7 +30,7 @@ from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, minmax_boun
                                         minmax_scale_split, stratified_split as split_rows)
 from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.plans.models import fit_scaled_model, predictors
-from outcomelab.session import cut_lineage, work_root
+from outcomelab.session import cut_lineage, spread, work_root
 from outcomelab.sources.tables import save_table as store_table
 from outcomelab.sources.tables import table_exists
 
@@ -271,7 +271,9 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     segment's model could not be fitted.
     """
     seg = list(SEGMENT_COLS)
-    rows = cut_lineage(segment_memberships_base(spark, source_dir, cfg))
+    # Each row expands into up to 16 segments, so the rows are spread over every core
+    # before the expansion rather than left in the few partitions their size suggests.
+    rows = cut_lineage(spread(segment_memberships_base(spark, source_dir, cfg), *ROW_KEY))
     members = segment_memberships(rows).select(*seg, *FEATURE_COLUMNS)
 
     # Equal-quota sample per (segment, decile); every stratum present has the same quota.

@@ -63,6 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into one partition per core of the cluster.
+
+    Used before a step whose work per row is far larger than its input suggests (a row
+    expanded into many segments, a model fitted per group): adaptive execution sizes
+    partitions by the bytes coming in and would otherwise pack such input into very few
+    tasks. An explicit partition count is kept as it is by adaptive coalescing.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -123,3 +123,44 @@ def test_split_within_groups(spark):
     out = stratified_split(df, "s", KEYS, seed=1, group_cols=["g"]).collect()
     tests = Counter(r["g"] for r in out if r["split"] == "test")
     assert tests == {1: 2, 2: 4}
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 16])
+@pytest.mark.parametrize("keep_unselected", [False, True])
+def test_distributed_path_equals_planned_path(spark, bucket_rows, keep_unselected):
+    """Above the planned-strata bound every per-stratum table stays distributed; the rows
+    marked are the same."""
+    df = _rows(spark, {1: 50, 2: 3, 3: 1, 4: 200}, dup_keys={5, 7, 60})
+    quotas = SM.quota_table(spark, "s", {1: 10, 2: 3, 3: 5, 4: 37, 5: 4})
+
+    def marked(limit):
+        out = SM.mark_first_per_stratum(df, ["s"], quotas, KEYS, 42, "sample", bucket_rows,
+                                        keep_unselected=keep_unselected,
+                                        max_planned_strata=limit)
+        return Counter(tuple(r) for r in out.collect())
+
+    planned, distributed = marked(100), marked(1)
+    assert planned == distributed
+    if not keep_unselected:
+        assert planned == _brute_force(df, {1: 10, 2: 3, 3: 5, 4: 37}, 42)
+
+
+def test_whole_number_quota_drops_null_strata(spark):
+    df = _rows(spark, {1: 30, 2: 2})
+    for limit in (100, 1):
+        got = Counter(r["s"] for r in SM.mark_first_per_stratum(
+            df, ["s"], 5, KEYS, 3, "sample", 4, max_planned_strata=limit).collect())
+        assert got == {1: 5, 2: 2}
+
+
+def test_split_distributed_path_matches(spark):
+    df = _rows(spark, {1: 123, 2: 57, 3: 1}).where(F.col("s").isNotNull())
+    counts = df.groupBy("s").agg(F.count(F.lit(1)).alias("rows"))
+    quotas = split_quotas(counts, [], "s", 0.2)
+    a = SM.mark_first_per_stratum(df, ["s"], quotas, KEYS, 42, "split", 8,
+                                  keep_unselected=True, sizes_in_quotas=True)
+    b = SM.mark_first_per_stratum(df, ["s"], quotas, KEYS, 42, "split", 8,
+                                  keep_unselected=True, sizes_in_quotas=True,
+                                  max_planned_strata=1)
+    assert Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
+    assert sum(1 for r in a.collect() if not r["selected"]) == 37

@@ -209,6 +209,35 @@ def response_curve(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFA
                     "observed_rate"))
 
 
+def grouped_recovery_models(rows: DataFrame, group_col: str, groups: Sequence[str],
+                            cfg: StudyConfig) -> list[tuple]:
+    """The nine-predictor no-intercept model fitted per group, all groups in shared passes.
+
+    Predictors are min-max scaled within each group. Returns one tuple per (group,
+    predictor) -- or one per group with the error when its model cannot be fitted.
+    """
+    feats = list(PREDICTORS)
+    design = L.design_table(rows, [group_col], feats, LABEL)
+    bounds = minmax_bounds(design, feats, [group_col])
+    scaled = apply_minmax_grouped(design, feats, bounds, [group_col])
+    fits = L.fit_logit(scaled, [group_col], feats, LABEL, max_iter=cfg.max_iter, tol=cfg.tol,
+                       groups=[(g,) for g in groups])
+    out = []
+    for g in groups:
+        f = fits[(g,)]
+        n = int(round(f.n_obs))
+        if f.ok:
+            for name, b, se, p in zip(f.names, f.coefficients, f.std_errors, f.p_values):
+                out.append((g, name, float(b), float(se), float(p), n, None))
+        else:
+            out.append((g, None, None, None, None, n, f.error))
+    return out
+
+
+GROUPED_MODEL_COLUMNS = ("predictor string, coefficient double, std_error double, "
+                         "p_value double, n_obs bigint, error string")
+
+
 def segment_recovery_models(spark: SparkSession, source_dir: str,
                             cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The nine-predictor no-intercept model on the whole cohort rows of each symptom,
@@ -217,22 +246,21 @@ def segment_recovery_models(spark: SparkSession, source_dir: str,
             .where(F.col("indices_converted").isin(*cfg.deciles))
             .withColumn("symptom", symptom_choice(F.col("PrimaryPresentingComplaint")))
             .where(F.col("symptom").isNotNull()))
-    feats = list(PREDICTORS)
-    design = L.design_table(rows, ["symptom"], feats, LABEL)
-    bounds = minmax_bounds(design, feats, ["symptom"])
-    scaled = apply_minmax_grouped(design, feats, bounds, ["symptom"])
     symptoms = [s for s in SYMPTOM_CHOICES if s != "All"]
-    fits = L.fit_logit(scaled, ["symptom"], feats, LABEL, max_iter=cfg.max_iter, tol=cfg.tol,
-                       groups=[(s,) for s in symptoms])
-    out = []
-    for s in symptoms:
-        f = fits[(s,)]
-        n = int(round(f.n_obs))
-        if f.ok:
-            for name, b, se, p in zip(f.names, f.coefficients, f.std_errors, f.p_values):
-                out.append((s, name, float(b), float(se), float(p), n, None))
-        else:
-            out.append((s, None, None, None, None, n, f.error))
-    return spark.createDataFrame(
-        out, "symptom string, predictor string, coefficient double, std_error double, "
-             "p_value double, n_obs bigint, error string")
+    out = grouped_recovery_models(rows, "symptom", symptoms, cfg)
+    return spark.createDataFrame(out, "symptom string, " + GROUPED_MODEL_COLUMNS)
+
+
+def provider_recovery_models(spark: SparkSession, source_dir: str,
+                             cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The nine-predictor no-intercept model fitted on the cohort rows of each listed
+    provider, to see whether deprivation and employment effects differ between services.
+
+    Every provider of the study's list gets rows: coefficients with standard errors and
+    p-values, or one row naming why its model could not be fitted (for example a
+    provider with no cohort rows). Predictors are scaled within each provider.
+    """
+    rows = (cohort_base(spark, source_dir, cfg)
+            .where(F.col("indices_converted").isin(*cfg.deciles)))
+    out = grouped_recovery_models(rows, "OrgID_Provider", list(cfg.providers), cfg)
+    return spark.createDataFrame(out, "OrgID_Provider string, " + GROUPED_MODEL_COLUMNS)

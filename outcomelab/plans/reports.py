@@ -7,7 +7,7 @@ segment, cells are counted first and only the small count table is expanded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outcomelab.config import DEFAULT, StudyConfig
@@ -76,6 +76,33 @@ def waiting_days_distribution(spark: SparkSession, source_dir: str,
             .withColumn("recovery_rate", _rate("recovered", "rows")))
 
 
+def wait_band(days_passed: Column) -> Column:
+    """Waiting band in whole weeks (floor of days / 7): 0-2 (a negative wait included),
+    3-6, 7-18, over 18, or unknown when either date is missing."""
+    weeks = F.floor(days_passed / 7)
+    return (F.when(days_passed.isNull(), F.lit("unknown"))
+            .when(weeks <= 2, F.lit("0-2"))
+            .when(weeks <= 6, F.lit("3-6"))
+            .when(weeks <= 18, F.lit("7-18"))
+            .otherwise(F.lit("over 18")))
+
+
+def recovery_by_wait_band(spark: SparkSession, source_dir: str,
+                          cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Cohort rows, recoveries and recovery rate per waiting band and deprivation decile.
+
+    Crossing the wait with the decile separates the effect of waiting from that of
+    deprivation (more deprived areas may also wait longer). The decile is
+    ``indices_converted`` as it is, NULL or out of range included.
+    """
+    rows = cohort_base(spark, source_dir, cfg)
+    return (rows.groupBy(wait_band(F.col("days_passed")).alias("wait_band"),
+                         F.col("indices_converted").alias("decile"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("binary_recovery").cast("bigint").alias("recovered"))
+            .withColumn("recovery_rate", _rate("recovered", "rows")))
+
+
 def provider_outcomes(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per provider: cohort size, recovery, six-week target, lower-median wait, sessions.
 

@@ -114,3 +114,28 @@ def test_response_curve_is_monotone(spark, sf001):
     probs = [r["probability"] for r in M.response_curve(spark, sf001).orderBy("decile").collect()]
     diffs = np.diff(probs)
     assert np.all(diffs > 0) or np.all(diffs < 0)
+
+
+def test_provider_models_match_independent_fits(spark, sf001):
+    """Each listed provider's model equals a NumPy fit on that provider's rows alone."""
+    pdf = M.cohort_base(spark, sf001).where("indices_converted BETWEEN 1 AND 10").select(
+        "OrgID_Provider", "binary_recovery", *M.PREDICTORS).toPandas()
+    out = M.provider_recovery_models(spark, sf001).collect()
+    providers = {r["OrgID_Provider"] for r in out}
+    assert providers == set(M.DEFAULT.providers)
+    fitted = 0
+    for provider, part in pdf.groupby("OrgID_Provider"):
+        rows = {r["predictor"]: r for r in out if r["OrgID_Provider"] == provider}
+        if None in rows:
+            assert rows[None]["error"]
+            continue
+        x = part[list(M.PREDICTORS)].to_numpy(dtype=float)
+        lo, hi = x.min(0), x.max(0)
+        x = (x - lo) / np.where(hi == lo, 1.0, hi - lo)
+        b, se = _numpy_newton(x, part["binary_recovery"].to_numpy(dtype=float))
+        for name, bi, si in zip(M.PREDICTORS, b, se):
+            assert rows[name]["coefficient"] == pytest.approx(bi, rel=1e-6, abs=1e-8)
+            assert rows[name]["std_error"] == pytest.approx(si, rel=1e-6, abs=1e-8)
+            assert rows[name]["n_obs"] == len(part)
+        fitted += 1
+    assert fitted > 0

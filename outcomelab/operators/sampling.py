@@ -37,6 +37,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from outcomelab.session import local_table
 
 DRAW = "_draw"
 SELECTED = "selected"
@@ -138,11 +139,11 @@ def _mark_planned(df: DataFrame, strata: list[str], plan_rows: list, key_cols: S
             for r in plan_rows if r["_size"] > r["_quota"]]
     parts = []
     if whole:
-        whole_df = spark.createDataFrame(whole, T.StructType(strata_fields))
+        whole_df = local_table(spark, whole, T.StructType(strata_fields))
         taken = df.join(F.broadcast(whole_df), strata, "inner").select(*cols)
         parts.append(taken.withColumn(SELECTED, F.lit(True)) if keep_unselected else taken)
     if over:
-        over_df = spark.createDataFrame(over, T.StructType(strata_fields + [
+        over_df = local_table(spark, over, T.StructType(strata_fields + [
             T.StructField("_quota", T.LongType()), T.StructField("_bits", T.IntegerType())]))
 
         def bucketed(plan: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def _mark_planned(df: DataFrame, strata: list[str], plan_rows: list, key_cols: S
         counts = bucketed(over_df).groupBy(*strata, "_bucket").agg(
             F.count(F.lit(1)).alias("_n"), F.max("_quota").alias("_quota"))
         cut_rows = _boundary(counts, strata).collect()
-        cut_df = spark.createDataFrame(
+        cut_df = local_table(spark,
             [(*(r[c] for c in strata), int(r["_cut"]), int(r["_need"])) for r in cut_rows],
             T.StructType(strata_fields + [T.StructField("_cut", T.LongType()),
                                           T.StructField("_need", T.LongType())]))
@@ -206,7 +207,7 @@ def _mark_distributed(df: DataFrame, strata: list[str], plan: DataFrame, key_col
 def quota_table(spark, strata_col: str, quotas: dict) -> DataFrame:
     """A small quota table from a {stratum value: quota} mapping."""
     rows = [(k, int(v)) for k, v in quotas.items()]
-    return spark.createDataFrame(rows, f"{strata_col} int, quota bigint")
+    return local_table(spark, rows, f"{strata_col} int, quota bigint")
 
 
 def stratified_quota_sample(df: DataFrame, stratum: str, quotas: dict, key_cols: Sequence[str],

@@ -24,7 +24,7 @@ from outcomelab.operators.segments import SYMPTOM_CHOICES, symptom_choice
 from outcomelab.operators.split import (apply_minmax_grouped, apply_minmax_literal,
                                         collect_bounds, minmax_bounds)
 from outcomelab.plans.cohort import cohort_base, feature_table
-from outcomelab.session import cut_lineage
+from outcomelab.session import cut_lineage, local_table
 
 
 def predictors(include_treatment_factors: bool = True) -> list[str]:
@@ -78,7 +78,7 @@ def inference_frame(spark: SparkSession, fit: L.LogitFit) -> DataFrame:
     for name, b, se, z, p in zip(fit.names, fit.coefficients, fit.std_errors, fit.z, fit.p_values):
         rows.append((name, float(b), float(se), float(z), float(p),
                      float(b - L.Z_95 * se), float(b + L.Z_95 * se)))
-    return spark.createDataFrame(
+    return local_table(spark,
         rows, "predictor string, coefficient double, std_error double, z double, "
               "p_value double, ci_low double, ci_high double")
 
@@ -87,7 +87,7 @@ def logit_fit(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT,
               include_treatment_factors: bool = True) -> DataFrame:
     """One coefficient per predictor of the no-intercept recovery model."""
     m = cohort_model(spark, source_dir, cfg, include_treatment_factors)
-    return spark.createDataFrame(
+    return local_table(spark,
         [(n, float(b)) for n, b in zip(m.fit.names, m.fit.coefficients)],
         "predictor string, coefficient double")
 
@@ -103,7 +103,7 @@ def fit_statistics_frame(spark: SparkSession, fit: L.LogitFit) -> DataFrame:
     row = (int(round(fit.n_obs)), int(fit.df_model), int(fit.df_resid), float(fit.log_likelihood),
            float(fit.null_log_likelihood), float(fit.pseudo_r2), float(fit.llr),
            float(fit.llr_p_value), bool(fit.converged))
-    return spark.createDataFrame(
+    return local_table(spark,
         [row], "n_obs bigint, df_model bigint, df_resid bigint, log_likelihood double, "
                "null_log_likelihood double, pseudo_r2 double, llr double, llr_p_value double, "
                "converged boolean")
@@ -187,7 +187,7 @@ def univariate_logits(spark: SparkSession, source_dir: str, cfg: StudyConfig = D
                         float(math.exp(f.coefficients[1])), int(round(f.n_obs))))
         else:
             out.append((p, None, None, None, None, None, int(round(f.n_obs))))
-    return spark.createDataFrame(
+    return local_table(spark,
         out, "predictor string, intercept double, coefficient double, std_error double, "
              "p_value double, odds_ratio double, n_obs bigint")
 
@@ -200,7 +200,7 @@ def response_curve(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFA
     fit = L.fit_logit(design, [], ["indices_converted"], LABEL, intercept=True,
                       max_iter=cfg.max_iter, tol=cfg.tol, groups=[()])[()].raise_if_failed()
     b, beta = float(fit.coefficients[0]), float(fit.coefficients[1])
-    deciles = spark.createDataFrame([(d,) for d in cfg.deciles], "decile int")
+    deciles = local_table(spark, [(d,) for d in cfg.deciles], "decile int")
     observed = (design.groupBy(F.col("indices_converted").cast("int").alias("decile"))
                 .agg((F.sum(F.col("_w") * F.col(LABEL)) / F.sum("_w")).alias("observed_rate")))
     return (deciles.join(observed, "decile", "left")
@@ -248,7 +248,7 @@ def segment_recovery_models(spark: SparkSession, source_dir: str,
             .where(F.col("symptom").isNotNull()))
     symptoms = [s for s in SYMPTOM_CHOICES if s != "All"]
     out = grouped_recovery_models(rows, "symptom", symptoms, cfg)
-    return spark.createDataFrame(out, "symptom string, " + GROUPED_MODEL_COLUMNS)
+    return local_table(spark, out, "symptom string, " + GROUPED_MODEL_COLUMNS)
 
 
 def provider_recovery_models(spark: SparkSession, source_dir: str,
@@ -263,4 +263,4 @@ def provider_recovery_models(spark: SparkSession, source_dir: str,
     rows = (cohort_base(spark, source_dir, cfg)
             .where(F.col("indices_converted").isin(*cfg.deciles)))
     out = grouped_recovery_models(rows, "OrgID_Provider", list(cfg.providers), cfg)
-    return spark.createDataFrame(out, "OrgID_Provider string, " + GROUPED_MODEL_COLUMNS)
+    return local_table(spark, out, "OrgID_Provider string, " + GROUPED_MODEL_COLUMNS)

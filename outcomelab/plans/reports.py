@@ -19,6 +19,7 @@ from outcomelab.operators.segments import (AGE_CHOICES, ALL, ETHNICITY_CHOICES,
 from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.sources import schemas as S
 from outcomelab.sources.tables import load_sources, read_source
+from outcomelab.session import local_table
 
 
 def _rate(num: str, den: str):
@@ -295,7 +296,7 @@ def segment_sizes(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAU
         F.sum("rec").alias("recovered"),
         F.sum(F.when(sampleable, F.least(F.col("n"), F.lit(cfg.decile_quota)))
               .otherwise(F.lit(0))).alias("sample_rows"))
-    grid = spark.createDataFrame([s.as_tuple() for s in all_segments()],
+    grid = local_table(spark, [s.as_tuple() for s in all_segments()],
                                  ", ".join(f"{c} string" for c in SEGMENT_COLS))
     return (grid.join(sizes, list(SEGMENT_COLS), "left")
             .select(*SEGMENT_COLS,

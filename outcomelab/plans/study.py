@@ -30,7 +30,7 @@ from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, minmax_boun
                                         minmax_scale_split, stratified_split as split_rows)
 from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.plans.models import fit_scaled_model, predictors
-from outcomelab.session import cut_lineage, spread, work_root
+from outcomelab.session import cut_lineage, local_table, spread, work_root
 from outcomelab.sources.tables import save_table as store_table
 from outcomelab.sources.tables import table_exists
 
@@ -236,7 +236,7 @@ COMPARISON_SCHEMA = (
 
 
 def metrics_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    df = spark.createDataFrame(rows, COMPARISON_SCHEMA)
+    df = local_table(spark, rows, COMPARISON_SCHEMA)
     return E.metrics_from_cells(df)
 
 
@@ -297,7 +297,7 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
         ok = [(k, f) for k, f in fits.items() if f.ok]
         cells = {}
         if ok:
-            coef = spark.createDataFrame(
+            coef = local_table(spark,
                 [(*k, [float(b) for b in f.coefficients]) for k, f in ok],
                 ", ".join(f"{c} string" for c in seg) + ", _beta array<double>")
             scored = apply_minmax_grouped(test, feats, bounds, seg).join(F.broadcast(coef), seg)
@@ -322,4 +322,4 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
                         float(f.pseudo_r2) if f.ok else None, tn, fp, fn, tp, f.error))
     schema = (", ".join(f"{c} string" for c in seg) + ", " + COMPARISON_SCHEMA
               + ", error string")
-    return E.metrics_from_cells(spark.createDataFrame(out, schema))
+    return E.metrics_from_cells(local_table(spark, out, schema))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -78,3 +79,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
+    """A small table made on the Spark driver (model summaries, per-stratum plans).
+
+    The rows travel to the JVM once as an Arrow table, so reading the result needs no
+    Python worker -- unlike ``createDataFrame`` on a list, which is read back through
+    Python tasks every time it is used.
+    """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    arrow_schema = to_arrow_schema(struct)
+    columns = list(zip(*rows)) if rows else [()] * len(struct.fields)
+    table = pa.Table.from_arrays(
+        [pa.array(list(col), type=field.type) for col, field in zip(columns, arrow_schema)],
+        schema=arrow_schema)
+    return spark.createDataFrame(table, struct)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.config import DEFAULT, StudyConfig
 from outcomelab.operators import cohort as C
-from outcomelab.session import scratch_path
+from outcomelab.session import local_table, scratch_path
 from outcomelab.sources import schemas as S
 from outcomelab.sources.tables import read_source
 
@@ -102,7 +102,7 @@ def latest_snapshot(spark: SparkSession, out: str, schema) -> DataFrame:
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(name)
     if not done:
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{out}/{max(done)}")
 
 

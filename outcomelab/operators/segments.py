@@ -83,17 +83,31 @@ def symptom_choice(stored: Column) -> Column:
     return out
 
 
-def segment_memberships(rows: DataFrame) -> DataFrame:
-    """Each row once per segment it belongs to (at most 2**4 = 16), as columns
-    symptom, gender, age, ethnicity. A value that is no listed choice only joins All."""
-    exprs = {
+def own_choices() -> dict[str, Column]:
+    """Per dimension: the listed choice a row's own value is, or NULL when it is none."""
+    return {
         "symptom": symptom_choice(F.col("PrimaryPresentingComplaint")),
         "gender": F.when(F.col("gender_groups").isin(*GENDER_CHOICES[1:]), F.col("gender_groups")),
         "age": F.when(F.col("age_groups").isin(*AGE_CHOICES[1:]), F.col("age_groups")),
         "ethnicity": F.when(F.col("Ethnicity").isin(*ETHNICITY_CHOICES[1:]), F.col("Ethnicity")),
     }
+
+
+CELL_COLS = tuple(f"_cell_{name}" for name in SEGMENT_COLS)
+
+
+def with_fine_cell(rows: DataFrame) -> DataFrame:
+    """Add the row's fine cell: its own choice per dimension ('' for none), as
+    ``_cell_symptom`` ... ``_cell_ethnicity``. Every segment is a union of fine cells."""
+    return rows.withColumns({f"_cell_{name}": F.coalesce(own, F.lit(""))
+                             for name, own in own_choices().items()})
+
+
+def segment_memberships(rows: DataFrame) -> DataFrame:
+    """Each row once per segment it belongs to (at most 2**4 = 16), as columns
+    symptom, gender, age, ethnicity. A value that is no listed choice only joins All."""
     out = rows
-    for name, own in exprs.items():
+    for name, own in own_choices().items():
         out = out.withColumn(name, F.explode(
             F.filter(F.array(own, F.lit(ALL)), lambda v: v.isNotNull())))
     return out

@@ -24,8 +24,8 @@ from outcomelab.operators import evaluation as E
 from outcomelab.operators import logit as L
 from outcomelab.operators import sampling as SM
 from outcomelab.operators.cohort import FEATURE_COLUMNS, LABEL, PREDICTORS, ROW_KEY
-from outcomelab.operators.segments import (SEGMENT_COLS, Segment, all_segments,
-                                           segment_memberships)
+from outcomelab.operators.segments import (CELL_COLS, SEGMENT_COLS, Segment, all_segments,
+                                           segment_memberships, with_fine_cell)
 from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, minmax_bounds,
                                         minmax_scale_split, stratified_split as split_rows)
 from outcomelab.plans.cohort import cohort_base, feature_table
@@ -263,6 +263,30 @@ def segment_memberships_base(spark: SparkSession, source_dir: str, cfg: StudyCon
                        "age_groups", "Ethnicity")
 
 
+def all_segment_samples(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The equal-quota decile sample of every segment at once, as feature rows with the
+    segment columns symptom, gender, age and ethnicity.
+
+    A segment's decile stratum is a union of fine cells (one own choice, or none, per
+    dimension), and its quota lowest draws are among the quota lowest draws of each of
+    those cells. So every (cell, decile) is first cut to the quota with the same draw;
+    the result is exact, and the rows expanded into segments are bounded by
+    cells x deciles x quota instead of growing with the cohort. Each segment's rows are
+    the rows ``segment_sample`` draws for it alone.
+    """
+    seg = list(SEGMENT_COLS)
+    base = cut_lineage(with_fine_cell(rows))
+    kept = SM.mark_first_per_stratum(base, list(CELL_COLS) + [STRATUM], cfg.decile_quota,
+                                     ROW_KEY, cfg.seed, "sample", cfg.bucket_rows)
+    # Each row expands into up to 16 segments, so the rows are spread over every core
+    # before the expansion rather than left in the few partitions their size suggests.
+    expanded = cut_lineage(spread(kept.drop(*CELL_COLS), *ROW_KEY))
+    members = segment_memberships(expanded).select(*seg, *FEATURE_COLUMNS)
+    # Equal quota per (segment, decile); every stratum present has the same quota.
+    return SM.mark_first_per_stratum(members, seg + [STRATUM], cfg.decile_quota, ROW_KEY,
+                                     cfg.seed, "sample", cfg.bucket_rows)
+
+
 def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The segment study for all 756 segments, grouped by segment in shared passes.
 
@@ -271,14 +295,8 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     segment's model could not be fitted.
     """
     seg = list(SEGMENT_COLS)
-    # Each row expands into up to 16 segments, so the rows are spread over every core
-    # before the expansion rather than left in the few partitions their size suggests.
-    rows = cut_lineage(spread(segment_memberships_base(spark, source_dir, cfg), *ROW_KEY))
-    members = segment_memberships(rows).select(*seg, *FEATURE_COLUMNS)
-
-    # Equal-quota sample per (segment, decile); every stratum present has the same quota.
-    sample = cut_lineage(SM.mark_first_per_stratum(members, seg + [STRATUM], cfg.decile_quota,
-                                                   ROW_KEY, cfg.seed, "sample", cfg.bucket_rows))
+    sample = cut_lineage(all_segment_samples(segment_memberships_base(spark, source_dir, cfg),
+                                             cfg))
     split = cut_lineage(split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
                                    group_cols=seg, bucket_rows=cfg.bucket_rows))
     sizes = {tuple(r[c] for c in seg): (r["n_train"], r["n_test"]) for r in

@@ -78,3 +78,31 @@ def test_approx_wait_quantiles_rank_error(spark, sf001):
             lo = sum(1 for v in vals if v < r[col]) + 1
             hi = sum(1 for v in vals if v <= r[col])
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n
+
+
+def test_all_segment_samples_equal_direct_and_single_segment_draws(spark, sf001):
+    """With a quota small enough that cells are cut, the all-segment sample equals the
+    direct draw over every expanded row, and each segment's rows equal its own sample."""
+    from collections import Counter
+
+    from outcomelab.config import StudyConfig
+    from outcomelab.operators import sampling as SM
+    from outcomelab.operators.cohort import FEATURE_COLUMNS, ROW_KEY
+    from outcomelab.operators.segments import SEGMENT_COLS, segment_memberships
+
+    cfg = StudyConfig(sample_total=40)  # quota 4 per decile
+    rows = ST.segment_memberships_base(spark, sf001, cfg)
+    seg = list(SEGMENT_COLS)
+    got = ST.all_segment_samples(rows, cfg).select(*seg, *FEATURE_COLUMNS)
+    direct = SM.mark_first_per_stratum(
+        segment_memberships(rows).select(*seg, *FEATURE_COLUMNS), seg + ["indices_converted"],
+        cfg.decile_quota, ROW_KEY, cfg.seed, "sample")
+    got_rows = Counter(tuple(r) for r in got.collect())
+    assert got_rows == Counter(tuple(r) for r in direct.collect())
+    assert max(Counter(r[:5] for r in got_rows.elements()).values()) == 4
+    base = PC.cohort_base(spark, sf001, cfg)
+    for segment in (Segment(), Segment(symptom="Depression", gender="Female"),
+                    Segment(age="30-50", ethnicity="White")):
+        own = Counter(tuple(r) for r in ST.segment_sample_of(base, segment, cfg).collect())
+        mine = Counter(r[4:] for r in got_rows.elements() if r[:4] == segment.as_tuple())
+        assert own == mine and sum(own.values()) > 0

@@ -192,10 +192,13 @@ def model_comparison_of(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     test = split.where(F.col(SPLIT) == "test")
     sizes = split.groupBy(SPLIT).count().collect()
     n = {r[SPLIT]: r["count"] for r in sizes}
+    # One design table of the nine predictors serves both variants: the seven-predictor
+    # design is its re-aggregation, so the train rows are read once.
+    design = cut_lineage(L.design_table(train, [], predictors(True), LABEL))
     models = []
     for variant, with_treatment in VARIANTS:
         feats = predictors(with_treatment)
-        models.append((variant, fit_scaled_model(train, feats, cfg, bounds_rows=train)))
+        models.append((variant, fit_scaled_model(train, feats, cfg, design=design)))
     # Both variants are scored and counted in one pass over the test rows.
     aggs = []
     for i, (variant, m) in enumerate(models):

@@ -106,3 +106,37 @@ def test_all_segment_samples_equal_direct_and_single_segment_draws(spark, sf001)
         own = Counter(tuple(r) for r in ST.segment_sample_of(base, segment, cfg).collect())
         mine = Counter(r[4:] for r in got_rows.elements() if r[:4] == segment.as_tuple())
         assert own == mine and sum(own.values()) > 0
+
+
+def test_model_comparison_equals_independent_fits(spark, sf001):
+    """Both variants equal NumPy fits on the split's train rows, scored on its test rows."""
+    import numpy as np
+
+    from outcomelab.config import DEFAULT as cfg
+    from outcomelab.operators.cohort import FEATURE_COLUMNS, LABEL, ROW_KEY
+    from outcomelab.operators.split import stratified_split
+    from outcomelab.plans.models import predictors
+
+    sample = ST.segment_sample(spark, sf001, Segment(gender="Female"))
+    got = {r["variant"]: r for r in ST.model_comparison_of(sample).collect()}
+    split = stratified_split(sample.select(*FEATURE_COLUMNS), "indices_converted", ROW_KEY,
+                             cfg.seed, cfg.test_share).toPandas()
+    train, test = split[split["split"] == "train"], split[split["split"] == "test"]
+    for variant, with_treatment in ST.VARIANTS:
+        feats = predictors(with_treatment)
+        x = train[feats].to_numpy(dtype=float)
+        lo, hi = x.min(0), x.max(0)
+        span = np.where(hi == lo, 1.0, hi - lo)
+        y = train[LABEL].to_numpy(dtype=float)
+        b = np.zeros(len(feats))
+        for _ in range(60):
+            p = 1 / (1 + np.exp(-((x - lo) / span) @ b))
+            xs = (x - lo) / span
+            b = b + np.linalg.solve((xs * (p * (1 - p))[:, None]).T @ xs, xs.T @ (y - p))
+        r = got[variant]
+        assert r["n_train"] == len(train) and r["n_test"] == len(test)
+        assert np.allclose(r["coefficients"], b, atol=1e-8)
+        pred = (1 / (1 + np.exp(-((test[feats].to_numpy(dtype=float) - lo) / span) @ b)) > 0.5)
+        actual = test[LABEL].to_numpy() == 1
+        assert r["tp"] == int(np.sum(pred & actual)) and r["tn"] == int(np.sum(~pred & ~actual))
+        assert r["fp"] == int(np.sum(pred & ~actual)) and r["fn"] == int(np.sum(~pred & actual))

@@ -27,7 +27,8 @@ from outcomelab.operators.cohort import FEATURE_COLUMNS, LABEL, PREDICTORS, ROW_
 from outcomelab.operators.segments import (CELL_COLS, SEGMENT_COLS, Segment, all_segments,
                                            segment_memberships, with_fine_cell)
 from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, minmax_bounds,
-                                        minmax_scale_split, stratified_split as split_rows)
+                                        minmax_scale_split, scaled,
+                                        stratified_split as split_rows)
 from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.plans.models import fit_scaled_model, predictors
 from outcomelab.session import cut_lineage, local_table, spread, work_root
@@ -308,34 +309,57 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     train = split.where(F.col(SPLIT) == "train")
     test = split.where(F.col(SPLIT) == "test")
 
-    out = []
+    # One design table of the nine predictors per segment serves both variants: bounds
+    # over its distinct rows equal those over all train rows, scaling is one-to-one
+    # within a segment, and the seven-predictor design is its re-aggregation.
+    all_feats = predictors(True)
+    design9 = cut_lineage(L.design_table(train, seg, all_feats, LABEL))
+    bounds = cut_lineage(minmax_bounds(design9, all_feats, seg))  # one row per segment
+    fitted = []
     for variant, with_treatment in VARIANTS:
         feats = predictors(with_treatment)
-        bounds = cut_lineage(minmax_bounds(train, feats, seg))
-        design = L.design_table(apply_minmax_grouped(train, feats, bounds, seg), seg, feats, LABEL)
-        fits = L.fit_logit(design, seg, feats, LABEL, max_iter=cfg.max_iter, tol=cfg.tol,
+        design = design9 if with_treatment else (
+            design9.groupBy(*seg, *feats, LABEL).agg(F.sum("_w").alias("_w")))
+        own_bounds = bounds.select(*seg, *[f"_{m}_{c}" for c in feats for m in ("min", "max")])
+        fits = L.fit_logit(apply_minmax_grouped(design, feats, own_bounds, seg), seg, feats,
+                           LABEL, max_iter=cfg.max_iter, tol=cfg.tol,
                            groups=[s.as_tuple() for s in all_segments()])
-        ok = [(k, f) for k, f in fits.items() if f.ok]
-        cells = {}
-        if ok:
-            coef = local_table(spark,
-                [(*k, [float(b) for b in f.coefficients]) for k, f in ok],
-                ", ".join(f"{c} string" for c in seg) + ", _beta array<double>")
-            scored = apply_minmax_grouped(test, feats, bounds, seg).join(F.broadcast(coef), seg)
-            eta = F.lit(0.0)
-            for i, c in enumerate(feats):
-                eta = eta + F.col("_beta")[i] * F.col(c)
-            scored = scored.withColumn("predicted", F.when(L.probability(eta) > 0.5, F.lit(1))
-                                       .otherwise(F.lit(0)))
-            cells = {tuple(r[c] for c in seg): r for r in
-                     E.confusion_cells(scored, LABEL, "predicted", seg).collect()}
+        fitted.append((variant, feats, fits))
+
+    # Both variants are scored in one pass over the test rows; the coefficient and
+    # bounds tables have one row per segment.
+    coef = local_table(
+        spark, [(*key, *[[float(b) for b in fits[key].coefficients] if fits[key].ok else None
+                         for _, _, fits in fitted])
+                for key in fitted[0][2]],
+        ", ".join(f"{c} string" for c in seg) + ", "
+        + ", ".join(f"_beta{i} array<double>" for i in range(len(fitted))))
+    scored = (test.join(F.broadcast(bounds), seg, "left")
+              .join(F.broadcast(coef), seg, "left"))
+    aggs = []
+    for i, (_, feats, _) in enumerate(fitted):
+        eta = F.lit(0.0)
+        for j, c in enumerate(feats):
+            eta = eta + F.col(f"_beta{i}")[j] * scaled(c, f"_min_{c}", f"_max_{c}")
+        pred = F.when(L.probability(eta) > 0.5, F.lit(1)).otherwise(F.lit(0))
+        a = F.col(LABEL)
+        aggs += [F.count_if((a == 0) & (pred == 0)).alias(f"tn{i}"),
+                 F.count_if((a == 0) & (pred == 1)).alias(f"fp{i}"),
+                 F.count_if((a == 1) & (pred == 0)).alias(f"fn{i}"),
+                 F.count_if((a == 1) & (pred == 1)).alias(f"tp{i}")]
+    cells = {tuple(r[c] for c in seg): r for r in scored.groupBy(*seg).agg(*aggs).collect()}
+
+    out = []
+    for i, (variant, _, fits) in enumerate(fitted):
         for key, f in fits.items():
             n_train, n_test = sizes.get(key, (0, 0))
             c = cells.get(key)
-            if c is not None:
-                tn, fp, fn, tp = (int(c[x]) for x in ("tn", "fp", "fn", "tp"))
+            if not f.ok:
+                tn = fp = fn = tp = None
+            elif c is None:
+                tn = fp = fn = tp = 0
             else:
-                tn = fp = fn = tp = 0 if f.ok else None
+                tn, fp, fn, tp = (int(c[f"{x}{i}"]) for x in ("tn", "fp", "fn", "tp"))
             out.append((*key, variant, int(n_train), int(n_test), list(f.names),
                         [float(v) for v in f.coefficients] if f.ok else None,
                         [float(v) for v in f.std_errors] if f.ok else None,

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from outcomelab.config import DEFAULT, StudyConfig
 from outcomelab.functions import recode as R
 from outcomelab.operators import cohort as C
-from outcomelab.operators.segments import (AGE_CHOICES, ALL, ETHNICITY_CHOICES, GENDER_CHOICES,
-                                           SEGMENT_COLS, Segment, all_segments,
-                                           segment_filter as filter_segment, symptom_choice)
+from outcomelab.operators.segments import (ALL, SEGMENT_COLS, Segment, all_segments,
+                                           own_choices, segment_filter as filter_segment)
 from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.sources import schemas as S
 from outcomelab.sources.tables import load_sources, read_source
@@ -276,10 +275,7 @@ def segment_sizes(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAU
     """
     rows = cohort_base(spark, source_dir, cfg)
     cells = rows.select(
-        symptom_choice(F.col("PrimaryPresentingComplaint")).alias("symptom"),
-        F.when(F.col("gender_groups").isin(*GENDER_CHOICES[1:]), F.col("gender_groups")).alias("gender"),
-        F.when(F.col("age_groups").isin(*AGE_CHOICES[1:]), F.col("age_groups")).alias("age"),
-        F.when(F.col("Ethnicity").isin(*ETHNICITY_CHOICES[1:]), F.col("Ethnicity")).alias("ethnicity"),
+        *[own.alias(name) for name, own in own_choices().items()],
         F.col("indices_converted").alias("decile"), "binary_recovery",
     ).groupBy(*SEGMENT_COLS, "decile").agg(
         F.count(F.lit(1)).alias("n"), F.sum("binary_recovery").cast("bigint").alias("rec"))

@@ -33,7 +33,7 @@ from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.plans.models import fit_scaled_model, predictors
 from outcomelab.session import cut_lineage, local_table, spread, work_root
 from outcomelab.sources.tables import save_table as store_table
-from outcomelab.sources.tables import table_exists
+from outcomelab.sources.tables import STORE_DATABASE, store_database, table_exists
 
 STRATUM = "indices_converted"
 VARIANTS = (("without_treatment", False), ("with_treatment", True))
@@ -134,23 +134,6 @@ def minmax_scale(spark: SparkSession, source_dir: str, segment: Segment = Segmen
 
 # --- stored samples --------------------------------------------------------------
 
-STORE_DATABASE = "outcomelab_store"
-
-
-def store_database(spark: SparkSession, name: str = STORE_DATABASE) -> str:
-    """A catalog database for stored samples, located under the shared work folder.
-
-    With a persistent metastore the database is found and reused across runs. When the
-    catalog has to create it, its folder is named after the application, so files left
-    by an earlier catalog's tables are never mistaken for tables of this one.
-    """
-    if not spark.catalog.databaseExists(name):
-        app = spark.sparkContext.applicationId
-        location = f"{work_root(spark)}/{name}-{app}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
-    return name
-
-
 def load_or_create_sample(spark: SparkSession, source_dir: str, segment: Segment = Segment(),
                           cfg: StudyConfig = DEFAULT, refresh: bool = False,
                           database: str | None = None) -> DataFrame:

@@ -1,8 +1,13 @@
 """Incremental cohort jobs on Structured Streaming.
 
 Referral rows arrive as a stream (any order, any batch size) and are joined to the
-patient index and employment tables, which are read as fixed tables (a stream-static
-left join, so each micro-batch is joined like the batch job). No watermark is set:
+patient index and employment tables, which are fixed for a run (a stream-static left
+join, so each micro-batch is joined like the batch job). At the start of a run the
+patient side (index left-joined to employment) is written once as a table bucketed on
+the patient id: each micro-batch then scans it with pruned columns and pushed filters
+instead of joining index and employment again, and a large patient side is read in its
+buckets, so only the micro-batch's own rows are shuffled. The table is dropped when the
+run ends. No watermark is set:
 late discharges count in full. The aggregated state is keyed by month (and provider),
 so it stays small however long the stream runs.
 
@@ -22,6 +27,9 @@ same location to resume.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +37,7 @@ from outcomelab.config import DEFAULT, StudyConfig
 from outcomelab.operators import cohort as C
 from outcomelab.session import local_table, scratch_path
 from outcomelab.sources import schemas as S
-from outcomelab.sources.tables import read_source
+from outcomelab.sources.tables import read_source, store_database
 
 
 def referral_stream(spark: SparkSession, source_dir: str,
@@ -52,16 +60,39 @@ def _stream_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def streaming_cohort(spark: SparkSession, source_dir: str, cfg: StudyConfig,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Cohort rows with derived columns for each arriving referral row."""
+def write_patient_side(spark: SparkSession, source_dir: str) -> str:
+    """Write the patient side as a table bucketed on the patient id; returns its name.
+
+    One bucket per shuffle partition, each written by one task, so a bucket is one file.
+    """
     index = read_source(spark, source_dir, S.PATIENT_INDEX)
     employment = read_source(spark, source_dir, S.EMPLOYMENT)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"`{store_database(spark)}`.`stream_patients_{uuid.uuid4().hex[:12]}`"
+    (C.patient_side(index, employment).repartition(buckets, "_patient")
+     .write.bucketBy(buckets, "_patient").format("parquet").saveAsTable(name))
+    return name
+
+
+def streaming_cohort(spark: SparkSession, source_dir: str, cfg: StudyConfig, patients: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cohort rows with derived columns for each arriving referral row, joined to the
+    patient-side table ``patients`` (see ``write_patient_side``)."""
     referrals = referral_stream(spark, source_dir, max_files_per_trigger)
-    joined = C.join_referrals(referrals, C.patient_side(index, employment))
+    joined = C.join_referrals(referrals, spark.table(patients))
     return C.enrich(C.cohort_filter(joined, cfg), cfg)
 
 
+@contextmanager
+def patient_side_table(spark: SparkSession, source_dir: str):
+    """The patient-side table for one run; dropped (with its files) when the run ends."""
+    name = write_patient_side(spark, source_dir)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -73,12 +104,14 @@ def cohort_features_stream(spark: SparkSession, source_dir: str, cfg: StudyConfi
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the stored feature table current as referral rows stream in."""
     loc = location or scratch_path(spark, "cohort-features-stream")
-    rows = C.features(streaming_cohort(spark, source_dir, cfg, max_files_per_trigger))
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{loc}/table")
-             .option("checkpointLocation", f"{loc}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+    with patient_side_table(spark, source_dir) as patients:
+        rows = C.features(streaming_cohort(spark, source_dir, cfg, patients,
+                                           max_files_per_trigger))
+        query = (rows.writeStream.format("parquet").outputMode("append")
+                 .option("path", f"{loc}/table")
+                 .option("checkpointLocation", f"{loc}/checkpoint")
+                 .trigger(availableNow=True).start())
+        _run(query)
     return spark.read.schema(rows.schema).parquet(f"{loc}/table")
 
 
@@ -106,14 +139,19 @@ def latest_snapshot(spark: SparkSession, out: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/{max(done)}")
 
 
-def _running_counts(spark: SparkSession, counts: DataFrame, name: str,
-                    location: str | None) -> DataFrame:
+def _running_counts(spark: SparkSession, source_dir: str, cfg: StudyConfig, count_rows,
+                    name: str, location: str | None,
+                    max_files_per_trigger: int | None) -> DataFrame:
+    """Run ``count_rows(cohort stream)`` with complete per-batch snapshots; newest result."""
     loc = location or scratch_path(spark, name)
-    query = (counts.writeStream.outputMode("complete")
-             .foreachBatch(_snapshot_writer(f"{loc}/snapshots"))
-             .option("checkpointLocation", f"{loc}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+    with patient_side_table(spark, source_dir) as patients:
+        counts = count_rows(streaming_cohort(spark, source_dir, cfg, patients,
+                                             max_files_per_trigger))
+        query = (counts.writeStream.outputMode("complete")
+                 .foreachBatch(_snapshot_writer(f"{loc}/snapshots"))
+                 .option("checkpointLocation", f"{loc}/checkpoint")
+                 .trigger(availableNow=True).start())
+        _run(query)
     return latest_snapshot(spark, f"{loc}/snapshots", counts.schema)
 
 
@@ -121,11 +159,12 @@ def monthly_recovery_stream(spark: SparkSession, source_dir: str, cfg: StudyConf
                             location: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running cohort rows and recoveries per discharge month."""
-    rows = streaming_cohort(spark, source_dir, cfg, max_files_per_trigger)
-    counts = (rows.groupBy(F.trunc("ServDischDate", "month").alias("month"))
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.sum("binary_recovery").cast("bigint").alias("recovered")))
-    out = _running_counts(spark, counts, "monthly-recovery-stream", location)
+    def count_rows(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(F.trunc("ServDischDate", "month").alias("month"))
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.sum("binary_recovery").cast("bigint").alias("recovered")))
+    out = _running_counts(spark, source_dir, cfg, count_rows, "monthly-recovery-stream",
+                          location, max_files_per_trigger)
     return out.withColumn("recovery_rate", F.try_divide(F.col("recovered").cast("double"),
                                                         F.col("rows").cast("double")))
 
@@ -134,13 +173,14 @@ def six_week_wait_stream(spark: SparkSession, source_dir: str, cfg: StudyConfig
                          location: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running six-week waiting-target counts per provider and referral month."""
-    rows = (streaming_cohort(spark, source_dir, cfg, max_files_per_trigger)
-            .where(F.col("ReferralRequestReceivedDate").isNotNull()))
-    counts = (rows.groupBy("OrgID_Provider",
-                           F.trunc("ReferralRequestReceivedDate", "month").alias("month"))
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.count("days_passed").alias("known_wait"),
-                   F.sum("six_week_wait").cast("bigint").alias("within_six_weeks")))
-    out = _running_counts(spark, counts, "six-week-wait-stream", location)
+    def count_rows(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("ReferralRequestReceivedDate").isNotNull())
+                .groupBy("OrgID_Provider",
+                         F.trunc("ReferralRequestReceivedDate", "month").alias("month"))
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count("days_passed").alias("known_wait"),
+                     F.sum("six_week_wait").cast("bigint").alias("within_six_weeks")))
+    out = _running_counts(spark, source_dir, cfg, count_rows, "six-week-wait-stream",
+                          location, max_files_per_trigger)
     return out.withColumn("rate", F.try_divide(F.col("within_six_weeks").cast("double"),
                                                F.col("rows").cast("double")))

@@ -48,3 +48,20 @@ def test_rerun_without_new_rows_changes_nothing(spark, sf0001, tmp_path):
     first = ST.six_week_wait_stream(spark, sf0001, location=loc).collect()
     second = ST.six_week_wait_stream(spark, sf0001, location=loc).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_patient_side_table_is_bucketed_and_dropped_after_the_run(spark, sf0001, tmp_path):
+    from outcomelab.operators.cohort import patient_side
+    from outcomelab.sources.tables import store_database
+
+    db = store_database(spark)
+    with ST.patient_side_table(spark, sf0001) as name:
+        detail = {r["col_name"]: r["data_type"] for r in
+                  spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        assert detail.get("Bucket Columns") == "[`_patient`]"
+        assert spark.table(name).count() == patient_side(
+            spark.read.parquet(f"{sf0001}/master_patient_index.parquet"),
+            spark.read.parquet(f"{sf0001}/employment_data.parquet")).count()
+    ST.monthly_recovery_stream(spark, sf0001, location=str(tmp_path / "m")).collect()
+    left = [t.name for t in spark.catalog.listTables(db) if t.name.startswith("stream_patients_")]
+    assert left == []

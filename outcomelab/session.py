@@ -58,12 +58,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the work root when it is not set yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
-
-
 def spread(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition ``df`` on ``cols`` into one partition per core of the cluster.
 
@@ -76,9 +70,16 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet files in the shared checkpoint folder; read them back.
+
+    The files live where every executor can reach them, so losing an executor never
+    means recomputing the plan behind them. Unlike a checkpointed RDD, later reads of a
+    Parquet table prune columns, push filters down and carry the size statistics that
+    adaptive execution plans joins with.
+    """
+    path = scratch_path(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:

@@ -133,8 +133,11 @@ def logit_with_intercept(spark: SparkSession, source_dir: str, cfg: StudyConfig
 
 def scored_cohort(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT,
                   include_treatment_factors: bool = True) -> DataFrame:
-    m = cohort_model(spark, source_dir, cfg, include_treatment_factors)
-    return m.score(model_rows(spark, source_dir, cfg))
+    """Model rows with probability and class. The rows are built once and materialised:
+    the fit reads them (as its design table) and scoring reads them again."""
+    rows = cut_lineage(model_rows(spark, source_dir, cfg))
+    m = fit_scaled_model(rows, predictors(include_treatment_factors), cfg)
+    return m.score(rows)
 
 
 def logit_predict(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT,

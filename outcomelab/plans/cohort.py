@@ -150,3 +150,23 @@ def flag_totals(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT
     wide = rows.agg(*[m.alias(n) for n, m in measures.items()])
     return rows_from_measures(wide, list(measures), with_order=False).select(
         F.col("stage").alias("measure"), "rows")
+
+
+def provider_cohort_funnel(spark: SparkSession, source_dir: str,
+                           cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Joined rows per provider code left after each cohort rule, and recovered rows.
+
+    Shows where each service's referrals drop out of the study (not discharged in the
+    period, treatment not completed, a provider off the list, no known decile), to
+    check the provider selection and each provider's data. The provider is the index
+    record's code as stored; referral rows without an index record have NULL. One
+    partially aggregated pass over the joined rows counts every rule at once.
+    """
+    joined = C.cohort_join(load_sources(spark, source_dir))
+    measures, cond = {"joined": F.count(F.lit(1))}, None
+    for stage, rule in C.cohort_rule_stages(cfg):
+        cond = rule if cond is None else cond & rule
+        measures[stage] = F.count_if(cond)
+    measures["recovered"] = F.count_if(cond & F.coalesce(F.col("Recovery_Flag"), F.lit(False)))
+    return joined.groupBy("OrgID_Provider").agg(
+        *[m.cast("bigint").alias(name) for name, m in measures.items()])

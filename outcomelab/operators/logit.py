@@ -344,6 +344,9 @@ def _fit_in_tasks(design: DataFrame, g: list[str], features: Sequence[str], labe
         T.StructField("_err", T.StringType())])
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Rows arrive in shuffle order; a fixed order makes every sum, and so the fit
+        # (down to which check a diverging fit trips first), the same on every run.
+        pdf = pdf.sort_values(feats + [label, "_w"], kind="mergesort", ignore_index=True)
         x = pdf[feats].to_numpy(dtype=float)
         if intercept:
             x = np.hstack([np.ones((len(pdf), 1)), x])

@@ -286,9 +286,6 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
                                              cfg))
     split = cut_lineage(split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
                                    group_cols=seg, bucket_rows=cfg.bucket_rows))
-    sizes = {tuple(r[c] for c in seg): (r["n_train"], r["n_test"]) for r in
-             split.groupBy(*seg).agg(F.count_if(F.col(SPLIT) == "train").alias("n_train"),
-                                     F.count_if(F.col(SPLIT) == "test").alias("n_test")).collect()}
     train = split.where(F.col(SPLIT) == "train")
     test = split.where(F.col(SPLIT) == "test")
 
@@ -319,7 +316,7 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
         + ", ".join(f"_beta{i} array<double>" for i in range(len(fitted))))
     scored = (test.join(F.broadcast(bounds), seg, "left")
               .join(F.broadcast(coef), seg, "left"))
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("n_test")]
     for i, (_, feats, _) in enumerate(fitted):
         eta = F.lit(0.0)
         for j, c in enumerate(feats):
@@ -335,8 +332,10 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     out = []
     for i, (variant, _, fits) in enumerate(fitted):
         for key, f in fits.items():
-            n_train, n_test = sizes.get(key, (0, 0))
+            # Train rows are the fit's row total (every row has weight 1); test rows
+            # are counted in the scoring pass.
             c = cells.get(key)
+            n_train, n_test = round(f.n_obs), (c["n_test"] if c is not None else 0)
             if not f.ok:
                 tn = fp = fn = tp = None
             elif c is None:

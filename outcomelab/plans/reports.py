@@ -103,6 +103,21 @@ def recovery_by_wait_band(spark: SparkSession, source_dir: str,
             .withColumn("recovery_rate", _rate("recovered", "rows")))
 
 
+def recovery_by_referral_month(spark: SparkSession, source_dir: str,
+                               cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Cohort rows, recoveries and recovery rate per provider and referral month.
+
+    The batch counterpart of the running stream counts, to compare services over time.
+    The month is that of the referral date; rows without one form a NULL month.
+    """
+    rows = cohort_base(spark, source_dir, cfg)
+    return (rows.groupBy("OrgID_Provider",
+                         F.trunc("ReferralRequestReceivedDate", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("binary_recovery").cast("bigint").alias("recovered"))
+            .withColumn("recovery_rate", _rate("recovered", "rows")))
+
+
 def provider_outcomes(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per provider: cohort size, recovery, six-week target, lower-median wait, sessions.
 

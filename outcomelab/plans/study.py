@@ -8,8 +8,9 @@ by seeded hash ranks (``operators.sampling``), so every stage is repeatable and
 task recomputes the same rows.
 
 ``all_segments_models`` runs the study for all 756 segments in the same Spark passes:
-each cohort row is expanded into the (at most 16) segments it belongs to, and sampling,
-splitting, scaling, fitting and evaluation are all grouped by segment.
+each fine demographic cell is first cut to the quota, the rows kept are expanded into
+the (at most 16) segments they belong to, and sampling, splitting, scaling, fitting and
+evaluation are all grouped by segment.
 """
 
 from __future__ import annotations
@@ -103,8 +104,9 @@ def sample_recovery_estimate(spark: SparkSession, source_dir: str,
 def segment_sample_of(rows: DataFrame, segment: Segment, cfg: StudyConfig) -> DataFrame:
     """Feature rows of the segment, then the equal-quota sample by decile.
 
-    The segment's rows are materialised first: the sampler reads its input twice
-    (bucket counts, then selection), and a scan is far cheaper than a second join.
+    The segment's rows are materialised first: the sampler reads its input up to three
+    times (stratum sizes, bucket counts, selection), and a scan of the materialised rows
+    is far cheaper than building the cohort again.
     """
     kept = cut_lineage(rows.where(segment.predicate()).select(*FEATURE_COLUMNS))
     return quota_sample(kept, cfg)

@@ -53,20 +53,23 @@ class FittedModel:
 
 
 def fit_scaled_model(rows: DataFrame, features: Sequence[str], cfg: StudyConfig,
-                     intercept: bool = False, design: DataFrame | None = None) -> FittedModel:
+                     intercept: bool = False, design: DataFrame | None = None,
+                     bounds: dict | None = None) -> FittedModel:
     """Min-max scale ``features`` by their bounds over ``rows`` and fit.
 
     The fit and the bounds both read the design table of distinct (features, label) rows
     with counts: the minimum and maximum over distinct rows are those over all rows.
     ``design`` may be given already materialised -- any design over a superset of
-    ``features`` built from the same rows, re-aggregated here to ``features``.
+    ``features`` built from the same rows, re-aggregated here to ``features`` -- and
+    ``bounds`` ({feature: (min, max)}) when already known.
     """
     features = list(features)
     if design is None:
         design = cut_lineage(L.design_table(rows, [], features, LABEL))
     elif set(design.columns) != set(features) | {LABEL, "_w"}:
         design = design.groupBy(*features, LABEL).agg(F.sum("_w").alias("_w"))
-    bounds = collect_bounds(minmax_bounds(design, features), features)
+    if bounds is None:
+        bounds = collect_bounds(minmax_bounds(design, features), features)
     if any(lo is None for lo, _ in bounds.values()):
         raise L.ModelFitError("empty input: no rows to fit")
     scaled = apply_minmax_literal(design, features, bounds)

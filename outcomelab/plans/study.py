@@ -27,8 +27,8 @@ from outcomelab.operators import sampling as SM
 from outcomelab.operators.cohort import FEATURE_COLUMNS, LABEL, PREDICTORS, ROW_KEY
 from outcomelab.operators.segments import (CELL_COLS, SEGMENT_COLS, Segment, all_segments,
                                            segment_memberships, with_fine_cell)
-from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, minmax_bounds,
-                                        minmax_scale_split, scaled,
+from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, collect_bounds,
+                                        minmax_bounds, minmax_scale_split, scaled,
                                         stratified_split as split_rows)
 from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.plans.models import fit_scaled_model, predictors
@@ -176,17 +176,21 @@ def model_comparison_of(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
                                    cfg.test_share, bucket_rows=cfg.bucket_rows))
     train = split.where(F.col(SPLIT) == "train")
     test = split.where(F.col(SPLIT) == "test")
-    sizes = split.groupBy(SPLIT).count().collect()
-    n = {r[SPLIT]: r["count"] for r in sizes}
     # One design table of the nine predictors serves both variants: the seven-predictor
-    # design is its re-aggregation, so the train rows are read once.
-    design = cut_lineage(L.design_table(train, [], predictors(True), LABEL))
+    # design is its re-aggregation, and its bounds are a subset of the nine, so the train
+    # rows are read once.
+    all_feats = predictors(True)
+    design = cut_lineage(L.design_table(train, [], all_feats, LABEL))
+    bounds = collect_bounds(minmax_bounds(design, all_feats), all_feats)
     models = []
     for variant, with_treatment in VARIANTS:
         feats = predictors(with_treatment)
-        models.append((variant, fit_scaled_model(train, feats, cfg, design=design)))
-    # Both variants are scored and counted in one pass over the test rows.
-    aggs = []
+        models.append((variant, fit_scaled_model(train, feats, cfg, design=design,
+                                                 bounds={c: bounds[c] for c in feats})))
+    # Both variants are scored and counted in one pass over the test rows; the train
+    # size is the fit's row total (every row has weight 1).
+    n_train = round(models[0][1].fit.n_obs)
+    aggs = [F.count(F.lit(1)).alias("n_test")]
     for i, (variant, m) in enumerate(models):
         pred = F.when(L.probability(scaled_linear_predictor(m)) > 0.5, F.lit(1)).otherwise(F.lit(0))
         a = F.col(LABEL)
@@ -199,7 +203,7 @@ def model_comparison_of(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     for i, (variant, m) in enumerate(models):
         f = m.fit
         tn, fp, fn, tp = (int(cells[f"{c}{i}"]) for c in ("tn", "fp", "fn", "tp"))
-        rows.append((variant, int(n.get("train", 0)), int(n.get("test", 0)), list(f.names),
+        rows.append((variant, int(n_train), int(cells["n_test"]), list(f.names),
                      [float(v) for v in f.coefficients], [float(v) for v in f.std_errors],
                      float(f.log_likelihood), float(f.pseudo_r2), tn, fp, fn, tp))
     return metrics_rows(spark, rows)

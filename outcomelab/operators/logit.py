@@ -362,7 +362,8 @@ def _fit_in_tasks(design: DataFrame, g: list[str], features: Sequence[str], labe
     data = design.select(*g, *feats, label, "_w")
     if g:
         # One partition per core: the fits, not the few bytes of design rows, are the work.
-        results = spread(data, *g).groupBy(*g).applyInPandas(fit_group, schema).collect()
+        results = (spread(data, *g, at_most=len(active)).groupBy(*g)
+                   .applyInPandas(fit_group, schema).collect())
     else:
         results = data.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(
             lambda pdf: fit_group(pdf.drop(columns=["_one"])), schema).collect()

@@ -58,15 +58,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` into one partition per core of the cluster.
+def spread(df: DataFrame, *cols: str, at_most: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into one partition per core of the cluster
+    (or ``at_most`` partitions, when fewer keys than cores are known to exist).
 
     Used before a step whose work per row is far larger than its input suggests (a row
     expanded into many segments, a model fitted per group): adaptive execution sizes
     partitions by the bytes coming in and would otherwise pack such input into very few
     tasks. An explicit partition count is kept as it is by adaptive coalescing.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(n, at_most or n)), *cols)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

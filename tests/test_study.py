@@ -140,3 +140,27 @@ def test_model_comparison_equals_independent_fits(spark, sf001):
         actual = test[LABEL].to_numpy() == 1
         assert r["tp"] == int(np.sum(pred & actual)) and r["tn"] == int(np.sum(~pred & ~actual))
         assert r["fp"] == int(np.sum(pred & ~actual)) and r["fn"] == int(np.sum(~pred & actual))
+
+
+def test_all_segments_models_agree_with_the_single_segment_study(spark, sf001):
+    """Every segment's sizes and cells add up, and the all-All segment equals the
+    single-segment model comparison (same sample, same split draw, same fits)."""
+    import numpy as np
+
+    rows = ST.all_segments_models(spark, sf001).collect()
+    assert len(rows) == 2 * len(all_segments())
+    for r in rows:
+        if r["error"] is None:
+            assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["n_test"]
+            assert len(r["coefficients"]) == len(r["predictors"])
+        else:
+            assert r["coefficients"] is None and r["tn"] is None
+    whole = {r["variant"]: r for r in rows if (r["symptom"], r["gender"], r["age"],
+                                              r["ethnicity"]) == Segment().as_tuple()}
+    single = {r["variant"]: r for r in ST.model_comparison(spark, sf001).collect()}
+    for variant in ("without_treatment", "with_treatment"):
+        a, b = whole[variant], single[variant]
+        assert (a["n_train"], a["n_test"]) == (b["n_train"], b["n_test"])
+        assert (a["tn"], a["fp"], a["fn"], a["tp"]) == (b["tn"], b["fp"], b["fn"], b["tp"])
+        assert np.allclose(a["coefficients"], b["coefficients"], atol=1e-9)
+        assert np.allclose(a["std_errors"], b["std_errors"], atol=1e-9)

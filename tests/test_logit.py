@@ -139,3 +139,22 @@ def test_provider_models_match_independent_fits(spark, sf001):
             assert rows[name]["n_obs"] == len(part)
         fitted += 1
     assert fitted > 0
+
+
+def test_univariate_logits_match_independent_fits(spark, sf001):
+    """Each predictor alone, with an intercept, equals a NumPy fit on the model rows."""
+    pdf = M.model_rows(spark, sf001).toPandas()
+    y = pdf["binary_recovery"].to_numpy(dtype=float)
+    got = {r["predictor"]: r for r in M.univariate_logits(spark, sf001).collect()}
+    assert set(got) == set(M.PREDICTORS)
+    for name in M.PREDICTORS:
+        col = pdf[name].to_numpy(dtype=float)
+        assert got[name]["n_obs"] == len(pdf)
+        if col.min() == col.max():
+            assert got[name]["coefficient"] is None
+            continue
+        b, se = _numpy_newton(np.column_stack([np.ones(len(col)), col]), y)
+        assert got[name]["intercept"] == pytest.approx(b[0], abs=1e-8)
+        assert got[name]["coefficient"] == pytest.approx(b[1], abs=1e-8)
+        assert got[name]["std_error"] == pytest.approx(se[1], abs=1e-8)
+        assert got[name]["odds_ratio"] == pytest.approx(math.exp(b[1]), rel=1e-8)

@@ -164,3 +164,27 @@ def test_all_segments_models_agree_with_the_single_segment_study(spark, sf001):
         assert (a["tn"], a["fp"], a["fn"], a["tp"]) == (b["tn"], b["fp"], b["fn"], b["tp"])
         assert np.allclose(a["coefficients"], b["coefficients"], atol=1e-9)
         assert np.allclose(a["std_errors"], b["std_errors"], atol=1e-9)
+
+
+def test_minmax_scale_uses_train_bounds_only(spark, sf001):
+    """Train values land in [0, 1] with the train extremes at 0 and 1; test rows use the
+    same bounds, unclipped; labels and split pass through."""
+    from outcomelab.operators.cohort import PREDICTORS
+
+    split = ST.stratified_split(spark, sf001).toPandas()
+    scaled = ST.minmax_scale(spark, sf001).toPandas()
+    key = ["referral_record", "index_record", "employment_id"]
+    assert len(split) == len(scaled)
+    # Exact copies share a row key; they are identical, so one of each is compared.
+    merged = split.drop_duplicates(key + ["split"]).merge(
+        scaled.drop_duplicates(key + ["split"]), on=key + ["split"], suffixes=("", "_s"))
+    assert len(merged) == len(split.drop_duplicates(key + ["split"]))
+    train = merged[merged["split"] == "train"]
+    for c in PREDICTORS:
+        lo, hi = train[c].min(), train[c].max()
+        span = 1.0 if hi == lo else float(hi - lo)
+        expected = (merged[c].astype(float) - lo) / span
+        assert (abs(merged[f"{c}_s"] - expected) < 1e-12).all()
+        assert train[f"{c}_s"].min() == 0.0
+        assert train[f"{c}_s"].max() == (0.0 if hi == lo else 1.0)
+    assert (merged["binary_recovery"] == merged["binary_recovery_s"]).all()

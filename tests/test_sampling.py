@@ -164,3 +164,14 @@ def test_split_distributed_path_matches(spark):
                                   max_planned_strata=1)
     assert Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
     assert sum(1 for r in a.collect() if not r["selected"]) == 37
+
+
+def test_strata_within_quota_are_taken_without_ranking(spark):
+    """When every stratum fits its quota, selection is one broadcast join: no hash, no
+    window, and every row of a listed stratum comes back."""
+    df = _rows(spark, {1: 30, 2: 7})
+    out = SM.stratified_quota_sample(df, "s", {1: 100, 2: 100, 3: 5}, KEYS, 42)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64" not in plan and "Window" not in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert Counter(r["s"] for r in out.collect()) == {1: 30, 2: 7}

@@ -390,7 +390,8 @@ def _aggregate_stats(spark, design: DataFrame, g: list[str], xs: list[Column], y
     schema = T.StructType(
         [T.StructField(c, design.schema[c].dataType, True) for c in g]
         + [T.StructField("_beta", T.ArrayType(T.DoubleType()), False)])
-    betas = local_table(spark,
+    betas = local_table(
+        spark,
         [(*key, [float(b) for b in beta]) for key, beta in active.items()], schema)
     joined = design.join(F.broadcast(betas), [design[c].eqNullSafe(betas[c]) for c in g])
     joined = joined.select(*[design[c].alias(c) for c in g],

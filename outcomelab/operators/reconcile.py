@@ -50,7 +50,8 @@ def schema_match(left: T.StructType, right: T.StructType, spark: SparkSession,
                      lf.nullable if lf else None,
                      rf.name if rf else None, rf.dataType.simpleString() if rf else None,
                      rf.nullable if rf else None, bool(match)))
-    return local_table(spark,
+    return local_table(
+        spark,
         rows, "position int, name_left string, type_left string, nullable_left boolean, "
               "name_right string, type_right string, nullable_right boolean, matches boolean")
 
@@ -145,7 +146,8 @@ def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str],
          **stats.collect()[0].asDict(), **dups.collect()[0].asDict()}
     equal = (schemas_ok and r["rows_left"] == r["rows_right"] and r["only_left"] == 0
              and r["only_right"] == 0 and r["duplicate_keys"] == 0 and r["differing_values"] == 0)
-    return local_table(spark,
+    return local_table(
+        spark,
         [(schemas_ok, r["rows_left"], r["rows_right"], r["only_left"], r["only_right"],
           r["duplicate_keys"], r["differing_values"], bool(equal))],
         "schema_match boolean, rows_left bigint, rows_right bigint, only_left bigint, "

@@ -154,7 +154,8 @@ def _mark_planned(df: DataFrame, strata: list[str], plan_rows: list, key_cols: S
         counts = bucketed(over_df).groupBy(*strata, "_bucket").agg(
             F.count(F.lit(1)).alias("_n"), F.max("_quota").alias("_quota"))
         cut_rows = _boundary(counts, strata).collect()
-        cut_df = local_table(spark,
+        cut_df = local_table(
+            spark,
             [(*(r[c] for c in strata), int(r["_cut"]), int(r["_need"])) for r in cut_rows],
             T.StructType(strata_fields + [T.StructField("_cut", T.LongType()),
                                           T.StructField("_need", T.LongType())]))

@@ -89,7 +89,8 @@ def inference_frame(spark: SparkSession, fit: L.LogitFit) -> DataFrame:
     for name, b, se, z, p in zip(fit.names, fit.coefficients, fit.std_errors, fit.z, fit.p_values):
         rows.append((name, float(b), float(se), float(z), float(p),
                      float(b - L.Z_95 * se), float(b + L.Z_95 * se)))
-    return local_table(spark,
+    return local_table(
+        spark,
         rows, "predictor string, coefficient double, std_error double, z double, "
               "p_value double, ci_low double, ci_high double")
 
@@ -98,7 +99,8 @@ def logit_fit(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT,
               include_treatment_factors: bool = True) -> DataFrame:
     """One coefficient per predictor of the no-intercept recovery model."""
     m = cohort_model(spark, source_dir, cfg, include_treatment_factors)
-    return local_table(spark,
+    return local_table(
+        spark,
         [(n, float(b)) for n, b in zip(m.fit.names, m.fit.coefficients)],
         "predictor string, coefficient double")
 
@@ -114,7 +116,8 @@ def fit_statistics_frame(spark: SparkSession, fit: L.LogitFit) -> DataFrame:
     row = (int(round(fit.n_obs)), int(fit.df_model), int(fit.df_resid), float(fit.log_likelihood),
            float(fit.null_log_likelihood), float(fit.pseudo_r2), float(fit.llr),
            float(fit.llr_p_value), bool(fit.converged))
-    return local_table(spark,
+    return local_table(
+        spark,
         [row], "n_obs bigint, df_model bigint, df_resid bigint, log_likelihood double, "
                "null_log_likelihood double, pseudo_r2 double, llr double, llr_p_value double, "
                "converged boolean")
@@ -201,7 +204,8 @@ def univariate_logits(spark: SparkSession, source_dir: str, cfg: StudyConfig = D
                         float(math.exp(f.coefficients[1])), int(round(f.n_obs))))
         else:
             out.append((p, None, None, None, None, None, int(round(f.n_obs))))
-    return local_table(spark,
+    return local_table(
+        spark,
         out, "predictor string, intercept double, coefficient double, std_error double, "
              "p_value double, odds_ratio double, n_obs bigint")
 

@@ -34,7 +34,7 @@ class StudyConfig:
     # Newton iterations for the logistic fits.
     max_iter: int = 35
     tol: float = 1e-10
-    # Rows per hash-prefix bucket when ranking rows within strata (operators.sampling).
+    # Most rows per hash-prefix bucket when ranking rows within strata (operators.sampling).
     bucket_rows: int = 1 << 16
 
     @property

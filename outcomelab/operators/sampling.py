@@ -12,15 +12,18 @@ without sorting any stratum in one task:
 
 1. each stratum is counted in one partially aggregated pass. A stratum no larger than
    its quota is taken whole and needs no ranking at all;
-2. a stratum larger than its quota gets ``b`` = ceil(log2(n / bucket_rows)) hash-prefix
-   bits (at least 1), so its buckets hold about ``bucket_rows`` rows each; one partially
-   aggregated count per (stratum, bucket) is taken -- about ``n / bucket_rows`` rows per
-   stratum;
+2. a stratum of ``n`` rows larger than its quota gets ``b`` = ceil(log2(n / t))
+   hash-prefix bits (at least 1), so its buckets hold about ``t`` rows each, where ``t``
+   is sqrt(n) kept between 64 and ``bucket_rows``; one partially aggregated count per
+   (stratum, bucket) is taken -- about ``n / t`` rows per stratum;
 3. a running sum over those counts finds, per stratum, the one bucket where the quota
    is reached and how many of its rows are still needed;
 4. rows in earlier buckets are selected outright, rows in later buckets are not, and
-   only the rows of the boundary bucket (about ``bucket_rows``) are ranked with a
-   window.
+   only the rows of the boundary bucket (about ``t``) are ranked with a window.
+
+Both the count table and the ranked rows are thus about sqrt(n) per stratum (at most
+``n / bucket_rows`` and ``bucket_rows`` for very large strata). Any number of bits gives
+the same rows; the choice only sets how the work divides.
 
 The per-stratum tables of steps 1 and 3 have one row per stratum. When there are at
 most ``max_planned_strata`` of them (checked by counting before anything is sent) they
@@ -54,9 +57,17 @@ def draw_value(seed: int, purpose: str, key_cols: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+MIN_BUCKET_ROWS = 64
+
+
+def _bucket_target(size: Column, bucket_rows: int) -> Column:
+    return F.least(F.lit(float(bucket_rows)),
+                   F.greatest(F.lit(float(MIN_BUCKET_ROWS)), F.floor(F.sqrt(size))))
+
+
 def _bits(size: Column, bucket_rows: int) -> Column:
     return F.least(F.lit(MAX_BITS), F.greatest(F.lit(1), F.ceil(
-        F.log2(size / F.lit(float(bucket_rows)))))).cast("int")
+        F.log2(size / _bucket_target(size, bucket_rows))))).cast("int")
 
 
 def _stratum_plan(df: DataFrame, strata: list[str], quotas: DataFrame | int,
@@ -125,7 +136,8 @@ def _select(parts: list[DataFrame]) -> DataFrame:
 
 
 def _bits_for(size: int, bucket_rows: int) -> int:
-    return min(MAX_BITS, max(1, math.ceil(math.log2(size / bucket_rows))))
+    target = min(bucket_rows, max(MIN_BUCKET_ROWS, math.isqrt(size)))
+    return min(MAX_BITS, max(1, math.ceil(math.log2(size / target))))
 
 
 def _mark_planned(df: DataFrame, strata: list[str], plan_rows: list, key_cols: Sequence[str],

@@ -25,8 +25,8 @@ from outcomelab.operators import evaluation as E
 from outcomelab.operators import logit as L
 from outcomelab.operators import sampling as SM
 from outcomelab.operators.cohort import FEATURE_COLUMNS, LABEL, PREDICTORS, ROW_KEY
-from outcomelab.operators.segments import (CELL_COLS, SEGMENT_COLS, Segment, all_segments,
-                                           segment_memberships, with_fine_cell)
+from outcomelab.operators.segments import (ALL, CELL_COLS, SEGMENT_COLS, Segment,
+                                           all_segments, segment_memberships, with_fine_cell)
 from outcomelab.operators.split import (SPLIT, apply_minmax_grouped, collect_bounds,
                                         minmax_bounds, minmax_scale_split, scaled,
                                         stratified_split as split_rows)
@@ -273,11 +273,20 @@ def all_segment_samples(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
                                      ROW_KEY, cfg.seed, "sample", cfg.bucket_rows)
     # Each row expands into up to 16 segments, so the rows are spread over every core
     # before the expansion rather than left in the few partitions their size suggests.
-    expanded = cut_lineage(spread(kept.drop(*CELL_COLS), *ROW_KEY))
-    members = segment_memberships(expanded).select(*seg, *FEATURE_COLUMNS)
-    # Equal quota per (segment, decile); every stratum present has the same quota.
-    return SM.mark_first_per_stratum(members, seg + [STRATUM], cfg.decile_quota, ROW_KEY,
-                                     cfg.seed, "sample", cfg.bucket_rows)
+    expanded = cut_lineage(spread(kept, *ROW_KEY))
+    members = segment_memberships(expanded.drop(*CELL_COLS)).select(*seg, *FEATURE_COLUMNS)
+    # Stratum sizes come from counts per (cell, decile), expanded into the segments each
+    # cell belongs to: only that small table is expanded to size the strata, and the
+    # rows themselves are expanded once, in the selection.
+    cells = expanded.groupBy(*CELL_COLS, STRATUM).agg(F.count(F.lit(1)).alias("rows"))
+    for name, cell in zip(seg, CELL_COLS):
+        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(
+            F.when(F.col(cell) != "", F.col(cell)).otherwise(F.lit(ALL)), F.lit(ALL)))))
+    quotas = (cells.groupBy(*seg, STRATUM).agg(F.sum("rows").alias("rows"))
+              .withColumn("quota", F.lit(cfg.decile_quota).cast("bigint")))
+    # Equal quota per (segment, decile).
+    return SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY, cfg.seed,
+                                     "sample", cfg.bucket_rows, sizes_in_quotas=True)
 
 
 def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -110,6 +110,64 @@ def cohort_filter(joined: DataFrame, cfg: StudyConfig) -> DataFrame:
     return joined.where(cond)
 
 
+# Which side of the join each cohort rule reads; referral rules come first.
+RULE_SIDES = {"discharged_2021": "referral", "completed_caseness": "referral",
+              "listed_providers": "patient", "cohort": "patient"}
+
+
+def funnel_counts(src: Sources, cfg: StudyConfig, by: str | None = None) -> DataFrame:
+    """Joined rows, rows left after each cohort rule, and recovered cohort rows --
+    counted without forming the joined rows.
+
+    A referral row stands for as many joined rows as its patient has patient-side rows
+    (index records x max(1, employment records)), or one without an index record. So
+    referrals are counted per (patient, referral rules met, recovered), index records per
+    (patient, patient rules met[, ``by``]) and employment records per patient; only these
+    count tables are joined, and every stage is a sum of products. Partial aggregation
+    collapses a hot patient id (one placeholder id carries many referrals) before any
+    shuffle. ``by`` is an index column to count per (NULL without an index record).
+    """
+    stages = cohort_rule_stages(cfg)
+    sides = [RULE_SIDES[name] for name, _ in stages]
+    assert sides == sorted(sides, key=lambda side: side != "referral"), "referral rules first"
+    pid = "LocalPatientID"
+
+    def cumulative(side: str) -> list[tuple[str, Column]]:
+        out, cond = [], None
+        for name, rule in stages:
+            if RULE_SIDES[name] != side:
+                continue
+            cond = rule if cond is None else cond & rule
+            out.append((name, F.coalesce(cond, F.lit(False))))
+        return out
+
+    ref_stages, pat_stages = cumulative("referral"), cumulative("patient")
+    ref = (src.referrals.groupBy(
+        F.col(pid).alias("_pid"), *[rule.alias(f"_r_{name}") for name, rule in ref_stages],
+        F.coalesce(F.col("Recovery_Flag"), F.lit(False)).alias("_recovered"))
+        .agg(F.count(F.lit(1)).alias("_n_ref")))
+    idx = (src.index.groupBy(
+        F.col(pid).alias("_pid"), *([F.col(by)] if by else []),
+        *[rule.alias(f"_p_{name}") for name, rule in pat_stages])
+        .agg(F.count(F.lit(1)).alias("_n_idx")))
+    emp = src.employment.groupBy(F.col(pid).alias("_pid")).agg(F.count(F.lit(1)).alias("_n_emp"))
+    patients = (idx.join(emp, "_pid", "left")
+                .withColumn("_n_pat", F.col("_n_idx") * F.coalesce(F.col("_n_emp"), F.lit(1))))
+    rows = (ref.join(patients, "_pid", "left")
+            .withColumn("_w", F.col("_n_ref") * F.coalesce(F.col("_n_pat"), F.lit(1))))
+    last_ref = F.col(f"_r_{ref_stages[-1][0]}")
+    measures = {"joined": F.col("_w")}
+    for name, _ in ref_stages:
+        measures[name] = F.when(F.col(f"_r_{name}"), F.col("_w"))
+    for name, _ in pat_stages:
+        measures[name] = F.when(last_ref & F.coalesce(F.col(f"_p_{name}"), F.lit(False)),
+                                F.col("_w"))
+    last = list(measures)[-1]
+    measures["recovered"] = F.when(F.col("_recovered"), measures[last])
+    aggs = [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(n) for n, m in measures.items()]
+    return rows.groupBy(*([by] if by else [])).agg(*aggs)
+
+
 # --- derived columns -------------------------------------------------------------
 
 def with_waiting(df: DataFrame) -> DataFrame:

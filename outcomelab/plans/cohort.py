@@ -104,8 +104,9 @@ def cohort_funnel_counts(spark: SparkSession, source_dir: str,
                          cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Rows left after each cohort stage, from source rows to recovered cohort rows.
 
-    One pass over the joined rows counts every stage at once (``count_if`` of the
-    cumulative rules), plus one column-less count per source table.
+    One column-less count per source table, and the joined-row stages from per-patient
+    count tables (``operators.cohort.funnel_counts``) -- the joined rows themselves are
+    never formed.
     """
     src = load_sources(spark, source_dir)
     table_counts = [
@@ -116,14 +117,8 @@ def cohort_funnel_counts(spark: SparkSession, source_dir: str,
         rows_from_measures(df.agg(F.count(F.lit(1)).alias(name)), [name], order_start=i + 1)
         for i, (name, df) in enumerate(table_counts)
     ]
-    joined = C.cohort_join(src)
-    measures, cond = {"joined": F.count(F.lit(1))}, None
-    for stage, rule in C.cohort_rule_stages(cfg):
-        cond = rule if cond is None else cond & rule
-        measures[stage] = F.count_if(cond)
-    measures["recovered"] = F.count_if(cond & F.coalesce(F.col("Recovery_Flag"), F.lit(False)))
-    staged = joined.agg(*[m.alias(n) for n, m in measures.items()])
-    parts.append(rows_from_measures(staged, list(measures), order_start=4))
+    staged = C.funnel_counts(src, cfg)
+    parts.append(rows_from_measures(staged, staged.columns, order_start=4))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -159,14 +154,7 @@ def provider_cohort_funnel(spark: SparkSession, source_dir: str,
     Shows where each service's referrals drop out of the study (not discharged in the
     period, treatment not completed, a provider off the list, no known decile), to
     check the provider selection and each provider's data. The provider is the index
-    record's code as stored; referral rows without an index record have NULL. One
-    partially aggregated pass over the joined rows counts every rule at once.
+    record's code as stored; referral rows without an index record have NULL. Counted
+    from per-patient count tables, so the joined rows are never formed.
     """
-    joined = C.cohort_join(load_sources(spark, source_dir))
-    measures, cond = {"joined": F.count(F.lit(1))}, None
-    for stage, rule in C.cohort_rule_stages(cfg):
-        cond = rule if cond is None else cond & rule
-        measures[stage] = F.count_if(cond)
-    measures["recovered"] = F.count_if(cond & F.coalesce(F.col("Recovery_Flag"), F.lit(False)))
-    return joined.groupBy("OrgID_Provider").agg(
-        *[m.cast("bigint").alias(name) for name, m in measures.items()])
+    return C.funnel_counts(load_sources(spark, source_dir), cfg, by="OrgID_Provider")

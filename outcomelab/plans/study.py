@@ -309,7 +309,9 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     # within a segment, and the seven-predictor design is its re-aggregation.
     all_feats = predictors(True)
     design9 = cut_lineage(L.design_table(train, seg, all_feats, LABEL))
-    bounds = cut_lineage(minmax_bounds(design9, all_feats, seg))  # one row per segment
+    # One row per segment (at most 756): collected once and served from the JVM.
+    bounds_df = minmax_bounds(design9, all_feats, seg)
+    bounds = local_table(spark, [tuple(r) for r in bounds_df.collect()], bounds_df.schema)
     fitted = []
     for variant, with_treatment in VARIANTS:
         feats = predictors(with_treatment)

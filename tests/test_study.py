@@ -188,3 +188,42 @@ def test_minmax_scale_uses_train_bounds_only(spark, sf001):
         assert train[f"{c}_s"].min() == 0.0
         assert train[f"{c}_s"].max() == (0.0 if hi == lo else 1.0)
     assert (merged["binary_recovery"] == merged["binary_recovery_s"]).all()
+
+
+def _odd_dir(data_dir):
+    import os
+
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    return odd
+
+
+def test_sampling_laws_on_odd_rows(spark, data_dir):
+    """On tables with nulls, repeated rows and repeated keys: samples are sub-multisets
+    of the feature table with exact per-decile sizes, and the split is exact."""
+    from collections import Counter
+
+    from outcomelab.config import StudyConfig
+
+    odd = _odd_dir(data_dir)
+    cfg = StudyConfig(sample_total=300)  # quota 30 per decile, so strata are cut
+    features = Counter(tuple(r) for r in PC.cohort_features(spark, odd, cfg).collect())
+    per_decile = Counter(r[4] for r in features.elements())
+    sample = Counter(tuple(r) for r in ST.stratified_quota_sample(spark, odd, cfg).collect())
+    assert not (sample - features)
+    got = Counter(r[4] for r in sample.elements())
+    assert got == {d: min(per_decile[d], 30) for d in cfg.deciles if per_decile[d]}
+    proportional = Counter(tuple(r) for r in
+                           ST.stratified_proportional_sample(spark, odd, 100, cfg).collect())
+    assert not (proportional - features)
+    total = sum(per_decile[d] for d in cfg.deciles)
+    assert Counter(r[4] for r in proportional.elements()) == {
+        d: per_decile[d] * 100 // total for d in cfg.deciles if per_decile[d] * 100 // total}
+    top = Counter(tuple(r) for r in ST.random_top_n(spark, odd, 50, cfg).collect())
+    assert sum(top.values()) == 50 and not (top - features)
+    split = ST.stratified_split(spark, odd, Segment(), cfg).collect()
+    n = len(split)
+    assert sum(1 for r in split if r["split"] == "test") == math.ceil(0.2 * n)

@@ -180,14 +180,21 @@ def approx_wait_quantiles(spark: SparkSession, source_dir: str, cfg: StudyConfig
 
 
 def approx_distinct_patients(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Referral rows and an HyperLogLog++ estimate of distinct patients per provider."""
+    """Referral rows and an HyperLogLog++ estimate of distinct patients per provider,
+    over referrals inner-joined to the patient index.
+
+    Referrals are first counted per patient, so a patient id carrying many referrals
+    (the placeholder id) is one row before any shuffle; the join is between that count
+    table and index records counted per (patient, provider). The joined row count is a
+    sum of products, and the sketch sees the same patient ids as over the joined rows.
+    """
     src = load_sources(spark, source_dir)
-    idx = src.index.select(F.col("LocalPatientID").alias("_pid"), "OrgID_Provider")
-    joined = src.referrals.select("LocalPatientID").join(
-        idx, F.col("LocalPatientID") == F.col("_pid"), "inner")
-    return joined.groupBy("OrgID_Provider").agg(
-        F.count(F.lit(1)).alias("referral_rows"),
-        F.approx_count_distinct("LocalPatientID", rsd).alias("patients"))
+    pid = "LocalPatientID"
+    ref = src.referrals.groupBy(pid).agg(F.count(F.lit(1)).alias("_n_ref"))
+    idx = src.index.groupBy(pid, "OrgID_Provider").agg(F.count(F.lit(1)).alias("_n_idx"))
+    return ref.join(idx, pid, "inner").groupBy("OrgID_Provider").agg(
+        F.sum(F.col("_n_ref") * F.col("_n_idx")).cast("bigint").alias("referral_rows"),
+        F.approx_count_distinct(pid, rsd).alias("patients"))
 
 
 def join_fanout_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,9 +56,12 @@ def test_small_quota_estimate_within_bound(spark, sf001):
 def test_approx_distinct_patients_within_five_percent(spark, sf001):
     from outcomelab.sources.tables import load_sources
     src = load_sources(spark, sf001)
-    exact = {r[0]: r[1] for r in src.referrals.join(src.index, "LocalPatientID")
-             .groupBy("OrgID_Provider").agg(F.count_distinct("LocalPatientID")).collect()}
+    joined = src.referrals.join(src.index, "LocalPatientID").groupBy("OrgID_Provider").agg(
+        F.count_distinct("LocalPatientID"), F.count(F.lit(1))).collect()
+    exact = {r[0]: r[1] for r in joined}
+    rows = {r[0]: r[2] for r in joined}
     for r in PP.approx_distinct_patients(spark, sf001).collect():
+        assert r["referral_rows"] == rows[r["OrgID_Provider"]]
         e = exact[r["OrgID_Provider"]]
         assert abs(r["patients"] - e) <= 0.05 * e
         if e == 1:

@@ -139,14 +139,26 @@ def provider_outcomes(spark: SparkSession, source_dir: str, cfg: StudyConfig = D
 
 def provider_completeness(spark: SparkSession, source_dir: str, threshold: float = 0.85) -> DataFrame:
     """Providers whose employment status is filled for at least ``threshold`` of their
-    patient records (index rows left-joined to employment rows)."""
+    patient records (index rows left-joined to employment rows).
+
+    Employment records are counted per patient first (all, and those with a status), and
+    index records per (patient, provider); the joined rows are never formed, so a patient
+    with very many employment records is one row before any shuffle.
+    """
     src = load_sources(spark, source_dir)
-    joined = C.patient_side(src.index, src.employment)
-    return (joined.where(F.col("OrgID_Provider").isNotNull())
-            .groupBy("OrgID_Provider")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count("EmployStatus").alias("filled"))
-            .withColumn("completeness", _rate("filled", "rows"))
-            .where(F.col("completeness") >= F.lit(threshold)))
+    pid = "LocalPatientID"
+    emp = src.employment.groupBy(pid).agg(F.count(F.lit(1)).alias("_n_emp"),
+                                          F.count("EmployStatus").alias("_n_filled"))
+    idx = (src.index.where(F.col("OrgID_Provider").isNotNull())
+           .groupBy(pid, "OrgID_Provider").agg(F.count(F.lit(1)).alias("_n_idx")))
+    counts = idx.join(emp, pid, "left")
+    return (counts.groupBy("OrgID_Provider").agg(
+        F.sum(F.col("_n_idx") * F.greatest(F.coalesce(F.col("_n_emp"), F.lit(0)), F.lit(1)))
+        .cast("bigint").alias("rows"),
+        F.sum(F.col("_n_idx") * F.coalesce(F.col("_n_filled"), F.lit(0)))
+        .cast("bigint").alias("filled"))
+        .withColumn("completeness", _rate("filled", "rows"))
+        .where(F.col("completeness") >= F.lit(threshold)))
 
 
 def dq_dashboard_providers(spark: SparkSession, source_dir: str, year: int = 2021,

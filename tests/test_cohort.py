@@ -107,7 +107,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 ODD_JOBS = ["cohort_features", "cohort_funnel_counts", "provider_cohort_funnel",
             "flag_totals", "recovery_by_demographic_group", "provider_outcomes",
             "dq_dashboard_providers", "duplicate_record_report", "join_fanout_report",
-            "index_change_log", "code_value_profile", "segment_sizes"]
+            "index_change_log", "code_value_profile", "segment_sizes", "provider_completeness"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

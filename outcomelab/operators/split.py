@@ -46,10 +46,15 @@ def split_quotas(counts: DataFrame, group_cols: Sequence[str], stratum: str,
 
 def stratified_split(df: DataFrame, stratum: str, key_cols: Sequence[str], seed: int,
                      test_share: float = 0.2, group_cols: Sequence[str] = (),
-                     bucket_rows: int = 1 << 16) -> DataFrame:
-    """Every input row once, with ``split`` 'train' or 'test' at exact sizes."""
+                     bucket_rows: int = 1 << 16, counts: DataFrame | None = None) -> DataFrame:
+    """Every input row once, with ``split`` 'train' or 'test' at exact sizes.
+
+    ``counts`` (group columns, stratum, ``rows``) may give the input's row count per
+    stratum when it is already known; otherwise the input is counted.
+    """
     g = list(group_cols)
-    counts = df.groupBy(*g, stratum).agg(F.count(F.lit(1)).alias("rows"))
+    if counts is None:
+        counts = df.groupBy(*g, stratum).agg(F.count(F.lit(1)).alias("rows"))
     quotas = split_quotas(counts, g, stratum, test_share)
     marked = mark_first_per_stratum(df, g + [stratum], quotas, key_cols, seed, "split",
                                     bucket_rows, keep_unselected=True, sizes_in_quotas=True)

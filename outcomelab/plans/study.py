@@ -257,6 +257,13 @@ def segment_memberships_base(spark: SparkSession, source_dir: str, cfg: StudyCon
 
 
 def all_segment_samples(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The equal-quota decile sample of every segment at once (see
+    ``all_segment_samples_and_sizes``)."""
+    return all_segment_samples_and_sizes(rows, cfg)[0]
+
+
+def all_segment_samples_and_sizes(rows: DataFrame,
+                                  cfg: StudyConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """The equal-quota decile sample of every segment at once, as feature rows with the
     segment columns symptom, gender, age and ethnicity.
 
@@ -266,6 +273,9 @@ def all_segment_samples(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
     the result is exact, and the rows expanded into segments are bounded by
     cells x deciles x quota instead of growing with the cohort. Each segment's rows are
     the rows ``segment_sample`` draws for it alone.
+
+    Returns the sample and its row count per (segment, decile) as ``rows`` -- known from
+    the stratum sizes, so the sample need not be counted again.
     """
     seg = list(SEGMENT_COLS)
     base = cut_lineage(with_fine_cell(rows))
@@ -284,9 +294,11 @@ def all_segment_samples(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
             F.when(F.col(cell) != "", F.col(cell)).otherwise(F.lit(ALL)), F.lit(ALL)))))
     quotas = (cells.groupBy(*seg, STRATUM).agg(F.sum("rows").alias("rows"))
               .withColumn("quota", F.lit(cfg.decile_quota).cast("bigint")))
-    # Equal quota per (segment, decile).
-    return SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY, cfg.seed,
-                                     "sample", cfg.bucket_rows, sizes_in_quotas=True)
+    # Equal quota per (segment, decile); a stratum's sample has min(rows, quota) rows.
+    sample = SM.mark_first_per_stratum(members, seg + [STRATUM], quotas, ROW_KEY, cfg.seed,
+                                       "sample", cfg.bucket_rows, sizes_in_quotas=True)
+    sizes = quotas.select(*seg, STRATUM, F.least(F.col("rows"), F.col("quota")).alias("rows"))
+    return sample, sizes
 
 
 def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -297,10 +309,12 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     segment's model could not be fitted.
     """
     seg = list(SEGMENT_COLS)
-    sample = cut_lineage(all_segment_samples(segment_memberships_base(spark, source_dir, cfg),
-                                             cfg))
+    sample, sample_sizes = all_segment_samples_and_sizes(
+        segment_memberships_base(spark, source_dir, cfg), cfg)
+    sample = cut_lineage(sample)
     split = cut_lineage(split_rows(sample, STRATUM, ROW_KEY, cfg.seed, cfg.test_share,
-                                   group_cols=seg, bucket_rows=cfg.bucket_rows))
+                                   group_cols=seg, bucket_rows=cfg.bucket_rows,
+                                   counts=sample_sizes))
     train = split.where(F.col(SPLIT) == "train")
     test = split.where(F.col(SPLIT) == "test")
 

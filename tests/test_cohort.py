@@ -126,3 +126,13 @@ def test_stream_matches_batch(spark, sf001):
     streamed = ST.cohort_features_stream(spark, sf001)
     assert batch.exceptAll(streamed).count() == 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_provider_funnel_sums_to_the_funnel(spark, sf001):
+    """Summed over providers (NULL included), every stage equals the overall funnel."""
+    overall = {r["stage"]: r["rows"] for r in PC.cohort_funnel_counts(spark, sf001).collect()}
+    per_provider = PC.provider_cohort_funnel(spark, sf001).collect()
+    for stage in ("joined", "discharged_2021", "completed_caseness", "listed_providers",
+                  "cohort", "recovered"):
+        assert sum(r[stage] for r in per_provider) == overall[stage]
+    assert overall["joined"] == PC.cohort_join(spark, sf001).count()

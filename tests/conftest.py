@@ -28,7 +28,10 @@ def sf0001(data_dir):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
+    # Tables saved under bare names go to a scratch warehouse, not the working folder.
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[*]", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):

@@ -38,30 +38,14 @@ class SchemaReport:
         return not self.missing_columns and not self.type_mismatches
 
 
-# Parquet sources already listed in this application: (application id, path) -> DataFrame.
-_LISTED: dict[tuple[str, str], DataFrame] = {}
-
-
 def raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The table as stored, without any check.
+    """The table as stored now, without any check.
 
-    A Parquet folder is listed and its footers read once per application, like a
-    catalog table's cached metadata; later jobs reuse that listing (on a large table
-    the listing alone takes seconds to minutes). Call ``forget_sources`` after the
-    files change to see the new ones.
+    A Parquet folder is listed at every call, so files added since the last one count.
     """
     if location.startswith("catalog:"):
         return spark.table(f"{location[len('catalog:'):]}.{name}")
-    path = f"{location.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _LISTED:
-        _LISTED[key] = spark.read.parquet(path)
-    return _LISTED[key]
-
-
-def forget_sources() -> None:
-    """Drop the remembered listings, so the next read lists the files again."""
-    _LISTED.clear()
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
 def check_schema(df: DataFrame, name: str, declared: T.StructType) -> SchemaReport:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outcomelab.llm.text import (Texts, WHITE, blocks, find_words, gram_buckets, mix,
-                                 per_text_sums, sequence_hashes, span_hashes, texts_of)
+from outcomelab.llm.text import (Texts, WHITE, blocks, find_words, gram_buckets, later_copies,
+                                 per_text_sums, repeated, sequence_hashes, span_hashes, texts_of)
 from outcomelab.llm.udfs import by_block
 from outcomelab.sources.tables import raw_table
 
@@ -33,29 +33,6 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RESULT = "struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ", log_ratio: double>"
 
 
-def _repeated(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Marks values that occur again in the same text; the first occurrence included."""
-    own = mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    bits = max(8, int(len(own)).bit_length() + 2)
-    slot = (own >> np.uint64(64 - bits)).astype(np.int64)
-    again = np.flatnonzero(np.bincount(slot, minlength=1 << bits)[slot] > 1)
-    _, place, count = np.unique(own[again], return_inverse=True, return_counts=True)
-    out = np.zeros(len(own), dtype=bool)
-    out[again] = count[place] > 1
-    return out
-
-
-def _later_copies(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Marks values that an earlier one of the same text equals."""
-    again = np.flatnonzero(_repeated(hashes, owner))
-    own = mix(hashes[again] + owner[again].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, earliest = np.unique(own, return_index=True)
-    out = np.zeros(len(hashes), dtype=bool)
-    out[again] = True
-    out[again[earliest]] = False
-    return out
-
-
 def rule_counts(texts: Texts) -> dict[str, np.ndarray]:
     """The counts of ``COUNTS`` for each text.
 
@@ -80,13 +57,13 @@ def rule_counts(texts: Texts) -> dict[str, np.ndarray]:
     filled = np.searchsorted(words.starts, end) > np.searchsorted(words.starts, begin)
     begin, end = begin[filled], end[filled]
     owner = np.searchsorted(texts.offsets, begin, side="right") - 1
-    later = _later_copies(span_hashes(sums, begin, end), owner)
+    later = later_copies(span_hashes(sums, begin, end), owner)
     out["n_dup_lines"] = np.bincount(owner[later], minlength=len(texts))
 
     windows, first = sequence_hashes(words, hashes, 3)
     runs = np.diff(first)
     owner = np.repeat(np.arange(len(texts)), runs)
-    begin = np.flatnonzero(_repeated(windows, owner))
+    begin = np.flatnonzero(repeated(windows, owner))
     begin = begin + (words.first[:-1] - first[:-1])[owner[begin]]
     inside = np.zeros(len(hashes) + 3, dtype=bool)
     for k in range(3):

@@ -217,3 +217,26 @@ def gram_buckets(texts: Texts, length: int, bits: int) -> np.ndarray:
     ends = texts.offsets[1:, None] - np.arange(1, length)
     out[ends[ends >= texts.offsets[:-1, None]]] = 1 << bits
     return out
+
+
+def repeated(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Marks values that occur again in the same text; the first occurrence included."""
+    own = mix(hashes + owner.astype(np.uint64) * np.uint64(_ODD))
+    bits = max(8, int(len(own)).bit_length() + 2)
+    slot = (own >> np.uint64(64 - bits)).astype(np.int64)
+    again = np.flatnonzero(np.bincount(slot, minlength=1 << bits)[slot] > 1)
+    _, place, count = np.unique(own[again], return_inverse=True, return_counts=True)
+    out = np.zeros(len(own), dtype=bool)
+    out[again] = count[place] > 1
+    return out
+
+
+def later_copies(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Marks values that an earlier one of the same text equals."""
+    again = np.flatnonzero(repeated(hashes, owner))
+    own = mix(hashes[again] + owner[again].astype(np.uint64) * np.uint64(_ODD))
+    _, earliest = np.unique(own, return_index=True)
+    out = np.zeros(len(hashes), dtype=bool)
+    out[again] = True
+    out[again[earliest]] = False
+    return out

@@ -37,14 +37,18 @@ SIMILAR_PERCENT = 85
 COORDINATES, ROWS, MATCHES = 24, 4, 3
 #: Posting lists up to ``SHORT`` propose all their pairs; longer ones the ``PARTNERS``
 #: closest of each set within stretches of ``STRETCH`` sets, which overlap by ``SHORT``.
-SHORT, PARTNERS, STRETCH = 16, 4, 1024
+SHORT, PARTNERS, STRETCH = 16, 8, 1024
+#: Of the 96 minima behind the coordinates, one byte each is kept to estimate similarity;
+#: sets of similarity 0.85 agree in fewer than these with a chance of 1 in 100,000.
+LEAST_MINIMA = 65
 #: Up to so many candidate documents are sent to every executor to pick out their texts.
 BROADCAST_DOCUMENTS = 1_000_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240612))
 _FACTORS = _RANDOM.integers(0, 2**63, COORDINATES * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, COORDINATES * ROWS, dtype=np.uint64)
-_SIGNATURE = "struct<n_shingles: bigint, set_sum: bigint, set_mix: bigint, signature: array<int>>"
+_SIGNATURE = ("struct<n_shingles: bigint, set_sum: bigint, set_mix: bigint, signature: array<int>,"
+              " minima: binary>")
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,34 +68,40 @@ def signatures(column: pa.Array) -> pa.Array:
     sizes = np.diff(first)
     filled = np.flatnonzero(sizes)
     values = np.zeros((len(column), COORDINATES), dtype=np.uint64)
+    minima = np.zeros((len(column), COORDINATES * ROWS), dtype=np.uint8)
     for k in range(COORDINATES * ROWS if len(filled) else 0):
         least = np.minimum.reduceat((hashes * _FACTORS[k] + _SHIFTS[k]) >> np.uint64(32), first[filled])
         values[filled, k // ROWS] = mix(values[filled, k // ROWS] + least)
+        minima[filled, k] = mix(least) >> np.uint64(56)
     flat = (values >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.array(per_text_sums(hashes.view(np.int64), first)),
          pa.array(per_text_sums(mix(hashes).view(np.int64), first)),
-         pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * COORDINATES, flat)],
-        names=["n_shingles", "set_sum", "set_mix", "signature"])
+         pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * COORDINATES, flat),
+         pa.array(map(bytes, minima), type=pa.binary())],
+        names=["n_shingles", "set_sum", "set_mix", "signature", "minima"])
 
 
-def propose_pairs(sets: np.ndarray, sizes: np.ndarray, signature: np.ndarray
-                  ) -> tuple[np.ndarray, np.ndarray]:
+def propose_pairs(sets: np.ndarray, sizes: np.ndarray, signature: np.ndarray,
+                  minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one stretch that share ``MATCHES`` coordinates and whose sizes allow a link."""
     shared = np.zeros((len(sets), len(sets)), dtype=np.int8)
     for values in signature.T:
         shared += values[:, None] == values
+    close = np.zeros((len(sets), len(sets)), dtype=np.int8)
+    for values in minima.T:
+        close += values[:, None] == values
     small, large = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
-    shared[(100 * small < SIMILAR_PERCENT * large) | (shared < MATCHES)] = 0
-    np.fill_diagonal(shared, 0)
+    close[(100 * small < SIMILAR_PERCENT * large) | (shared < MATCHES) | (close < LEAST_MINIMA)] = 0
+    np.fill_diagonal(close, 0)
     if len(sets) > SHORT:
-        closest = np.argpartition(-shared, PARTNERS, axis=1)[:, :PARTNERS]
+        closest = np.argpartition(-close, PARTNERS, axis=1)[:, :PARTNERS]
         one = np.repeat(np.arange(len(sets)), PARTNERS)
         two = closest.ravel()
-        taken = shared[one, two] > 0
+        taken = close[one, two] > 0
         one, two = one[taken], two[taken]
     else:
-        one, two = np.nonzero(np.triu(shared))
+        one, two = np.nonzero(np.triu(close))
     return np.minimum(sets[one], sets[two]), np.maximum(sets[one], sets[two])
 
 
@@ -99,8 +109,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Goes through posting lists in order; a list may continue in the next batch."""
     def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
         flat = batch.column("signature").flatten().to_numpy()
+        minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), dtype=np.uint8)
         return [*(batch.column(c).to_numpy() for c in ("posting", "set", "n_shingles")),
-                flat.reshape(-1, COORDINATES)]
+                flat.reshape(-1, COORDINATES), minima.reshape(-1, COORDINATES * ROWS)]
 
     def pairs(part: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         posting = part[0]
@@ -136,13 +147,13 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
                                             + F.col("value")).alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("n")).filter("n > 1").select("posting")
     listed = postings.join(shared, "posting").join(
-        sets.select("set", "n_shingles", "signature"), "set")
+        sets.select("set", "n_shingles", "signature", "minima"), "set")
     order = ["posting", *(F.element_at("signature", (F.col("k") + i) % COORDINATES + 1)
                           for i in (1, 2, 3)), "set"]
     listed = cut_lineage(listed)
     width = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (listed.repartitionByRange(width, *order).sortWithinPartitions(*order)
-            .select("posting", "set", "n_shingles", "signature")
+            .select("posting", "set", "n_shingles", "signature", "minima")
             .mapInArrow(_candidates, "a bigint, b bigint").distinct())
 
 
@@ -181,7 +192,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     digest = ["n_shingles", "set_sum", "set_mix"]
     sets = cut_lineage(described.filter("n_shingles > 0").groupBy(*digest).agg(
         F.min("row").alias("set"), F.min("doc_id").alias("least_id"),
-        F.min("text_sha256").alias("text_sha256"), F.min("signature").alias("signature")))
+        F.min("text_sha256").alias("text_sha256"), F.min("signature").alias("signature"),
+        F.min("minima").alias("minima")))
     pairs = cut_lineage(candidate_pairs(sets))
     components = cut_lineage(connected_components(confirmed_links(docs, sets, pairs)))
     placed = sets.join(components, sets["set"] == components["node"], "left").select(

@@ -7,8 +7,8 @@ condition uses the index key, the same rows come out of
 keeps the largest table to a single shuffle, and the patient side arrives already
 hash-partitioned on the join key, so the second join adds no exchange on that side.
 Left joins keep every referral row; a NULL patient id matches nothing. The join key is
-skewed (one placeholder id carries many referrals); adaptive execution splits the hot
-partition of the referral side (see ``outcomelab.session``).
+skewed: one placeholder id carries many referrals. Ids with more rows than a shuffle
+partition should hold are dealt over several partitions by a salt (``hot_patients``).
 """
 
 from __future__ import annotations
@@ -68,9 +68,39 @@ def join_referrals(referrals: DataFrame, patients: DataFrame) -> DataFrame:
             .drop("_patient"))
 
 
+def hot_patients(referrals: DataFrame, partitions: int) -> list[int]:
+    """Patient ids with more than one in ``partitions`` of all referral rows.
+
+    There are always fewer of them than partitions. Only the id column is read.
+    """
+    total = referrals.count()
+    counts = referrals.where("LocalPatientID IS NOT NULL").groupBy("LocalPatientID").count()
+    return [r["LocalPatientID"] for r in
+            counts.where(F.col("count") * partitions > total).collect()]
+
+
 def cohort_join(src: Sources) -> DataFrame:
-    """All joined rows with the three row ids and every source column."""
-    return join_referrals(src.referrals, patient_side(src.index, src.employment))
+    """All joined rows with the three row ids and every source column.
+
+    A hot patient's referral rows are spread over as many salts as there are shuffle
+    partitions, and that patient's index and employment rows are repeated once per salt.
+    """
+    partitions = int(src.referrals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patients = patient_side(src.index, src.employment)
+    hot = hot_patients(src.referrals, partitions)
+    if not hot:
+        return join_referrals(src.referrals, patients)
+    salt = F.pmod(F.xxhash64("referral_record", "ReferralID", "ReportingPeriodEndDate"),
+                  F.lit(partitions))
+    referrals = src.referrals.select(F.col("RecordNumber").alias("referral_record"),
+                                     "LocalPatientID", *REFERRAL_COLUMNS)
+    referrals = referrals.withColumn("_salt", F.when(
+        F.col("LocalPatientID").isin(hot) | F.col("LocalPatientID").isNull(), salt).otherwise(0))
+    salts = F.when(F.col("_patient").isin(hot), F.sequence(F.lit(0), F.lit(partitions - 1)))
+    patients = patients.withColumn("_own_salt", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
+    return referrals.join(
+        patients, (F.col("LocalPatientID") == F.col("_patient"))
+        & (F.col("_salt") == F.col("_own_salt")), "left").drop("_patient", "_salt", "_own_salt")
 
 
 # --- cohort filters --------------------------------------------------------------

@@ -121,11 +121,17 @@ def column_mismatch_counts(left: DataFrame, right: DataFrame, keys: Sequence[str
 
 def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    ignore_nullability: bool = True) -> DataFrame:
-    """One-row verdict: schemas, row counts, one-sided rows, duplicate keys, differences."""
+    """One-row verdict: schemas, row counts, one-sided rows, duplicate keys, differences.
+
+    A column stored with different types on the two sides is compared as text.
+    """
     spark = left.sparkSession
     left, right = flatten_structs(left), flatten_structs(right)
     schemas_ok = all(r["matches"] for r in
                      schema_match(left.schema, right.schema, spark, ignore_nullability).collect())
+    retyped = {c: F.col(f"`{c}`").cast("string") for c, kind in left.dtypes
+               if dict(right.dtypes).get(c, kind) != kind}
+    left, right = left.withColumns(retyped), right.withColumns(retyped)
     aligned = _aligned(left, right, keys)
     lpresent, rpresent = F.col(IN_LEFT), F.col(IN_RIGHT)
     cols = shared_columns(left, right, keys)

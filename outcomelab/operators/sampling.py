@@ -254,12 +254,17 @@ def stratified_proportional_sample(df: DataFrame, stratum: str, values: Sequence
 
 def random_top_n(df: DataFrame, n: int, key_cols: Sequence[str], seed: int,
                  bucket_rows: int = 1 << 16) -> DataFrame:
-    """min(n, N) rows drawn uniformly without replacement, repeatable from the seed."""
-    one = df.withColumn("_all", F.lit(0))
+    """min(n, N) rows drawn uniformly without replacement, repeatable from the seed.
+
+    Equal rows are numbered first, so that each copy has a draw of its own.
+    """
+    copies = df.groupBy(*[f"`{c}`" for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    one = (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+           .drop("_copies").withColumn("_all", F.lit(0)))
     quotas = one.sparkSession.range(1).select(F.lit(0).alias("_all"),
                                               F.lit(int(n)).cast("bigint").alias("quota"))
-    return mark_first_per_stratum(one, ["_all"], quotas, key_cols, seed, "sample",
-                                  bucket_rows).drop("_all")
+    return mark_first_per_stratum(one, ["_all"], quotas, [*key_cols, "_copy"], seed, "sample",
+                                  bucket_rows).drop("_all", "_copy")
 
 
 def union_samples(samples: Sequence[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcomelab.operators import reconcile as RC
 from outcomelab.sources import schemas as S
-from outcomelab.sources.tables import read_source
+from outcomelab.sources.tables import raw_table, read_source
 
 KEY = "RecordNumber"
 
@@ -17,14 +17,20 @@ def _extracts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFram
             read_source(spark, source_dir, S.PRIOR_INDEX))
 
 
+def _stored(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both extracts with every column they have, in stored order and type."""
+    return (raw_table(spark, source_dir, S.PATIENT_INDEX),
+            raw_table(spark, source_dir, S.PRIOR_INDEX))
+
+
 def flatten_structs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The data-quality returns with every nested count as a plain column."""
     return RC.flatten_structs(read_source(spark, source_dir, S.DQ_RETURNS))
 
 
 def schema_match(spark: SparkSession, source_dir: str, ignore_nullability: bool = True) -> DataFrame:
-    """Field-by-field comparison of the two extracts' flattened schemas."""
-    cur, prev = _extracts(spark, source_dir)
+    """Field-by-field comparison of the two extracts' flattened schemas, as stored."""
+    cur, prev = _stored(spark, source_dir)
     return RC.schema_match(RC.flatten_structs(cur).schema, RC.flatten_structs(prev).schema,
                            spark, ignore_nullability)
 
@@ -42,8 +48,8 @@ def column_mismatch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One verdict on whether the two extracts hold the same data."""
-    cur, prev = _extracts(spark, source_dir)
+    """One verdict on whether the two extracts, as stored, hold the same data."""
+    cur, prev = _stored(spark, source_dir)
     return RC.compare_tables(cur, prev, [KEY])
 
 

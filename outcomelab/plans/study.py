@@ -34,7 +34,7 @@ from outcomelab.plans.cohort import cohort_base, feature_table
 from outcomelab.plans.models import fit_scaled_model, predictors
 from outcomelab.session import cut_lineage, local_table, spread, work_root
 from outcomelab.sources.tables import save_table as store_table
-from outcomelab.sources.tables import STORE_DATABASE, store_database, table_exists
+from outcomelab.sources.tables import STORE_DATABASE, store_database, recover_table
 
 STRATUM = "indices_converted"
 VARIANTS = (("without_treatment", False), ("with_treatment", True))
@@ -148,7 +148,7 @@ def load_or_create_sample(spark: SparkSession, source_dir: str, segment: Segment
     """
     db = database or store_database(spark)
     name = segment.table_name(cfg.digest(source_dir))
-    if table_exists(spark, db, name) and not refresh:
+    if recover_table(spark, db, name) and not refresh:
         return spark.table(f"`{db}`.`{name}`")
     sample = segment_sample(spark, source_dir, segment, cfg)
     return store_table(sample, db, name, overwrite=True)

@@ -1,8 +1,7 @@
 """Spark session helpers.
 
-``build_session`` gives the settings the jobs are written for: adaptive execution with
-skew-join splitting (the placeholder patient id can hold a large share of referral
-rows), ANSI mode, UTC and no web UI. ``work_root`` returns the shared folder the cluster
+``build_session`` gives the settings the jobs are written for: adaptive execution, ANSI
+mode, UTC and no web UI. ``work_root`` returns the shared folder the cluster
 names in ``spark.checkpoint.dir``; stored tables, stream checkpoints and lineage cuts
 all live under it.
 """
@@ -27,11 +26,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "outcomelab", extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the recommended settings; master and shuffle partitions are the
+    cluster's own unless given."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -59,15 +63,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def spread(df: DataFrame, *cols: str, at_most: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` into one partition per core of the cluster
-    (or ``at_most`` partitions, when fewer keys than cores are known to exist).
+    """Hash-partition ``df`` on ``cols`` into one partition per core of the cluster, or as
+    many as a shuffle has if that is more (a cluster may still be starting its executors),
+    or ``at_most`` partitions, when fewer keys are known to exist.
 
     Used before a step whose work per row is far larger than its input suggests (a row
     expanded into many segments, a model fitted per group): adaptive execution sizes
     partitions by the bytes coming in and would otherwise pack such input into very few
     tasks. An explicit partition count is kept as it is by adaptive coalescing.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(max(1, min(n, at_most or n)), *cols)
 
 
@@ -77,11 +84,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The files live where every executor can reach them, so losing an executor never
     means recomputing the plan behind them. Unlike a checkpointed RDD, later reads of a
     Parquet table prune columns, push filters down and carry the size statistics that
-    adaptive execution plans joins with.
+    adaptive execution plans joins with. The folder is deleted when the application ends.
     """
-    path = scratch_path(df.sparkSession, "cut")
+    spark = df.sparkSession
+    path = scratch_path(spark, "cut")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:

@@ -141,25 +141,67 @@ def table_exists(spark: SparkSession, db: str | None, table: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _database_location(spark: SparkSession, db: str | None) -> str:
+    return spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+
+
+def recover_table(spark: SparkSession, db: str | None, table: str) -> bool:
+    """Whether the table can be read by name, after mending what a stop may have left.
+
+    An overwrite that stopped between its two renames left the old rows under a backup
+    name; they get their name back. A catalog that lives as long as its application has
+    forgotten tables that were finished earlier; the newest finished folder is registered
+    again.
+    """
+    if table_exists(spark, db, table):
+        return True
+    backup = f"{table}__backup"
+    if table_exists(spark, db, backup):
+        spark.sql(f"ALTER TABLE {qualified(db, backup)} RENAME TO {qualified(db, table)}")
+        return True
+    root, fs = _folder(spark, _database_location(spark, db))
+    finished = []
+    for status in fs.listStatus(root) if fs.exists(root) else ():
+        path = status.getPath()
+        if path.getName().startswith(f"{table}--") and fs.exists(
+                _folder(spark, f"{path.toString()}/_SUCCESS")[0]):
+            finished.append((status.getModificationTime(), path.toString()))
+    if finished:
+        spark.catalog.createTable(f"{db}.{table}" if db else table, path=max(finished)[1],
+                                  source="parquet")
+    return bool(finished)
+
+
 def save_table(df: DataFrame, db_or_table: str, table: str | None = None,
                overwrite: bool = False) -> DataFrame:
     """Write ``df`` as a named Parquet table and return it read back by name.
 
-    An existing name fails unless ``overwrite``. The rows are first written under a
-    staging name; only a finished write replaces the old table (drop, then a metadata
-    rename), so a failed or stopped write leaves the previous table as it was and never
-    leaves a partial table under the final name.
+    An existing name fails unless ``overwrite``. Each write has a folder of its own and is
+    finished before the name changes hands: the old table is renamed to a backup name, the
+    new one takes its place, and the backup is dropped. A stop at any point leaves the
+    previous rows, which the next call finds (see ``recover_table``). Folders of replaced
+    tables are left for the owner to delete.
     """
     spark = df.sparkSession
     db, tbl = split_name(db_or_table, table)
-    exists = table_exists(spark, db, tbl)
+    exists = recover_table(spark, db, tbl)
     if exists and not overwrite:
         raise TableExistsError(f"table {qualified(db, tbl)} exists; pass overwrite=True")
-    staging = f"{tbl}__staging_{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").format("parquet").saveAsTable(qualified(db, staging))
+    run = uuid.uuid4().hex[:12]
+    staging, backup = f"{tbl}__staging_{run}", f"{tbl}__backup"
+    df.write.mode("errorifexists").format("parquet").option(
+        "path", f"{_database_location(spark, db)}/{tbl}--{run}").saveAsTable(qualified(db, staging))
     if exists:
-        spark.sql(f"DROP TABLE {qualified(db, tbl)}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(db, backup)}")
+        spark.sql(f"ALTER TABLE {qualified(db, tbl)} RENAME TO {qualified(db, backup)}")
     spark.sql(f"ALTER TABLE {qualified(db, staging)} RENAME TO {qualified(db, tbl)}")
+    if exists:
+        spark.sql(f"DROP TABLE {qualified(db, backup)}")
     return spark.table(qualified(db, tbl))
 
 
@@ -167,14 +209,8 @@ STORE_DATABASE = "outcomelab_store"
 
 
 def store_database(spark: SparkSession, name: str = STORE_DATABASE) -> str:
-    """A catalog database for stored samples, located under the shared work folder.
-
-    With a persistent metastore the database is found and reused across runs. When the
-    catalog has to create it, its folder is named after the application, so files left
-    by an earlier catalog's tables are never mistaken for tables of this one.
-    """
+    """A catalog database for stored samples, always in the same place under the shared
+    work folder, so that a later application finds the tables of an earlier one."""
     if not spark.catalog.databaseExists(name):
-        app = spark.sparkContext.applicationId
-        location = f"{work_root(spark)}/{name}-{app}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{work_root(spark)}/{name}'")
     return name

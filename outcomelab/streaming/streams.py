@@ -21,8 +21,8 @@ Exactly-once:
   batch, so a replayed batch overwrites its own output instead of adding to it.
 
 Each job runs with ``availableNow`` (all data present, then stop) and returns the
-stored result; ``location`` names the folder holding output and checkpoint. Pass the
-same location to resume.
+stored result; ``location`` names the folder holding output and checkpoint. By default
+it follows from the source and the settings, so the next run resumes.
 """
 
 from __future__ import annotations
@@ -35,14 +35,16 @@ from pyspark.sql import functions as F
 
 from outcomelab.config import DEFAULT, StudyConfig
 from outcomelab.operators import cohort as C
-from outcomelab.session import local_table, scratch_path
+from outcomelab.session import local_table, work_root
 from outcomelab.sources import schemas as S
 from outcomelab.sources.tables import read_source, store_database
 
 
 def referral_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The referral table read as a stream with its declared schema."""
+    """The referral table read as a stream: a catalog table, or files with the declared schema."""
+    if source_dir.startswith("catalog:"):
+        return spark.readStream.table(f"{source_dir[len('catalog:'):]}.{S.REFERRALS}")
     reader = spark.readStream.schema(S.REFERRAL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -93,6 +95,12 @@ def patient_side_table(spark: SparkSession, source_dir: str):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def default_location(spark: SparkSession, name: str, source_dir: str, cfg: StudyConfig) -> str:
+    """Where a stream keeps its output and progress: the same for the same source and
+    settings, so that a later run goes on where the last one stopped."""
+    return f"{work_root(spark)}/{name}-{cfg.digest(source_dir)}"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -103,7 +111,7 @@ def cohort_features_stream(spark: SparkSession, source_dir: str, cfg: StudyConfi
                            location: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the stored feature table current as referral rows stream in."""
-    loc = location or scratch_path(spark, "cohort-features-stream")
+    loc = location or default_location(spark, "cohort-features-stream", source_dir, cfg)
     with patient_side_table(spark, source_dir) as patients:
         rows = C.features(streaming_cohort(spark, source_dir, cfg, patients,
                                            max_files_per_trigger))
@@ -143,7 +151,7 @@ def _running_counts(spark: SparkSession, source_dir: str, cfg: StudyConfig, coun
                     name: str, location: str | None,
                     max_files_per_trigger: int | None) -> DataFrame:
     """Run ``count_rows(cohort stream)`` with complete per-batch snapshots; newest result."""
-    loc = location or scratch_path(spark, name)
+    loc = location or default_location(spark, name, source_dir, cfg)
     with patient_side_table(spark, source_dir) as patients:
         counts = count_rows(streaming_cohort(spark, source_dir, cfg, patients,
                                              max_files_per_trigger))

@@ -1,4 +1,4 @@
-"""Session helpers: driver-made tables, spreading, lineage cuts and remembered listings."""
+"""Session helpers: driver-made tables, spreading, lineage cuts and source listings."""
 
 import math
 
@@ -26,9 +26,10 @@ def test_local_table_plan_has_no_python_scan(spark):
     assert "PythonRDD" not in plan and df.first()[0] == 3
 
 
-def test_spread_uses_one_partition_per_core(spark):
+def test_spread_uses_every_core(spark):
     df = spread(spark.range(100).withColumn("k", F.col("id") % 7), "k")
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert df.rdd.getNumPartitions() == max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def test_cut_lineage_writes_under_the_work_root(spark):
@@ -39,8 +40,9 @@ def test_cut_lineage_writes_under_the_work_root(spark):
     assert files and all(work_root(spark).split(":")[-1] in f for f in files)
 
 
-def test_listing_is_remembered_until_forgotten(spark, sf0001):
-    a = TB.raw_table(spark, sf0001, "dq_returns")
-    assert TB.raw_table(spark, sf0001, "dq_returns") is a
-    TB.forget_sources()
-    assert TB.raw_table(spark, sf0001, "dq_returns") is not a
+def test_rows_added_to_a_source_count_at_the_next_read(spark, tmp_path):
+    path = f"{tmp_path}/dq_returns.parquet"
+    spark.range(50).write.parquet(path)
+    assert TB.raw_table(spark, str(tmp_path), "dq_returns").count() == 50
+    spark.range(50).write.mode("append").parquet(path)
+    assert TB.raw_table(spark, str(tmp_path), "dq_returns").count() == 100

@@ -6,7 +6,8 @@ import pytest
 
 from outcomelab.operators.segments import Segment
 from outcomelab.plans import study as ST
-from outcomelab.sources.tables import TableExistsError, save_table, table_exists
+from outcomelab.sources.tables import (TableExistsError, recover_table, save_table,
+                                       table_exists)
 
 
 def test_save_refuses_then_overwrites(spark):
@@ -58,3 +59,22 @@ def test_table_name_encodes_segment_and_settings():
                     "_ethnicity_Not_known_age_lt18_abc")
     assert ST.DEFAULT.digest() != ST.DEFAULT.with_(seed=7).digest()
     assert ST.DEFAULT.digest("/data/a") != ST.DEFAULT.digest("/data/b")
+
+
+def test_overwrite_stopped_between_renames_keeps_the_previous_rows(spark):
+    db = ST.store_database(spark)
+    name = f"stop_{uuid.uuid4().hex[:8]}"
+    save_table(spark.createDataFrame([(1,)], "x int"), db, name)
+    spark.sql(f"ALTER TABLE {db}.{name} RENAME TO {db}.{name}__backup")
+    assert recover_table(spark, db, name)
+    assert [r[0] for r in spark.table(f"{db}.{name}").collect()] == [1]
+
+
+def test_a_catalog_without_the_table_finds_its_newest_finished_folder(spark):
+    db = ST.store_database(spark)
+    name = f"again_{uuid.uuid4().hex[:8]}"
+    save_table(spark.createDataFrame([(1,)], "x int"), db, name)
+    spark.sql(f"DROP TABLE {db}.{name}")  # the files stay, as after a restart
+    assert not table_exists(spark, db, name)
+    assert recover_table(spark, db, name)
+    assert [r[0] for r in spark.table(f"{db}.{name}").collect()] == [1]

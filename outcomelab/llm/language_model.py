@@ -33,7 +33,7 @@ from outcomelab.sources.tables import raw_table
 CLASSES = SLOTS = 32
 BITS = 15
 ROUNDS = 2
-BATCH = 8192
+BATCH = 2048
 RATE = 0.3
 #: A word is frequent when it makes up at least one in so many training tokens, so there
 #: are never more frequent words than this.
@@ -172,9 +172,20 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [pa.array(seen), pa.array([m.tobytes() for m in mean], type=pa.binary())], ["bucket", "step"])
 
 
-def fit_layers(docs: DataFrame) -> SoftmaxLayers:
+def starting_layers(leaf_totals: np.ndarray) -> SoftmaxLayers:
+    """Models that know how frequent classes and slots are, but nothing of the history."""
+    model = SoftmaxLayers()
+    counts = leaf_totals.reshape(CLASSES, SLOTS)
+    always = np.zeros(CLASSES, dtype=np.uint64)
+    model.weights[model.buckets(always, np.arange(CLASSES))] = np.log(
+        counts / counts.sum(axis=1, keepdims=True))
+    model.weights[model.buckets(always[:1], None)] = np.log(counts.sum(axis=1) / counts.sum())
+    return model
+
+
+def fit_layers(docs: DataFrame, leaf_totals: np.ndarray) -> SoftmaxLayers:
     """Fit both softmax models on all texts of ``docs``, each text in one round."""
-    weights = SoftmaxLayers().weights
+    weights = starting_layers(leaf_totals).weights
     for k in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k)
         steps = (part.select("text").mapInArrow(_train(weights), "bucket bigint, n bigint, step binary")
@@ -239,7 +250,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         leaf_totals[r["leaf"]] = r["n"]
     unseen = (sum(r["once"] for r in per_leaf) + 1) / (total + 2) if total else 1.0
     frequent = counts.filter(F.col("n") * FREQUENT_WORDS >= total).toPandas()
-    model = WordModel(fit_layers(training), total, kinds, unseen, leaf_totals,
+    model = WordModel(fit_layers(training, leaf_totals), total, kinds, unseen, leaf_totals,
                       HashIndex(frequent["token"].to_numpy(np.int64).view(np.uint64)),
                       frequent["n"].to_numpy(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -33,8 +33,8 @@ from outcomelab.sources.tables import raw_table
 CLASSES = SLOTS = 32
 BITS = 15
 ROUNDS = 2
-BATCH = 2048
-RATE = 0.3
+BATCH = 8192
+RATE = 0.6
 #: A word is frequent when it makes up at least one in so many training tokens, so there
 #: are never more frequent words than this.
 FREQUENT_WORDS = 1_000_000
@@ -140,11 +140,13 @@ def _train(start: np.ndarray):
                     error = model.probabilities(buckets)
                     error[np.arange(len(target)), target] -= 1
                     for row in buckets:
-                        order = np.argsort(row)
-                        own, begin = np.unique(row[order], return_index=True)
+                        order = np.argsort(row.astype(np.uint16), kind="stable")
+                        own = row[order]
+                        begin = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                        own = own[begin]
                         step = np.add.reduceat(error[order], begin, axis=0)
                         n = np.diff(np.append(begin, len(row)))
-                        squares[own] += np.square(step).sum(axis=1) / CLASSES
+                        squares[own] += np.einsum("ij,ij->i", step, step)
                         model.weights[own] -= RATE * step / np.sqrt(squares[own])[:, None]
                         met[own] += n
         seen = np.flatnonzero(met)

@@ -241,9 +241,9 @@ def test_language_of_held_out_documents(spark):
 def test_language_model_counts_and_gain(spark):
     draw, pairs = random.Random(2), {"kata": "rima", "luno": "shape", "viko": "drata"}
     docs = [(i, " ".join(f"{a} {pairs[a]}" for a in draw.choices(list(pairs), k=60)))
-            for i in range(80)] + [(200, None), (201, "Kata unknown"), (202, "")]
+            for i in range(400)] + [(500, None), (501, "Kata unknown"), (502, "")]
     table = documents(spark, docs)
-    training = table.filter("doc_id % 4 <> 0")
+    training = table.filter("doc_id % 4 <> 0").coalesce(1)
     counts = Counter(w for i, t in docs if i % 4 for w in [*(t or "").lower().split(), None])
     total, kinds = sum(counts.values()), len(counts)
     for r in language_model.score_texts(table, training).collect():
@@ -252,7 +252,7 @@ def test_language_model_counts_and_gain(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (
             len(own), sum(w in counts for w in own), total)
         assert r["base_score"] == pytest.approx(base)
-        if r["doc_id"] < 200:
+        if r["doc_id"] < 500:
             assert r["score"] > r["base_score"]
 
 

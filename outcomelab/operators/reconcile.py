@@ -132,24 +132,27 @@ def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str],
     retyped = {c: F.col(f"`{c}`").cast("string") for c, kind in left.dtypes
                if dict(right.dtypes).get(c, kind) != kind}
     left, right = left.withColumns(retyped), right.withColumns(retyped)
-    aligned = _aligned(left, right, keys)
-    lpresent, rpresent = F.col(IN_LEFT), F.col(IN_RIGHT)
-    cols = shared_columns(left, right, keys)
-    diff_total = F.lit(0).cast("bigint")
-    for c in cols:
-        diff_total = diff_total + F.count_if(differs(c))
-    stats = aligned.agg(
-        F.count_if(lpresent & ~rpresent).alias("only_left"),
-        F.count_if(rpresent & ~lpresent).alias("only_right"),
-        diff_total.alias("differing_values"))
+    # Rows per key and side give every count but that of differing values.
     key_cols = [F.col(f"`{k}`") for k in keys]
-    dup_left = left.groupBy(*key_cols).count().where(F.col("count") > 1).select(*key_cols)
-    dup_right = right.groupBy(*key_cols).count().where(F.col("count") > 1).select(*key_cols)
-    dups = dup_left.union(dup_right).distinct().agg(F.count(F.lit(1)).alias("duplicate_keys"))
-    counts_l = left.agg(F.count(F.lit(1)).alias("rows_left"))
-    counts_r = right.agg(F.count(F.lit(1)).alias("rows_right"))
-    r = {**counts_l.collect()[0].asDict(), **counts_r.collect()[0].asDict(),
-         **stats.collect()[0].asDict(), **dups.collect()[0].asDict()}
+    sides = (left.select(*key_cols, F.lit(1).alias(IN_LEFT), F.lit(0).alias(IN_RIGHT))
+             .union(right.select(*key_cols, F.lit(0), F.lit(1))))
+    per_key = sides.groupBy(*key_cols).agg(F.sum(IN_LEFT).alias(IN_LEFT),
+                                           F.sum(IN_RIGHT).alias(IN_RIGHT))
+    n_left, n_right = F.col(IN_LEFT), F.col(IN_RIGHT)
+
+    def total(n: Column) -> Column:
+        return F.coalesce(F.sum(n), F.lit(0))
+
+    counts = per_key.agg(
+        total(n_left).alias("rows_left"), total(n_right).alias("rows_right"),
+        total(F.when(n_right == 0, n_left)).alias("only_left"),
+        total(F.when(n_left == 0, n_right)).alias("only_right"),
+        F.count_if((n_left > 1) | (n_right > 1)).alias("duplicate_keys"))
+    differing = F.lit(0).cast("bigint")
+    for c in shared_columns(left, right, keys):
+        differing = differing + F.count_if(differs(c))
+    values = _aligned(left, right, keys).agg(differing.alias("differing_values"))
+    r = {**counts.collect()[0].asDict(), **values.collect()[0].asDict()}
     equal = (schemas_ok and r["rows_left"] == r["rows_right"] and r["only_left"] == 0
              and r["only_right"] == 0 and r["duplicate_keys"] == 0 and r["differing_values"] == 0)
     return local_table(

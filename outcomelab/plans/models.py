@@ -214,9 +214,11 @@ def response_curve(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFA
     """Recovery on the unscaled decile with an intercept, and the fitted probability
     at each decile beside the observed recovery rate."""
     rows = model_rows(spark, source_dir, cfg)
-    design = L.design_table(rows, [], ["indices_converted"], LABEL)
+    # Read by the fit and again for the observed rates.
+    design = cut_lineage(L.design_table(rows, [], ["indices_converted"], LABEL))
     fit = L.fit_logit(design, [], ["indices_converted"], LABEL, intercept=True,
-                      max_iter=cfg.max_iter, tol=cfg.tol, groups=[()])[()].raise_if_failed()
+                      max_iter=cfg.max_iter, tol=cfg.tol, groups=[()],
+                      materialize=False)[()].raise_if_failed()
     b, beta = float(fit.coefficients[0]), float(fit.coefficients[1])
     deciles = local_table(spark, [(d,) for d in cfg.deciles], "decile int")
     observed = (design.groupBy(F.col("indices_converted").cast("int").alias("decile"))
@@ -235,11 +237,12 @@ def grouped_recovery_models(rows: DataFrame, group_col: str, groups: Sequence[st
     predictor) -- or one per group with the error when its model cannot be fitted.
     """
     feats = list(PREDICTORS)
-    design = L.design_table(rows, [group_col], feats, LABEL)
+    # Read for the bounds and again by the fit.
+    design = cut_lineage(L.design_table(rows, [group_col], feats, LABEL))
     bounds = minmax_bounds(design, feats, [group_col])
     scaled = apply_minmax_grouped(design, feats, bounds, [group_col])
     fits = L.fit_logit(scaled, [group_col], feats, LABEL, max_iter=cfg.max_iter, tol=cfg.tol,
-                       groups=[(g,) for g in groups])
+                       groups=[(g,) for g in groups], materialize=False)
     out = []
     for g in groups:
         f = fits[(g,)]

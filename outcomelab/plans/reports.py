@@ -161,6 +161,16 @@ def provider_completeness(spark: SparkSession, source_dir: str, threshold: float
         .where(F.col("completeness") >= F.lit(threshold)))
 
 
+def complete_providers(spark: SparkSession, source_dir: str, threshold: float = 0.85,
+                       cfg: StudyConfig = DEFAULT) -> StudyConfig:
+    """Study settings whose provider list is that of ``provider_completeness``.
+
+    Only the provider codes, one per organisation, come to the Spark driver.
+    """
+    rows = provider_completeness(spark, source_dir, threshold).select("OrgID_Provider").collect()
+    return cfg.with_(providers=tuple(sorted(r["OrgID_Provider"] for r in rows)))
+
+
 def dq_dashboard_providers(spark: SparkSession, source_dir: str, year: int = 2021,
                            threshold: float = 0.85) -> DataFrame:
     """Providers with at least ``threshold`` valid employment status over a year of their

@@ -334,7 +334,7 @@ def all_segments_models(spark: SparkSession, source_dir: str, cfg: StudyConfig =
         own_bounds = bounds.select(*seg, *[f"_{m}_{c}" for c in feats for m in ("min", "max")])
         fits = L.fit_logit(apply_minmax_grouped(design, feats, own_bounds, seg), seg, feats,
                            LABEL, max_iter=cfg.max_iter, tol=cfg.tol,
-                           groups=[s.as_tuple() for s in all_segments()])
+                           groups=[s.as_tuple() for s in all_segments()], materialize=False)
         fitted.append((variant, feats, fits))
 
     # Both variants are scored in one pass over the test rows; the coefficient and

@@ -11,8 +11,10 @@ compared on their full sets. Sets of similarity 0.85 are missed with a chance of
 
 A long posting list (copies of one text in many versions) is not compared all with all:
 it is ordered by the following coordinates, so that the closest sets stand together, cut
-into stretches, and each set proposes its closest partners there. This is done anew in
-every coordinate that the sets share. Equal sets are joined into one beforehand.
+into stretches, and each set proposes its closest partners there. This links most of a
+group. A second pass then compares, over whole long lists, every two sets that are still
+in different components, so no link is left to the order. Equal sets are joined into one
+beforehand.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ COORDINATES, ROWS, MATCHES = 24, 4, 3
 #: Posting lists up to ``SHORT`` propose all their pairs; longer ones the ``PARTNERS``
 #: closest of each set within stretches of ``STRETCH`` sets, which overlap by ``SHORT``.
 SHORT, PARTNERS, STRETCH = 16, 8, 1024
+#: In the second pass, so many sets outside a list's largest component meet so many of the
+#: whole list in one task at a time.
+ASKING, ASKED = 256, 2048
 #: Of the 96 minima behind the coordinates, one byte each is kept to estimate similarity;
 #: sets of similarity 0.85 agree in fewer than these with a chance of 1 in 100,000.
 LEAST_MINIMA = 65
@@ -82,17 +87,27 @@ def signatures(column: pa.Array) -> pa.Array:
         names=["n_shingles", "set_sum", "set_mix", "signature", "minima"])
 
 
-def propose_pairs(sets: np.ndarray, sizes: np.ndarray, signature: np.ndarray,
-                  minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one stretch that share ``MATCHES`` coordinates and whose sizes allow a link."""
-    shared = np.zeros((len(sets), len(sets)), dtype=np.int8)
-    for values in signature.T:
-        shared += values[:, None] == values
-    close = np.zeros((len(sets), len(sets)), dtype=np.int8)
-    for values in minima.T:
-        close += values[:, None] == values
-    small, large = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
+def likely_links(one: list[np.ndarray], two: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each two sets of both sides, how many minima they share, 0 where they can't be
+    linked, and the first coordinate that they share. A side has sizes, signatures, minima."""
+    (sizes, signature, minima), (other_sizes, other_signature, other_minima) = one, two
+    shape = len(sizes), len(other_sizes)
+    shared, first = np.zeros(shape, dtype=np.int8), np.full(shape, COORDINATES, dtype=np.int8)
+    for k in reversed(range(COORDINATES)):
+        same = signature[:, k, None] == other_signature[:, k]
+        shared += same
+        first[same] = k
+    close = np.zeros(shape, dtype=np.int8)
+    for k in range(COORDINATES * ROWS):
+        close += minima[:, k, None] == other_minima[:, k]
+    small, large = np.minimum(sizes[:, None], other_sizes), np.maximum(sizes[:, None], other_sizes)
     close[(100 * small < SIMILAR_PERCENT * large) | (shared < MATCHES) | (close < LEAST_MINIMA)] = 0
+    return close, first
+
+
+def propose_pairs(sets: np.ndarray, *described: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one stretch that share ``MATCHES`` coordinates and whose sizes allow a link."""
+    close, _ = likely_links(described, described)
     np.fill_diagonal(close, 0)
     if len(sets) > SHORT:
         closest = np.argpartition(-close, PARTNERS, axis=1)[:, :PARTNERS]
@@ -105,14 +120,19 @@ def propose_pairs(sets: np.ndarray, sizes: np.ndarray, signature: np.ndarray,
     return np.minimum(sets[one], sets[two]), np.maximum(sets[one], sets[two])
 
 
+def _described(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """Sizes, signatures and minima of the sets of a batch."""
+    flat = np.frombuffer(b"".join(batch.column("minima").to_pylist()), dtype=np.uint8)
+    signature = batch.column("signature")
+    if isinstance(signature, pa.ChunkedArray):
+        signature = signature.combine_chunks()
+    return [batch.column("n_shingles").to_numpy(),
+            signature.flatten().to_numpy().reshape(-1, COORDINATES),
+            flat.reshape(-1, COORDINATES * ROWS)]
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Goes through posting lists in order; a list may continue in the next batch."""
-    def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-        flat = batch.column("signature").flatten().to_numpy()
-        minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), dtype=np.uint8)
-        return [*(batch.column(c).to_numpy() for c in ("posting", "set", "n_shingles")),
-                flat.reshape(-1, COORDINATES), minima.reshape(-1, COORDINATES * ROWS)]
-
     def pairs(part: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         posting = part[0]
         cuts = np.flatnonzero(posting[1:] != posting[:-1]) + 1
@@ -128,7 +148,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        part = columns(batch)
+        part = [batch.column("posting").to_numpy(), batch.column("set").to_numpy(), *_described(batch)]
         if held is not None:
             part = [np.concatenate(x) for x in zip(held, part)]
         begin = int(np.searchsorted(part[0], part[0][-1]))
@@ -139,24 +159,73 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(held)
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of ``set`` ids worth comparing; ``sets`` has one row per set."""
+def posting_lists(sets: DataFrame) -> DataFrame:
+    """Every set under its coordinate-value pairs that ``n`` > 1 sets hold; one row per set
+    in ``sets``."""
     posted = COORDINATES - MATCHES + 1
     postings = sets.select("set", F.posexplode(F.slice("signature", 1, posted)).alias("k", "value"))
     postings = postings.select("set", "k", (F.col("k").cast("bigint") * (1 << 32)
                                             + F.col("value")).alias("posting"))
-    shared = postings.groupBy("posting").agg(F.count("*").alias("n")).filter("n > 1").select("posting")
-    listed = postings.join(shared, "posting").join(
-        sets.select("set", "n_shingles", "signature", "minima"), "set")
-    order = ["posting", *(F.element_at("signature", (F.col("k") + i) % COORDINATES + 1)
-                          for i in (1, 2, 3)), "set"]
-    listed = cut_lineage(listed)
+    shared = postings.groupBy("posting").agg(F.count("*").alias("n")).filter("n > 1")
+    return postings.join(shared, "posting")
+
+
+def candidate_pairs(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of ``set`` ids worth comparing: all of short posting lists, the
+    closest of long ones. Only long lists may be cut between partitions."""
+    following = [F.element_at("signature", (F.col("k") + i) % COORDINATES + 1) for i in (1, 2, 3)]
+    order = ["posting", *(F.when(F.col("n") > SHORT, c) for c in (*following, F.col("set")))]
+    listed = cut_lineage(lists.join(sets.select("set", "n_shingles", "signature", "minima"), "set"))
     width = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (listed.repartitionByRange(width, *order).sortWithinPartitions(*order)
             .select("posting", "set", "n_shingles", "signature", "minima")
             .mapInArrow(_candidates, "a bigint, b bigint").distinct())
 
 
+def _between(group: pa.Table) -> pa.Table:
+    """Pairs of an asking set and another one of a different component, each pair only in
+    the list of the first coordinate that it shares."""
+    asks = group.column("asks").to_numpy()
+    one, two = group.filter(pa.array(asks)), group.filter(pa.array(~asks))
+    close, first = likely_links(_described(one), _described(two))
+    component, other = one.column("component").to_numpy(), two.column("component").to_numpy()
+    a, b = np.nonzero((close > 0) & (first == group.column("k")[0].as_py())
+                      & (component[:, None] != other))
+    a, b = one.column("set").to_numpy()[a], two.column("set").to_numpy()[b]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def pairs_between_components(lists: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs (a, b) worth comparing of long posting lists that lie in different components.
+
+    In each list, the sets outside its largest component meet all others, in blocks of
+    bounded size; a list within one component is left out.
+    """
+    placed = cut_lineage(
+        lists.filter(F.col("n") > SHORT).select("posting", "k", "set")
+        .join(components.withColumnRenamed("node", "set"), "set", "left")
+        .withColumn("component", F.coalesce("component", "set")))
+    mixed = (placed.groupBy("posting", "component").agg(F.count("*").alias("n"))
+             .groupBy("posting").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                     F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"))
+             .filter("others > 0"))
+    members = (placed.join(mixed, "posting").join(sets.select("set", "n_shingles", "signature", "minima"), "set")
+               .withColumn("asking", F.ceil(F.col("others") / ASKING))
+               .withColumn("asked", F.ceil(F.col("n") / ASKED)))
+    kept = ["posting", "k", "set", "component", "n_shingles", "signature", "minima"]
+
+    def dealt(rows_of: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        """Each set in one block of its own side, repeated for every block of the other."""
+        return rows_of.select(*kept, F.lit(asks).alias("asks"),
+                              F.pmod(F.xxhash64("set"), own).alias(f"{own}_block"),
+                              F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
+                              .alias(f"{other}_block"))
+    both = dealt(members.filter("component <> largest"), "asking", "asked", True).unionByName(
+        dealt(members, "asked", "asking", False))
+    return (both.groupBy("posting", "asking_block", "asked_block")
+            .applyInArrow(_between, "a bigint, b bigint").distinct())
+
+
 def confirmed_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
@@ -194,8 +263,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("row").alias("set"), F.min("doc_id").alias("least_id"),
         F.min("text_sha256").alias("text_sha256"), F.min("signature").alias("signature"),
         F.min("minima").alias("minima")))
-    pairs = cut_lineage(candidate_pairs(sets))
-    components = cut_lineage(connected_components(confirmed_links(docs, sets, pairs)))
+    lists = cut_lineage(posting_lists(sets))
+    pairs = cut_lineage(candidate_pairs(lists, sets))
+    links = cut_lineage(confirmed_links(docs, sets, pairs))
+    components = cut_lineage(connected_components(links))
+    apart = cut_lineage(pairs_between_components(lists, sets, components).join(pairs, ["a", "b"], "left_anti"))
+    links = links.unionByName(confirmed_links(docs, sets, apart))
+    components = cut_lineage(connected_components(links))
     placed = sets.join(components, sets["set"] == components["node"], "left").select(
         *digest, "least_id", F.coalesce("component", "set").alias("component"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -10,12 +10,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outcomelab.llm import (chunk_codec, encoding, exact_dedup, language_id, language_model,
                             near_dedup, packing, quality_classifier, quality_rules, rows,
                             token_counts, url_filter)
 from outcomelab.llm.text import texts_of
+from outcomelab.session import cut_lineage
 from tests.llm.support import ODD, documents, fold, tokenizer, words
 
 BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -84,6 +86,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_second_pass_finds_links_that_the_closest_partners_leave_out(spark):
+    draw, base = random.Random(5), words(300, 300).split()
+    texts = {}
+    for i in range(400):
+        own = list(base)
+        for _ in range(draw.randrange(5)):
+            own[draw.randrange(len(own))] = "changed"
+        texts[i] = " ".join([*own, f"end{i}"])
+    of = near_dedup.by_block(near_dedup.signatures, near_dedup._SIGNATURE)("text")
+    sets = cut_lineage(documents(spark, list(texts.items())).select(F.col("doc_id").alias("set"), of.alias("of"))
+                       .select("set", "of.*"))
+    lists = near_dedup.posting_lists(sets)
+    alone = spark.createDataFrame([], "node long, component long")
+    first = {(r["a"], r["b"]) for r in near_dedup.candidate_pairs(lists, sets).collect()}
+    second = {(r["a"], r["b"]) for r in near_dedup.pairs_between_components(lists, sets, alone).collect()}
+    shingles = {i: {" ".join(w[k:k + 5]) for k in range(len(w) - 4)}
+                for i, w in ((i, t.split()) for i, t in texts.items())}
+    links = {(a, b) for a in texts for b in range(a + 1, len(texts))
+             if 100 * len(shingles[a] & shingles[b]) >= 85 * len(shingles[a] | shingles[b])}
+    assert links - first
+    assert not links - first - second
+    together = spark.createDataFrame([(i, 0) for i in texts], "node long, component long")
+    assert near_dedup.pairs_between_components(lists, sets, together).count() == 0
+
+
 def test_near_duplicates_on_odd_rows(spark):
     docs = documents(spark, ODD)
     assert near_dedup.near_duplicates(docs).count() == len(ODD)

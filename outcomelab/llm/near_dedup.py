@@ -40,9 +40,9 @@ COORDINATES, ROWS, MATCHES = 24, 4, 3
 #: Posting lists up to ``SHORT`` propose all their pairs; longer ones the ``PARTNERS``
 #: closest of each set within stretches of ``STRETCH`` sets, which overlap by ``SHORT``.
 SHORT, PARTNERS, STRETCH = 16, 8, 1024
-#: In the second pass, so many sets outside a list's largest component meet so many of the
-#: whole list in one task at a time.
-ASKING, ASKED = 256, 2048
+#: In the second pass, sets outside a list's largest component with about so many shingles
+#: meet others with about so many in one group.
+ASKING, ASKED = 50_000, 400_000
 #: Of the 96 minima behind the coordinates, one byte each is kept to estimate similarity;
 #: sets of similarity 0.85 agree in fewer than these with a chance of 1 in 100,000.
 LEAST_MINIMA = 65
@@ -182,62 +182,85 @@ def candidate_pairs(lists: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_candidates, "a bigint, b bigint").distinct())
 
 
-def _between(group: pa.Table) -> pa.Table:
-    """Pairs of an asking set and another one of a different component, each pair only in
-    the list of the first coordinate that it shares."""
+def _links_between(group: pa.Table) -> pa.Table:
+    """Links of asking sets with others of a different component, one for each two
+    components, and each only in the list of the first coordinate that the sets share."""
     asks = group.column("asks").to_numpy()
     one, two = group.filter(pa.array(asks)), group.filter(pa.array(~asks))
     close, first = likely_links(_described(one), _described(two))
     component, other = one.column("component").to_numpy(), two.column("component").to_numpy()
-    a, b = np.nonzero((close > 0) & (first == group.column("k")[0].as_py())
-                      & (component[:, None] != other))
+    likely = (close > 0) & (first == group.column("k")[0].as_py()) & (component[:, None] != other)
+    full = two.column("shingles").combine_chunks()
+    begin, sizes, flat = full.offsets.to_numpy(), full.value_lengths().to_numpy(), full.values.to_numpy()
+    links = []
+    for i in np.flatnonzero(likely.any(axis=1)):
+        own = np.sort(one.column("shingles")[i].values.to_numpy())
+        at = np.flatnonzero(likely[i])
+        parts = np.concatenate([flat[begin[j]:begin[j] + sizes[j]] for j in at])
+        found = own[np.minimum(np.searchsorted(own, parts), len(own) - 1)] == parts
+        common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[at]) - sizes[at])
+        at = at[100 * common >= SIMILAR_PERCENT * (len(own) + sizes[at] - common)]
+        at = at[np.unique(other[at], return_index=True)[1]]
+        links += [(i, j) for j in at]
+    a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
     a, b = one.column("set").to_numpy()[a], two.column("set").to_numpy()[b]
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def pairs_between_components(lists: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) worth comparing of long posting lists that lie in different components.
+def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set`` and all ``shingles`` of the ``wanted`` sets, read from one text of each."""
+    wanted = cut_lineage(wanted.select("set").distinct().join(sets.select("set", "text_sha256"), "set"))
+    small = wanted.count() <= BROADCAST_DOCUMENTS
+    whole = by_block(lambda column: pa.ListArray.from_arrays(
+        pa.array((found := shingles(column))[1], pa.int32()), pa.array(found[0].view(np.int64))),
+        "array<bigint>")
+    return cut_lineage(
+        docs.select("text", rows.text_digest(F.col("text")).alias("text_sha256"))
+        .join(F.broadcast(wanted) if small else wanted, "text_sha256")
+        .dropDuplicates(["set"]).select("set", whole("text").alias("shingles")))
+
 
-    In each list, the sets outside its largest component meet all others, in blocks of
-    bounded size; a list within one component is left out.
+def links_between_components(docs: DataFrame, lists: DataFrame, sets: DataFrame,
+                             components: DataFrame) -> DataFrame:
+    """Links (a, b) of long posting lists between sets of different components.
+
+    In each list, the sets outside its largest component meet all others, in groups of
+    bounded size, and are compared there on their full sets, so that only links leave the
+    group. A list within one component is left out.
     """
     placed = cut_lineage(
         lists.filter(F.col("n") > SHORT).select("posting", "k", "set")
         .join(components.withColumnRenamed("node", "set"), "set", "left")
+        .join(sets.select("set", "n_shingles"), "set")
         .withColumn("component", F.coalesce("component", "set")))
-    mixed = (placed.groupBy("posting", "component").agg(F.count("*").alias("n"))
-             .groupBy("posting").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                     F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"))
-             .filter("others > 0"))
-    members = (placed.join(mixed, "posting").join(sets.select("set", "n_shingles", "signature", "minima"), "set")
-               .withColumn("asking", F.ceil(F.col("others") / ASKING))
-               .withColumn("asked", F.ceil(F.col("n") / ASKED)))
-    kept = ["posting", "k", "set", "component", "n_shingles", "signature", "minima"]
-
-    def dealt(rows_of: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+    size = F.col("size")
+    mixed = (placed.groupBy("posting", "component").agg(F.sum("n_shingles").alias("size"))
+             .groupBy("posting").agg(
+                 F.max_by("component", F.struct("size", "component")).alias("largest"),
+                 F.ceil(F.sum(size) / ASKED).alias("asked"),
+                 F.ceil((F.sum(size) - F.max(size)) / ASKING).alias("asking"))
+             .filter("asking > 0"))
+    members = cut_lineage(placed.drop("n_shingles").join(mixed, "posting"))
+    described = sets.select("set", "n_shingles", "signature", "minima").join(
+        full_sets(docs, sets, members), "set")
+    members = members.join(described, "set")
+    kept = ["posting", "k", "set", "component", *described.columns[1:]]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each set in one block of its own side, repeated for every block of the other."""
-        return rows_of.select(*kept, F.lit(asks).alias("asks"),
-                              F.pmod(F.xxhash64("set"), own).alias(f"{own}_block"),
-                              F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
-                              .alias(f"{other}_block"))
-    both = dealt(members.filter("component <> largest"), "asking", "asked", True).unionByName(
-        dealt(members, "asked", "asking", False))
+        return side.select(*kept, F.lit(own == "asking").alias("asks"),
+                           F.pmod(F.xxhash64("set"), own).alias(f"{own}_block"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
+                           .alias(f"{other}_block"))
+    both = dealt(members.filter("component <> largest"), "asking", "asked").unionByName(
+        dealt(members, "asked", "asking"))
     return (both.groupBy("posting", "asking_block", "asked_block")
-            .applyInArrow(_between, "a bigint, b bigint").distinct())
+            .applyInArrow(_links_between, "a bigint, b bigint").distinct())
 
 
 def confirmed_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-                         .join(sets.select("set", "text_sha256"), "set"))
-    small = wanted.count() <= BROADCAST_DOCUMENTS
-    whole = by_block(lambda column: pa.ListArray.from_arrays(
-        pa.array((found := shingles(column))[1], pa.int32()), pa.array(found[0].view(np.int64))),
-        "array<bigint>")
-    full = cut_lineage(
-        docs.select("text", rows.text_digest(F.col("text")).alias("text_sha256"))
-        .join(F.broadcast(wanted) if small else wanted, "text_sha256")
-        .dropDuplicates(["set"]).select("set", whole("text").alias("shingles")))
+    full = full_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set")))
     one, two = (full.select(F.col("set").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = pairs.join(one, "a").join(two, "b").select(
         "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"),
@@ -267,8 +290,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = cut_lineage(candidate_pairs(lists, sets))
     links = cut_lineage(confirmed_links(docs, sets, pairs))
     components = cut_lineage(connected_components(links))
-    apart = cut_lineage(pairs_between_components(lists, sets, components).join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirmed_links(docs, sets, apart))
+    links = links.unionByName(links_between_components(docs, lists, sets, components))
     components = cut_lineage(connected_components(links))
     placed = sets.join(components, sets["set"] == components["node"], "left").select(
         *digest, "least_id", F.coalesce("component", "set").alias("component"))

@@ -95,20 +95,23 @@ def test_second_pass_finds_links_that_the_closest_partners_leave_out(spark):
             own[draw.randrange(len(own))] = "changed"
         texts[i] = " ".join([*own, f"end{i}"])
     of = near_dedup.by_block(near_dedup.signatures, near_dedup._SIGNATURE)("text")
-    sets = cut_lineage(documents(spark, list(texts.items())).select(F.col("doc_id").alias("set"), of.alias("of"))
-                       .select("set", "of.*"))
+    docs = documents(spark, list(texts.items()))
+    sets = cut_lineage(docs.select(F.col("doc_id").alias("set"), of.alias("of"),
+                                   rows.text_digest(F.col("text")).alias("text_sha256"))
+                       .select("set", "text_sha256", "of.*"))
     lists = near_dedup.posting_lists(sets)
     alone = spark.createDataFrame([], "node long, component long")
     first = {(r["a"], r["b"]) for r in near_dedup.candidate_pairs(lists, sets).collect()}
-    second = {(r["a"], r["b"]) for r in near_dedup.pairs_between_components(lists, sets, alone).collect()}
+    second = {(r["a"], r["b"]) for r in
+              near_dedup.links_between_components(docs, lists, sets, alone).collect()}
     shingles = {i: {" ".join(w[k:k + 5]) for k in range(len(w) - 4)}
                 for i, w in ((i, t.split()) for i, t in texts.items())}
     links = {(a, b) for a in texts for b in range(a + 1, len(texts))
              if 100 * len(shingles[a] & shingles[b]) >= 85 * len(shingles[a] | shingles[b])}
     assert links - first
-    assert not links - first - second
+    assert second <= links <= first | second
     together = spark.createDataFrame([(i, 0) for i in texts], "node long, component long")
-    assert near_dedup.pairs_between_components(lists, sets, together).count() == 0
+    assert near_dedup.links_between_components(docs, lists, sets, together).count() == 0
 
 
 def test_near_duplicates_on_odd_rows(spark):

@@ -86,6 +86,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_one_document_stays_of_copies_that_share_four_fifths(spark):
+    texts = {}
+    for pair in range(40):
+        base = words(700 + pair, 104).split()
+        texts[2 * pair] = " ".join(base)
+        base[20] = base[60] = "changed"
+        texts[2 * pair + 1] = " ".join(base)  # 90 of 110 shingles in common
+    kept = near_dedup.without_near_duplicates(documents(spark, list(texts.items())))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
+
+
+def test_search_misses_few_links_at_its_similarity():
+    assert near_dedup.Search.of(85) == near_dedup.Search(85, 24, 65)
+    for percent in (80, 85, 95):
+        search = near_dedup.Search.of(percent)
+        assert near_dedup._chance_below(near_dedup.MATCHES, search.coordinates,
+                                        (percent / 100)**near_dedup.ROWS) <= 1e-5
+        assert near_dedup._chance_below(search.least_minima, search.coordinates * near_dedup.ROWS,
+                                        percent / 100) <= 1e-5
+
+
 def test_second_pass_finds_links_that_the_closest_partners_leave_out(spark):
     draw, base = random.Random(5), words(300, 300).split()
     texts = {}

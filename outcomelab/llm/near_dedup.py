@@ -316,11 +316,13 @@ def confirmed_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame,
 
 
 def near_duplicates(docs: DataFrame, search: Search = CLOSE) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_sha256`` of every row.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_sha256`` and ``first`` of
+    every row.
 
     ``component_id`` is the smallest ``doc_id`` among all documents reachable over links.
     A null text or one without words has an empty set and is linked with nothing. A null
-    ``doc_id`` never names a component that has another one.
+    ``doc_id`` never names a component that has another one. ``kept`` marks the rows with
+    that id, ``first`` exactly one of them in each component.
     """
     described = cut_lineage(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
@@ -329,7 +331,8 @@ def near_duplicates(docs: DataFrame, search: Search = CLOSE) -> DataFrame:
     ).select("row", "doc_id", "text_sha256", "of.*"))
     digest = ["n_shingles", "set_sum", "set_mix"]
     sets = cut_lineage(described.filter("n_shingles > 0").groupBy(*digest).agg(
-        F.min("row").alias("set"), F.min("doc_id").alias("least_id"),
+        F.min("row").alias("set"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("least"),
         F.min("text_sha256").alias("text_sha256"), F.min("signature").alias("signature"),
         F.min("minima").alias("minima")))
     lists = cut_lineage(posting_lists(sets, search))
@@ -339,20 +342,23 @@ def near_duplicates(docs: DataFrame, search: Search = CLOSE) -> DataFrame:
     links = links.unionByName(links_between_components(docs, lists, sets, components, search))
     components = cut_lineage(connected_components(links))
     placed = sets.join(components, sets["set"] == components["node"], "left").select(
-        *digest, "least_id", F.coalesce("component", "set").alias("component"))
-    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = cut_lineage(placed.join(least, "component").select(*digest, "component_id"))
+        *digest, "least", F.coalesce("component", "set").alias("component"))
+    least = placed.groupBy("component").agg(F.min("least").alias("of_all"))
+    named = cut_lineage(placed.join(least, "component").select(
+        *digest, F.col("of_all.doc_id").alias("component_id"), F.col("of_all.row").alias("first_row")))
     joined = described.join(named, digest, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_sha256")
+                         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_sha256",
+                         (F.col("row") == F.coalesce("first_row", "row")).alias("first"))
 
 
 def find_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
-    return near_duplicates(raw_table(spark, sf_dir, "documents"))
+    return near_duplicates(raw_table(spark, sf_dir, "documents")).drop("first")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document left of each group of near duplicates."""
-    return rows.keep_decided(docs, near_duplicates(docs, Search.of(SAME_CONTENT)))
+    found = near_duplicates(docs, Search.of(SAME_CONTENT))
+    return rows.keep_decided(docs, found.select("doc_id", "text_sha256", F.col("first").alias("kept")))

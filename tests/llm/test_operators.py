@@ -97,6 +97,16 @@ def test_one_document_stays_of_copies_that_share_four_fifths(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
 
 
+def test_one_document_stays_whatever_the_ids(spark):
+    base = words(800, 200)
+    other = words(801, 200)
+    docs = [(None, base + " one"), (None, base + " two"), (7, other + " one"), (7, other + " two"),
+            (8, other + " three"), (None, other), (9, None), (9, None), (None, "")]
+    kept = near_dedup.without_near_duplicates(documents(spark, docs)).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "")[:20]) for r in kept) == sorted(
+        [(0, base[:20]), (7, other[:20]), (9, ""), (0, "")])
+
+
 def test_search_misses_few_links_at_its_similarity():
     assert near_dedup.Search.of(85) == near_dedup.Search(85, 24, 65)
     for percent in (80, 85, 95):

@@ -23,8 +23,6 @@ from outcomelab.sources.tables import raw_table
 GRAM, BITS = 3, 16
 #: Mean log ratio (natural logarithm) that a text must reach.
 THRESHOLD = -0.5
-#: At most so many trusted documents are counted for the target; the corpus is counted whole.
-TARGET_DOCUMENTS = 20_000
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -125,12 +123,10 @@ def judge(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
                 & (F.col("quality.log_ratio") >= threshold))))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame,
-                      at_most: int = TARGET_DOCUMENTS) -> DataFrame:
-    """Texts of documents labelled as good, at most ``at_most``, chosen by a hash of the id."""
-    chosen = (labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of all documents labelled as good."""
+    trusted = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
+    return docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")
 
 
 def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:

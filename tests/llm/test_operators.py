@@ -264,6 +264,12 @@ def test_quality_rules_reject_junk_only(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(120))
 
 
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "'some text' AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality")
+    assert quality_rules.trusted_documents(docs, labels).count() == 22_500
+
+
 def test_quality_without_labels(spark):
     docs, labels = quality_table(spark)
     none = labels.limit(0)

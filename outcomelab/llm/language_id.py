@@ -23,9 +23,11 @@ from outcomelab.llm.udfs import by_block
 from outcomelab.session import cut_lineage
 from outcomelab.sources.tables import raw_table
 
-#: The model is fitted on at most so many labelled documents, chosen by a hash of the id.
+#: The model is fitted on about so many labelled documents of each language, chosen by a hash
+#: of the id, or on all where a language has fewer.
 SAMPLE_DOCUMENTS = 8_000
-#: The most frequent words and n-grams of each length that the model keeps.
+#: The model keeps so many words and n-grams of each length: those with the largest share in
+#: any one language, so that a rare language has its own.
 MODEL_WORDS, MODEL_GRAMS = 100_000, 50_000
 LONGEST = 4
 UNDETERMINED = "und"
@@ -138,18 +140,25 @@ def fit_languages(labelled: DataFrame, at_most: int = SAMPLE_DOCUMENTS) -> Langu
     known = labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND doc_id IS NOT NULL")
     shares = known.groupBy("lang").count().orderBy("lang").collect()
     languages = [r["lang"] for r in shares]
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    if not languages:
+        return LanguageModel([], np.zeros(0), [])
+    parts = F.create_map(*[F.lit(x) for r in shares for x in (r["lang"], min(1.0, at_most / r["count"]))])
     counted = cut_lineage(
-        known.join(F.broadcast(chosen), "doc_id", "left_semi")
+        known.filter(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= parts[F.col("lang")])
         .mapInArrow(_count(languages), "language int, kind int, hash bigint, n bigint")
         .groupBy("kind", "hash")
         .agg(*[F.sum(F.when(F.col("language") == k, F.col("n")).otherwise(0)).alias(f"l{k}")
                for k in range(len(languages))], F.sum("n").alias("n")).filter("n > 1"))
+    own = [f"l{k}" for k in range(len(languages))]
+    totals = {r["kind"]: r for r in counted.groupBy("kind").agg(
+        *[F.sum(c).alias(c) for c in own]).collect()}
     kinds = []
-    for kind in range(LONGEST + 1) if languages else ():
-        table = (counted.filter(F.col("kind") == kind).orderBy(F.desc("n"), "hash")
+    for kind in range(LONGEST + 1):
+        share = F.array_max(F.array(*[F.col(c) / float(max(1, totals[kind][c] if kind in totals else 0))
+                                      for c in own]))
+        table = (counted.filter(F.col("kind") == kind).orderBy(F.desc(share), "hash")
                  .limit(MODEL_GRAMS if kind else MODEL_WORDS).toPandas())
-        counts = table[[f"l{k}" for k in range(len(languages))]].to_numpy(dtype=float).T
+        counts = table[own].to_numpy(dtype=float).T
         smooth = 0.5
         logs = np.log((counts + smooth) / (counts.sum(axis=1, keepdims=True)
                                            + smooth * max(1, counts.shape[1])))

@@ -305,6 +305,20 @@ def test_language_of_held_out_documents(spark):
             for r in language_id.with_language(table, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_a_common_one(spark):
+    draw = random.Random(6)
+    kinds = {"xa": "ka lo mi ren tu".split(), "xb": "sch ung ver ein ich".split(),
+             "xc": "oux eau ille gne".split()}
+    names = ["xa"] * 600 + ["xb"] * 8 + ["xc"] * 4
+    docs = [(i, " ".join("".join(draw.choices(kinds[k], k=3)) for _ in range(30)), k)
+            for i, k in enumerate(names)]
+    table = documents(spark, docs)
+    model = language_id.fit_languages(table, at_most=20)
+    got = {r["doc_id"]: r["language"]["lang_pred"]
+           for r in language_id.with_language(table, model).collect()}
+    assert all(got[i] == k for i, k in enumerate(names))
+
+
 def test_language_model_counts_and_gain(spark):
     draw, pairs = random.Random(2), {"kata": "rima", "luno": "shape", "viko": "drata"}
     docs = [(i, " ".join(f"{a} {pairs[a]}" for a in draw.choices(list(pairs), k=60)))

@@ -8,10 +8,16 @@ endings of the two words before (n-gram), the word before that and the ending of
 three back (skips). The last is the maximum-likelihood model over counts, with the share
 of words seen once set aside for a word never seen.
 
+The softmax models have a fixed size and so say what holds for many histories at once. What
+followed each single history is counted besides, without a limit: the class after the word
+before (n-gram), the slot after its class and the word before that (skip). The softmax
+models count there as ``PRIOR`` further observations, so that the counts decide for a history
+met often and the softmax models for a new one.
+
 Training runs in rounds. In each, every task takes gradient steps over its part of the
 texts; the steps are then averaged per feature, weighted by how often a task met it. Each
-training text is used once. Counts cover every training text; those of rare words are
-joined by shuffles, and only words frequent enough to be few are sent to all executors.
+training text is used once. Counts cover every training text; those of rare words and histories are
+joined by shuffles, and only those frequent enough to be few are sent to all executors.
 """
 
 from __future__ import annotations
@@ -35,10 +41,12 @@ BITS = 15
 ROUNDS = 2
 BATCH = 8192
 RATE = 0.6
+#: Weight of the softmax models against the counts of a single history, in observations.
+PRIOR = 8.0
 #: A word is frequent when it makes up at least one in so many training tokens, so there
-#: are never more frequent words than this.
+#: are never more frequent words than this, nor histories of one kind.
 FREQUENT_WORDS = 1_000_000
-#: Words counted together in a task before they are handed to the shuffle.
+#: Words and histories counted together in a task before they are handed to the shuffle.
 COUNTED_TOGETHER = 3_000_000
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -88,6 +96,14 @@ def tokenize(texts: Texts, with_features: bool = True) -> Tokens:
     return out
 
 
+def history_keys(tokens: Tokens) -> np.ndarray:
+    """Hashes for each token: its two histories, then both with what followed them."""
+    kind, slot = (part.astype(np.uint64) + np.uint64(1) for part in np.divmod(tokens.leaf, SLOTS))
+    before, skipped = tokens.features[1], mix(tokens.features[3] ^ kind)
+    return np.stack([before, skipped, mix(before + (kind << np.uint64(32))),
+                     mix(skipped + (slot << np.uint64(32)))])
+
+
 class SoftmaxLayers:
     """Weights of both softmax models, one row per feature bucket of each."""
 
@@ -110,18 +126,17 @@ class SoftmaxLayers:
         total /= total.sum(axis=1, keepdims=True)
         return total
 
-    def log10(self, tokens: Tokens) -> np.ndarray:
-        """Log10 probability of each token's class and slot given its history."""
-        out = np.empty(len(tokens.leaf))
-        for at in range(0, len(out), BATCH):
+    def chances(self, tokens: Tokens) -> np.ndarray:
+        """Probabilities of each token's class, and of its slot in the class, given its history."""
+        out = np.empty((2, len(tokens.leaf)))
+        for at in range(0, len(tokens.leaf), BATCH):
             part = slice(at, at + BATCH)
             kind, slot = np.divmod(tokens.leaf[part], SLOTS)
             each = np.arange(len(kind))
             features = tokens.features[:, part]
-            chance = self.probabilities(self.buckets(features, None))[each, kind].astype(float)
-            chance *= self.probabilities(self.buckets(features, kind))[each, slot]
-            out[part] = np.log10(np.maximum(chance, 1e-30))
-        return out
+            out[0, part] = self.probabilities(self.buckets(features, None))[each, kind]
+            out[1, part] = self.probabilities(self.buckets(features, kind))[each, slot]
+        return np.maximum(out, 1e-15)
 
 
 def _train(start: np.ndarray):
@@ -198,30 +213,37 @@ def fit_layers(docs: DataFrame, leaf_totals: np.ndarray) -> SoftmaxLayers:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token`` (hash), ``leaf`` and count ``n`` of every token of all texts."""
+    """``token`` (hash), ``leaf`` and count ``n`` of every token of all texts.
+
+    The keys of all histories are counted likewise, with ``leaf`` -1.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed(parts: list[Tokens]) -> pa.RecordBatch:
-            leaf = np.concatenate([p.leaf for p in parts])
-            keys, at, n = np.unique(np.concatenate([p.hashes for p in parts]),
-                                    return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays(
+        def summed(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+            hashes, leaf, histories = (np.concatenate(p) for p in zip(*parts))
+            keys, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), pa.array(leaf[at].astype(np.int32)), pa.array(n)],
                 ["token", "leaf", "n"])
-        held: list[Tokens] = []
+            keys, n = np.unique(histories, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), -1, np.int32)), pa.array(n)],
+                ["token", "leaf", "n"])
+        held: list[tuple] = []
         for _, texts in blocks(batches):
-            held.append(tokenize(texts, with_features=False))
-            if sum(len(p.hashes) for p in held) > COUNTED_TOGETHER:
-                yield summed(held)
+            tokens = tokenize(texts)
+            held.append((tokens.hashes, tokens.leaf, history_keys(tokens).ravel()))
+            if sum(len(p[0]) + len(p[2]) for p in held) > COUNTED_TOGETHER:
+                yield from summed(held)
                 held = []
         if held:
-            yield summed(held)
+            yield from summed(held)
     return (docs.select("text").mapInArrow(count, "token bigint, leaf int, n bigint")
             .groupBy("token").agg(F.max("leaf").alias("leaf"), F.sum("n").alias("n")))
 
 
 @dataclass
 class WordModel:
-    """Everything that scoring a text needs, but for the counts of rare words."""
+    """Everything that scoring a text needs, but for the counts of rare words and histories."""
 
     layers: SoftmaxLayers
     total: int
@@ -244,7 +266,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Without training texts every token is unseen and has the base score 0.
     """
     counts = cut_lineage(count_tokens(training))
-    per_leaf = counts.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"),
+    per_leaf = counts.filter("leaf >= 0").groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"),
                                           F.count(F.when(F.col("n") == 1, 1)).alias("once")).collect()
     total, kinds = sum(r["n"] for r in per_leaf), sum(r["kinds"] for r in per_leaf)
     leaf_totals = np.ones(CLASSES * SLOTS)
@@ -256,9 +278,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                       HashIndex(frequent["token"].to_numpy(np.int64).view(np.uint64)),
                       frequent["n"].to_numpy(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["row", "doc_id", "token", "times", "n_tokens", "n_known", "base", "score"]
+    names = ["row", "doc_id", "token", "times", "n_tokens", "n_known", "base", "score", "scale"]
     kinds_of = "row bigint, doc_id bigint, token bigint, times int, n_tokens bigint, n_known bigint, " \
-               "base double, score double"
+               "base double, score double, scale double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
@@ -269,24 +291,36 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             n = np.where(known, np.append(own.frequent, 1)[at], 1)
             within = np.where(known, own.log10_known(n, tokens.leaf), 0.0) if own.total else 0.0
             row = batch.column("row").to_numpy()
+            chances = own.layers.chances(tokens)
+            keys = history_keys(tokens)
+            # A count n changes the log probability by the sign of scale x log10(1 + n |scale|).
+            scale = np.concatenate([np.full(chances.shape, -1 / PRIOR), 1 / (PRIOR * chances)])
+            place = own.index.find(keys.ravel()).reshape(keys.shape)
+            counted = np.where(place >= 0, np.append(own.frequent, 0)[place], 0)
+            history = (np.sign(scale) * np.log10(1 + counted * np.abs(scale))).sum(axis=0)
             yield pa.RecordBatch.from_arrays([
                 pa.array(row), batch.column("doc_id"), pa.array(mix(row.view(np.uint64)).view(np.int64)),
                 pa.array(np.zeros(len(row), np.int32)), pa.array(np.diff(tokens.first)),
                 pa.array(per_text_sums(known, tokens.first)),
                 pa.array(per_text_sums(np.where(known, np.log10(n + 1.0), 0.0), tokens.first)),
-                pa.array(per_text_sums(own.layers.log10(tokens) + within, tokens.first))], names)
-            rare = np.flatnonzero(~known)
-            owner = row[np.searchsorted(tokens.first, rare, side="right") - 1]
-            none = np.zeros(len(rare))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(owner), pa.nulls(len(rare), pa.int64()),
-                pa.array(tokens.hashes[rare].view(np.int64)), pa.array(np.ones(len(rare), np.int32)),
-                *(pa.array(none.astype(t)) for t in (np.int64, np.int64, float, float))], names)
+                pa.array(per_text_sums(np.log10(chances).sum(axis=0) + history + within, tokens.first)),
+                pa.array(np.zeros(len(row)))], names)
+            owner = np.repeat(row, np.diff(tokens.first))
+            for rare, hashes, times, by in (
+                    (~known, tokens.hashes, 1, np.zeros(len(known))),
+                    *((place[k] < 0, keys[k], 0, scale[k]) for k in range(len(keys)))):
+                n = int(rare.sum())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(owner[rare]), pa.nulls(n, pa.int64()),
+                    pa.array(hashes[rare].view(np.int64)), pa.array(np.full(n, times, np.int32)),
+                    *(pa.array(np.zeros(n, t)) for t in (np.int64, np.int64, float, float)),
+                    pa.array(by[rare])], names)
 
     totals = F.array(*[F.lit(float(t)) for t in leaf_totals])
     rare = counts.filter(F.col("n") * FREQUENT_WORDS < total).select(
         "token", F.col("n").alias("count"),
-        F.log10(F.lit(1 - unseen) * F.col("n") / F.element_at(totals, F.col("leaf") + 1)).alias("known"))
+        F.log10(F.lit(1 - unseen) * F.col("n") / 
+                F.element_at(totals, F.greatest("leaf", F.lit(0)) + 1)).alias("known"))
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                         "text").mapInArrow(score, kinds_of).join(rare, "token", "left")
     found = F.col("times") * F.when(F.col("count").isNotNull(), 1).otherwise(0)
@@ -294,7 +328,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + found).alias("n_known"),
         F.sum(F.col("base") + F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("base"),
-        F.sum(F.col("score") + F.col("times") * F.coalesce("known", F.log10(F.lit(unseen)))).alias("score"))
+        F.sum(F.col("score") + F.col("times") * F.coalesce("known", F.log10(F.lit(unseen)))
+              + F.signum("scale") * F.log10(1 + F.coalesce("count", F.lit(0)) * F.abs("scale"))
+              ).alias("score"))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),

@@ -337,6 +337,21 @@ def test_language_model_counts_and_gain(spark):
             assert r["score"] > r["base_score"]
 
 
+def test_language_model_learns_each_of_many_histories(spark):
+    draw, follows = random.Random(8), sorted(set(words(900, 300).split()))
+    pairs = [(f"x{i}", draw.choice(follows)) for i in range(40_000)]
+    drawn = [p for _ in range(3) for p in draw.sample(pairs, len(pairs))]
+    training = [(i, " ".join(f"{a} {b}" for a, b in drawn[300 * i:300 * i + 300])) for i in range(400)]
+    own = draw.sample(pairs, 2000)
+    others = draw.sample([b for _, b in own], len(own))
+    texts = [(1, " ".join(f"{a} {b}" for a, b in own)),
+             (2, " ".join(f"{a} {b}" for (a, _), b in zip(own, others)))]
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(
+        documents(spark, texts), documents(spark, training)).collect()}
+    # Three observations against a prior of eight on a tenth: about 0.6 in log10 for each pair.
+    assert (score[1] - score[2]) / len(own) > 0.5
+
+
 def test_url_rules_and_model(spark):
     urls = [(1, "http://a.ORG/x", "a.org", "/x", "org/", "allow"),
             (2, "https://w.example.org/es/3?q#f", "w.example.org", "/es/3", "example.org/es/", "block"),

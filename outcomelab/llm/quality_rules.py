@@ -23,6 +23,8 @@ from outcomelab.sources.tables import raw_table
 GRAM, BITS = 3, 16
 #: Mean log ratio (natural logarithm) that a text must reach.
 THRESHOLD = -0.5
+#: Up to so many trusted ids are sent to every executor, so that no text is moved for them.
+BROADCAST_DOCUMENTS = 1_000_000
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -125,8 +127,10 @@ def judge(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of all documents labelled as good."""
-    trusted = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
-    return docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")
+    trusted = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    small = trusted.count() <= BROADCAST_DOCUMENTS
+    return docs.select("doc_id", "text").join(F.broadcast(trusted) if small else trusted,
+                                              "doc_id", "left_semi")
 
 
 def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcomelab.llm.encoding import IdCache, SegmentEncoder, gather, safe_cuts, tokenizer_file
 from outcomelab.llm.exact_dedup import chunk_spans
-from outcomelab.llm.text import Texts, span_hashes, texts_of
+from outcomelab.llm.text import SpanSums, Texts, span_hashes, texts_of
 from outcomelab.llm.udfs import by_block
 from outcomelab.sources.tables import raw_table
 
@@ -36,7 +36,7 @@ class ChunkCodec:
         self.tokens = [(tokenizer.id_to_token(i) or "").encode()
                        for i in range(tokenizer.get_vocab_size())]
 
-    def _encode_spans(self, texts: Texts, sums: np.ndarray, cuts: np.ndarray,
+    def _encode_spans(self, texts: Texts, sums: SpanSums, cuts: np.ndarray,
                       begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of spans that begin and end at cuts, concatenated, and their number per span."""
         first, last = np.searchsorted(cuts, begins), np.searchsorted(cuts, ends)

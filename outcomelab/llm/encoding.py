@@ -19,7 +19,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from outcomelab.llm.text import WHITE, Texts, span_hashes
+from outcomelab.llm.text import WHITE, SpanSums, Texts, span_hashes
 
 # Split patterns of the two published tokenizer families.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -159,7 +159,7 @@ class SegmentEncoder:
                 out[i] = found.ids
         return out
 
-    def slices(self, texts: Texts, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    def slices(self, texts: Texts, sums: SpanSums, starts: np.ndarray, ends: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray]:
         """Begin and length in ``cache.ids`` of the ids of each segment."""
         keys = span_hashes(sums, starts, ends)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcomelab.llm import rows
-from outcomelab.llm.text import Texts, span_hashes, texts_of
+from outcomelab.llm.text import SpanSums, Texts, span_hashes, texts_of
 from outcomelab.llm.udfs import by_block
 from outcomelab.session import cut_lineage
 from outcomelab.sources.tables import raw_table
@@ -29,7 +29,7 @@ WINDOW_BYTES = 16
 _RECIPE = "text_sha256 string, chunks array<struct<fingerprint: bigint, digest: binary>>"
 
 
-def chunk_spans(texts: Texts, sums: np.ndarray, average: int = CHUNK_BYTES
+def chunk_spans(texts: Texts, sums: SpanSums, average: int = CHUNK_BYTES
                 ) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of every chunk, text by text.
 

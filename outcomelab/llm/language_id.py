@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcomelab.llm import rows
-from outcomelab.llm.text import (HashIndex, Texts, Words, blocks, find_runs, per_text_sums,
+from outcomelab.llm.text import (HashIndex, SpanSums, Texts, Words, blocks, find_runs, per_text_sums,
                                  span_hashes, texts_of)
 from outcomelab.llm.udfs import by_block
 from outcomelab.session import cut_lineage
@@ -49,7 +49,7 @@ def _characters(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
                          np.diff(np.append(np.searchsorted(at, words.starts), len(at))))
 
 
-def _grams(sums: np.ndarray, words: Words, at: np.ndarray, word: np.ndarray,
+def _grams(sums: SpanSums, words: Words, at: np.ndarray, word: np.ndarray,
            length: int) -> np.ndarray:
     """Hash of the n-gram that begins at each character; 0 where the word is too short."""
     out = np.zeros(len(at), dtype=np.uint64)

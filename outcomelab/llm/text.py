@@ -7,11 +7,14 @@ maximal run of bytes other than ASCII white space (0x20 and 0x09 to 0x0D); white
 never occurs inside a UTF-8 character, so this equals splitting the text itself.
 
 Hashes are 64 bits wide: a random value per byte, weighted by powers of an odd number,
-then mixed. They do not depend on the process, the platform or the batch.
+then mixed. Some long byte patterns cancel out under any such sum, so spans of ``LONG_SPAN``
+bytes or more are hashed by BLAKE2 instead. Hashes do not depend on the process, the
+platform or the batch.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+LONG_SPAN = 256
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -55,6 +59,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+@dataclass
+class SpanSums:
+    """Running sums from which the hash of any span follows, with the bytes themselves."""
+
+    values: np.ndarray
+    data: np.ndarray
+    fold_case: bool
+
+
 @dataclass
 class Texts:
     """Some documents' texts: bytes ``data[offsets[i]:offsets[i + 1]]`` are text i."""
@@ -65,18 +78,24 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def prefix_sums(self, fold_case: bool = True) -> np.ndarray:
-        """Running sums from which the hash of any span follows in constant time."""
+    def prefix_sums(self, fold_case: bool = True) -> SpanSums:
+        """What ``span_hashes`` needs; ``fold_case`` lets A-Z count as a-z."""
         table = _FOLDED_VALUES if fold_case else _BYTE_VALUES
         out = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(table[self.data] * powers(_ODD, len(self.data)), out=out[1:])
-        return out
+        return SpanSums(out, self.data, fold_case)
 
 
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(sums: SpanSums, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte span; equal bytes give equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts]
-               + (ends - starts).astype(np.uint64))
+    values = sums.values
+    out = mix((values[ends] - values[starts]) * powers(_INVERSE, len(values))[starts]
+              + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        span = sums.data[starts[i]:ends[i]].tobytes()
+        digest = hashlib.blake2b(span.lower() if sums.fold_case else span, digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
 
 
 @dataclass

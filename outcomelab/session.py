@@ -78,6 +78,12 @@ def spread(df: DataFrame, *cols: str, at_most: int | None = None) -> DataFrame:
     return df.repartition(max(1, min(n, at_most or n)), *cols)
 
 
+def discard_at_end(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application makes deleted when the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet files in the shared checkpoint folder; read them back.
 
@@ -89,8 +95,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "cut")
     df.write.parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    discard_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -43,13 +43,14 @@ def document_words(doc_id: int | None, text: str | None, noise: int = NOISE) ->
     """Words of a text with their occurrences, A-Z in lower case, noise applied."""
     found = Counter(_RUN.findall((text or "").encode().lower().decode()))
     start = crc32(b"%s:" % (b"" if doc_id is None else str(doc_id).encode()))
+    shortened: Counter = Counter()
     for word in list(found):
         drawn = crc32(word.encode(), start)
         if drawn % noise == 0:
             at, n = drawn % len(word), found.pop(word)
             if len(word) > LEAST_LENGTH:
-                found[word[:at] + word[at + 1:]] += n
-    return found
+                shortened[word[:at] + word[at + 1:]] += n
+    return found + shortened
 
 
 def count_words(docs: DataFrame, noise: int = NOISE) -> DataFrame:

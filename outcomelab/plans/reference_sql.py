@@ -12,6 +12,7 @@ from pathlib import Path
 
 HERE = Path(__file__).resolve().parent
 INCLUDE = "-- include: "
+SHARED = ("cohort_rows", "current_referrals")
 
 
 def _body(name: str) -> str:
@@ -32,4 +33,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Jobs that have reference SQL."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "cohort_rows")
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in SHARED)

@@ -10,9 +10,13 @@ from pyspark.sql import types as T
 REFERRALS = "referral_data"
 PATIENT_INDEX = "master_patient_index"
 EMPLOYMENT = "employment_data"
+EMPLOYMENT_DATES = "employment_record_dates"
 PRIOR_INDEX = "patient_index_prior"
 DQ_RETURNS = "dq_returns"
 
+#: Carried by records of people who could not be identified; it stands for many of them.
+PLACEHOLDER_PATIENT = 9_999_999_999
+
 _B, _S, _I, _D, _L = T.BooleanType(), T.StringType(), T.IntegerType(), T.DateType(), T.LongType()
 
 
@@ -40,6 +44,8 @@ EMPLOYMENT_SCHEMA = _struct(
     ("SSPInd", _S), ("SelfEmployInd", _S),
 )
 
+EMPLOYMENT_DATES_SCHEMA = _struct(("EmploymentID", _L), ("RecordedDate", _D))
+
 DQ_SCHEMA = _struct(
     ("OrgID_Provider", _S), ("ReportingPeriodEndDate", _D),
     ("submitted_at", T.TimestampType()),
@@ -54,6 +60,7 @@ DECLARED = {
     REFERRALS: REFERRAL_SCHEMA,
     PATIENT_INDEX: INDEX_SCHEMA,
     EMPLOYMENT: EMPLOYMENT_SCHEMA,
+    EMPLOYMENT_DATES: EMPLOYMENT_DATES_SCHEMA,
     PRIOR_INDEX: INDEX_SCHEMA,
     DQ_RETURNS: DQ_SCHEMA,
 }

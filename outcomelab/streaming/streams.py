@@ -43,20 +43,24 @@ from outcomelab.sources.tables import read_source, store_database
 def referral_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The referral table read as a stream: a catalog table, or files with the declared schema."""
-    if source_dir.startswith("catalog:"):
-        return spark.readStream.table(f"{source_dir[len('catalog:'):]}.{S.REFERRALS}")
-    reader = spark.readStream.schema(S.REFERRAL_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, source_dir.rstrip("/"), f"{S.REFERRALS}.parquet"))
+    if source_dir.startswith("catalog:"):
+        return reader.table(f"{source_dir[len('catalog:'):]}.{S.REFERRALS}")
+    return reader.schema(S.REFERRAL_SCHEMA).parquet(_stream_path(spark, source_dir.rstrip("/"), f"{S.REFERRALS}.parquet"))
+
+
+def file_system(spark: SparkSession, path: str):
+    """A path and the file system it lies on."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _stream_path(spark: SparkSession, folder: str, name: str) -> str:
     """A folder of files streams as is; a single file is named by an exact-name glob,
     since the file source lists folders or globs."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = file_system(spark, f"{folder}/{name}")
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         return f"{folder}/{{{name}}}"
     return f"{folder}/{name}"
@@ -101,7 +105,7 @@ def default_location(spark: SparkSession, name: str, source_dir: str, cfg: Study
     return f"{work_root(spark)}/{name}-{cfg.digest(source_dir)}"
 
 
-def _run(query) -> None:
+def run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -119,7 +123,7 @@ def cohort_features_stream(spark: SparkSession, source_dir: str, cfg: StudyConfi
                  .option("path", f"{loc}/table")
                  .option("checkpointLocation", f"{loc}/checkpoint")
                  .trigger(availableNow=True).start())
-        _run(query)
+        run(query)
     return spark.read.schema(rows.schema).parquet(f"{loc}/table")
 
 
@@ -131,16 +135,13 @@ def _snapshot_writer(out: str):
 
 def latest_snapshot(spark: SparkSession, out: str, schema) -> DataFrame:
     """The newest committed complete result written by a snapshot stream."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(conf)
+    path, fs = file_system(spark, out)
     done = []
     if fs.exists(path):
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if name.startswith("batch=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    file_system(spark, f"{out}/{name}/_SUCCESS")[0]):
                 done.append(name)
     if not done:
         return local_table(spark, [], schema)
@@ -159,7 +160,7 @@ def _running_counts(spark: SparkSession, source_dir: str, cfg: StudyConfig, coun
                  .foreachBatch(_snapshot_writer(f"{loc}/snapshots"))
                  .option("checkpointLocation", f"{loc}/checkpoint")
                  .trigger(availableNow=True).start())
-        _run(query)
+        run(query)
     return latest_snapshot(spark, f"{loc}/snapshots", counts.schema)
 
 

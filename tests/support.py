@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("referral_data", "master_patient_index", "employment_data", "patient_index_prior",
-          "dq_returns")
+          "dq_returns", "employment_record_dates")
 
 
 def _norm(v):

@@ -9,6 +9,7 @@ import pytest
 from outcomelab.config import StudyConfig
 from outcomelab.operators import cohort as C
 from outcomelab.plans import cohort as PC
+from outcomelab.plans import pathways as PW
 from outcomelab.plans import reconcile as PR
 from outcomelab.plans import reports as PP
 from outcomelab.plans.reference_sql import available, reference_sql
@@ -90,7 +91,7 @@ def test_read_source_tables_report(spark, sf001):
 
 
 JOBS = {}
-for module in (PC, PP, PR):
+for module in (PC, PP, PR, PW):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -107,7 +108,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
 ODD_JOBS = ["cohort_features", "cohort_funnel_counts", "provider_cohort_funnel",
             "flag_totals", "recovery_by_demographic_group", "provider_outcomes",
             "dq_dashboard_providers", "duplicate_record_report", "join_fanout_report",
-            "index_change_log", "code_value_profile", "segment_sizes", "provider_completeness"]
+            "index_change_log", "code_value_profile", "segment_sizes", "provider_completeness",
+            "employment_change", "return_after_discharge", "waiting_list_by_month",
+            "treatment_pathway_by_group"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Probability cut-offs of the threshold sweep: 0.05 to 0.95 in steps of 0.05, then 0.99.
@@ -98,3 +98,19 @@ def threshold_sweep(scored: DataFrame, actual: str = "actual", probability: str
     for m in ("precision", "recall", "accuracy", "f1"):
         out = out.withColumn(m, F.when(any_zero, F.lit(None).cast("double")).otherwise(F.col(m)))
     return out
+
+
+def area_under_curve(scored: DataFrame, by: str) -> DataFrame:
+    """``auc`` per group: the share of (positive, negative) pairs ranked the right way round.
+
+    ``scored`` has ``actual``, ``probability`` and the number ``weight`` of rows that a row stands
+    for. Equal probabilities count half; a group without such pairs has NULL. Rows are first
+    counted per probability, so a group is as large as it has distinct scores.
+    """
+    positive = F.sum(F.when(F.col("actual") == 1, F.col("weight")).otherwise(0.0))
+    levels = scored.groupBy(by, "probability").agg(
+        positive.alias("positive"), (F.sum("weight") - positive).alias("negative"))
+    up_to = F.sum("negative").over(Window.partitionBy(by).orderBy("probability"))
+    right = F.sum(F.col("positive") * (F.col("up_to") - F.col("negative") / 2))
+    return levels.withColumn("up_to", up_to).groupBy(by).agg(
+        F.try_divide(right, F.sum("positive") * F.sum("negative")).alias("auc"))

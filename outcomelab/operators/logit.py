@@ -80,6 +80,11 @@ class LogitFit:
             raise ModelFitError(self.error)
         return self
 
+    @property
+    def covariance(self) -> np.ndarray:
+        """The inverse observed information at the estimate."""
+        return np.linalg.inv(self._hessian)
+
     @property
     def null_log_likelihood(self) -> float:
         n, ybar = self.n_obs, self.n_pos / self.n_obs

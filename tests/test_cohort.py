@@ -12,6 +12,7 @@ from outcomelab.plans import cohort as PC
 from outcomelab.plans import pathways as PW
 from outcomelab.plans import reconcile as PR
 from outcomelab.plans import reports as PP
+from outcomelab.plans import robustness as PB
 from outcomelab.plans.reference_sql import available, reference_sql
 from outcomelab.sources import schemas as S
 from outcomelab.sources.tables import Sources, SchemaMismatchError, read_source
@@ -91,7 +92,7 @@ def test_read_source_tables_report(spark, sf001):
 
 
 JOBS = {}
-for module in (PC, PP, PR, PW):
+for module in (PC, PP, PR, PW, PB):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

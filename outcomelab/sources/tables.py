@@ -141,6 +141,12 @@ def table_exists(spark: SparkSession, db: str | None, table: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+# Marks in a written folder: it took its table's name; its table was dropped for good.
+PUBLISHED, DROPPED = "_PUBLISHED", "_DROPPED"
+# Folders that this process wrote.
+_made: set[str] = set()
+
+
 def _folder(spark: SparkSession, path: str):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -150,13 +156,35 @@ def _database_location(spark: SparkSession, db: str | None) -> str:
     return spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri.rstrip("/")
 
 
+def _application(spark: SparkSession) -> str:
+    return spark.sparkContext.applicationId
+
+
+def _written_folders(spark: SparkSession, db: str | None, table: str) -> dict[str, dict[str, int]]:
+    """Folders written for a table name, each with its marks and when they were set."""
+    root, fs = _folder(spark, _database_location(spark, db))
+    out = {}
+    for status in fs.listStatus(root) if fs.exists(root) else ():
+        path = status.getPath()
+        if path.getName().startswith(f"{table}--"):
+            out[path.toString()] = {f.getPath().getName(): f.getModificationTime()
+                                    for f in fs.listStatus(path) if f.getPath().getName().startswith("_")}
+    return out
+
+
+def _mark(spark: SparkSession, folder: str, mark: str) -> None:
+    path, fs = _folder(spark, f"{folder}/{mark}")
+    fs.create(path, True).close()
+
+
 def recover_table(spark: SparkSession, db: str | None, table: str) -> bool:
     """Whether the table can be read by name, after mending what a stop may have left.
 
     An overwrite that stopped between its two renames left the old rows under a backup
     name; they get their name back. A catalog that lives as long as its application has
-    forgotten tables that were finished earlier; the newest finished folder is registered
-    again.
+    forgotten the tables of earlier ones: the folder published last is registered again. Once
+    an application has seen a name's folders, it doesn't take them up again, so a table that it
+    drops stays dropped.
     """
     if table_exists(spark, db, table):
         return True
@@ -164,17 +192,17 @@ def recover_table(spark: SparkSession, db: str | None, table: str) -> bool:
     if table_exists(spark, db, backup):
         spark.sql(f"ALTER TABLE {qualified(db, backup)} RENAME TO {qualified(db, table)}")
         return True
-    root, fs = _folder(spark, _database_location(spark, db))
-    finished = []
-    for status in fs.listStatus(root) if fs.exists(root) else ():
-        path = status.getPath()
-        if path.getName().startswith(f"{table}--") and fs.exists(
-                _folder(spark, f"{path.toString()}/_SUCCESS")[0]):
-            finished.append((status.getModificationTime(), path.toString()))
-    if finished:
-        spark.catalog.createTable(f"{db}.{table}" if db else table, path=max(finished)[1],
-                                  source="parquet")
-    return bool(finished)
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return False
+    own, folders = f"_seen_{_application(spark)}", _written_folders(spark, db, table)
+    published = [(marks[PUBLISHED], folder) for folder, marks in folders.items()
+                 if PUBLISHED in marks and DROPPED not in marks]
+    if not published or any(own in marks for marks in folders.values()):
+        return False
+    for folder in folders:
+        _mark(spark, folder, own)
+    spark.catalog.createTable(f"{db}.{table}" if db else table, path=max(published)[1], source="parquet")
+    return True
 
 
 def save_table(df: DataFrame, db_or_table: str, table: str | None = None,
@@ -183,9 +211,9 @@ def save_table(df: DataFrame, db_or_table: str, table: str | None = None,
 
     An existing name fails unless ``overwrite``. Each write has a folder of its own and is
     finished before the name changes hands: the old table is renamed to a backup name, the
-    new one takes its place, and the backup is dropped. A stop at any point leaves the
-    previous rows, which the next call finds (see ``recover_table``). Folders of replaced
-    tables are left for the owner to delete.
+    new one takes its place and is marked as published, and the backup is dropped. A stop at
+    any point leaves the previous rows, which the next call finds (see ``recover_table``).
+    Folders of replaced tables are left for the owner to delete.
     """
     spark = df.sparkSession
     db, tbl = split_name(db_or_table, table)
@@ -194,17 +222,37 @@ def save_table(df: DataFrame, db_or_table: str, table: str | None = None,
         raise TableExistsError(f"table {qualified(db, tbl)} exists; pass overwrite=True")
     run = uuid.uuid4().hex[:12]
     staging, backup = f"{tbl}__staging_{run}", f"{tbl}__backup"
+    folder = f"{_database_location(spark, db)}/{tbl}--{run}"
     df.write.mode("errorifexists").format("parquet").option(
-        "path", f"{_database_location(spark, db)}/{tbl}--{run}").saveAsTable(qualified(db, staging))
+        "path", folder).saveAsTable(qualified(db, staging))
+    _made.add(_folder(spark, folder)[0].toString())
+    _mark(spark, folder, f"_seen_{_application(spark)}")
     if exists:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(db, backup)}")
         spark.sql(f"ALTER TABLE {qualified(db, tbl)} RENAME TO {qualified(db, backup)}")
     spark.sql(f"ALTER TABLE {qualified(db, staging)} RENAME TO {qualified(db, tbl)}")
+    _mark(spark, folder, PUBLISHED)
     if exists:
         spark.sql(f"DROP TABLE {qualified(db, backup)}")
     return spark.table(qualified(db, tbl))
 
 
+def drop_table(spark: SparkSession, db_or_table: str, table: str | None = None) -> None:
+    """Drop a table written by ``save_table`` for good.
+
+    Its folders are marked as dropped, so no later application takes them up again; those that
+    this application published are deleted.
+    """
+    db, tbl = split_name(db_or_table, table)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(db, tbl)}")
+    for folder in _written_folders(spark, db, tbl):
+        _mark(spark, folder, DROPPED)
+        if folder in _made:
+            path, fs = _folder(spark, folder)
+            fs.delete(path, True)
+            _made.discard(folder)
+
+
 STORE_DATABASE = "outcomelab_store"
 
 

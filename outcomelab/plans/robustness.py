@@ -19,6 +19,7 @@ from outcomelab.operators.evaluation import area_under_curve
 from outcomelab.operators.split import apply_minmax_grouped, apply_minmax_literal, minmax_bounds
 from outcomelab.plans.cohort import cohort_base
 from outcomelab.plans.models import fit_scaled_model, predictors
+from outcomelab.plans.reports import dq_dashboard_providers
 from outcomelab.session import cut_lineage, local_table
 
 FOLDS = 5
@@ -159,6 +160,27 @@ def provider_expected_recovery(spark: SparkSession, source_dir: str, cfg: StudyC
             .withColumn("z", (F.col("recovered") - F.col("expected")) / F.sqrt("variance")).drop("variance"))
 
 
+def complete_provider_study(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Both recovery models over the providers whose own returns show complete employment data.
+
+    The list follows from the data-quality returns on every run and takes the place of the
+    fixed one, so a provider whose returns become too sparse drops out.
+    """
+    complete = [r["OrgID_Provider"] for r in dq_dashboard_providers(spark, source_dir).collect()]
+    if not complete:
+        raise L.ModelFitError("no provider has complete enough employment data in its returns")
+    rows = _base_rows(spark, source_dir, cfg.with_(providers=tuple(sorted(complete))))
+    design = cut_lineage(L.design_table(rows, ["OrgID_Provider"], PREDICTORS, LABEL))
+    providers = design.select("OrgID_Provider").distinct().count()
+    out = []
+    for variant, with_treatment in VARIANTS.items():
+        fit = fit_scaled_model(design, predictors(with_treatment), cfg, design=design).fit
+        out += [(variant, name, float(b), float(se), int(round(fit.n_obs)), providers)
+                for name, b, se in zip(fit.names, fit.coefficients, fit.std_errors)]
+    return local_table(spark, out, "variant string, predictor string, coefficient double, std_error double, "
+                                   "n_obs bigint, providers bigint")
+
+
 FACTORS = tuple(p for p in PREDICTORS if p != "indices_converted")
 CONFOUNDERS = ("age_groups", "gender_groups", "Ethnicity", "PrimaryPresentingComplaint", "indices_converted",
                "OrgID_Provider")

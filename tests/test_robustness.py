@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from outcomelab.config import StudyConfig
 from outcomelab.operators.evaluation import area_under_curve
 from outcomelab.operators.cohort import LABEL, PREDICTORS, TREATMENT_FACTORS
+from outcomelab.operators.logit import ModelFitError
 from outcomelab.plans import robustness as R
 from outcomelab.plans.cohort import cohort_base
+from outcomelab.plans.reports import dq_dashboard_providers
 
 SEVEN = [p for p in PREDICTORS if p not in TREATMENT_FACTORS]
 
@@ -120,3 +122,23 @@ def test_confounder_ratios_by_hand(spark, sf001, monkeypatch):
     for r in got:
         assert (r["strata"], r["crude_odds_ratio"], r["adjusted_odds_ratio"]) == (
             2, pytest.approx(9 * 9 / (6 * 6)), pytest.approx(1.0))
+
+
+def test_study_of_complete_providers(spark, sf001, monkeypatch):
+    complete = {r["OrgID_Provider"] for r in dq_dashboard_providers(spark, sf001).collect()}
+    base = cohort_base(spark, sf001, StudyConfig(providers=tuple(complete))).where(
+        "indices_converted BETWEEN 1 AND 10").select("OrgID_Provider", LABEL, *PREDICTORS).toPandas()
+    got = {(r["variant"], r["predictor"]): r for r in R.complete_provider_study(spark, sf001).collect()}
+    assert len(got) == 16
+    for variant, names in (("without_treatment", SEVEN), ("with_treatment", list(PREDICTORS))):
+        x, _ = scaled(base, base, names)
+        b, covariance, _ = fit(x, base[LABEL].to_numpy(float))
+        for i, name in enumerate(names):
+            r = got[variant, name]
+            assert (r["n_obs"], r["providers"]) == (len(base), base["OrgID_Provider"].nunique())
+            assert r["coefficient"] == pytest.approx(b[i], abs=1e-7)
+            assert r["std_error"] == pytest.approx(np.sqrt(covariance[i, i]), abs=1e-7)
+
+    monkeypatch.setattr(R, "dq_dashboard_providers", lambda *_: spark.createDataFrame([], "OrgID_Provider string"))
+    with pytest.raises(ModelFitError, match="no provider"):
+        R.complete_provider_study(spark, sf001)

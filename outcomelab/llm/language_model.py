@@ -8,20 +8,19 @@ endings of the two words before (n-gram), the word before that and the ending of
 three back (skips). The last is the maximum-likelihood model over counts, with the share
 of words seen once set aside for a word never seen.
 
-The softmax models have a fixed size and so say what holds for many histories at once. What
-followed each single history is counted besides, without a limit: the class after the word
-before (n-gram), the slot after its class and the word before that (skip). The softmax
-models count there as ``PRIOR`` further observations, so that the counts decide for a history
-met often and the softmax models for a new one.
+The softmax models have a row of weights per bucket of hashed features. The number of buckets
+grows with the square root of the number of different words, so a larger corpus teaches more
+about single histories while the model still fits in a task.
 
 Training runs in rounds. In each, every task takes gradient steps over its part of the
-texts; the steps are then averaged per feature, weighted by how often a task met it. Each
-training text is used once. Counts cover every training text; those of rare words and histories are
-joined by shuffles, and only those frequent enough to be few are sent to all executors.
+texts; the steps are then combined per feature by how often each task met it. Each
+training text is used once. Counts cover every training text; those of rare words are
+joined by a shuffle, and only those frequent enough to be few are sent to all executors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,16 +36,18 @@ from outcomelab.session import cut_lineage
 from outcomelab.sources.tables import raw_table
 
 CLASSES = SLOTS = 32
-BITS = 15
+#: Feature buckets of each softmax model per square root of the number of different words.
+BUCKETS_PER_ROOT = 100
+LEAST_BITS = 17
+#: Observations of a feature in a task that move it half of the way to where it would settle.
+HALFWAY = 20.0
 ROUNDS = 2
 BATCH = 8192
 RATE = 0.6
-#: Weight of the softmax models against the counts of a single history, in observations.
-PRIOR = 8.0
 #: A word is frequent when it makes up at least one in so many training tokens, so there
-#: are never more frequent words than this, nor histories of one kind.
+#: are never more frequent words than this.
 FREQUENT_WORDS = 1_000_000
-#: Words and histories counted together in a task before they are handed to the shuffle.
+#: Words counted together in a task before they are handed to the shuffle.
 COUNTED_TOGETHER = 3_000_000
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -96,27 +97,28 @@ def tokenize(texts: Texts, with_features: bool = True) -> Tokens:
     return out
 
 
-def history_keys(tokens: Tokens) -> np.ndarray:
-    """Hashes for each token: its two histories, then both with what followed them."""
-    kind, slot = (part.astype(np.uint64) + np.uint64(1) for part in np.divmod(tokens.leaf, SLOTS))
-    before, skipped = tokens.features[1], mix(tokens.features[3] ^ kind)
-    return np.stack([before, skipped, mix(before + (kind << np.uint64(32))),
-                     mix(skipped + (slot << np.uint64(32)))])
+def bits_for(kinds: int) -> int:
+    """Buckets of each softmax model, as a power of two, for so many different words."""
+    return max(LEAST_BITS, math.ceil(math.log2(BUCKETS_PER_ROOT * math.sqrt(max(kinds, 1)))))
 
 
 class SoftmaxLayers:
     """Weights of both softmax models, one row per feature bucket of each."""
 
-    def __init__(self, weights: np.ndarray | None = None):
-        self.weights = (np.zeros((2 << BITS, CLASSES), dtype=np.float32)
-                        if weights is None else weights)
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+        self.bits = len(weights).bit_length() - 2
+
+    @classmethod
+    def blank(cls, bits: int) -> SoftmaxLayers:
+        return cls(np.zeros((2 << bits, CLASSES), dtype=np.float32))
 
     def buckets(self, features: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
         """Rows of the class model, or of the slot model where ``classes`` are given."""
         if classes is None:
-            return (features >> np.uint64(64 - BITS)).astype(np.int64)
+            return (features >> np.uint64(64 - self.bits)).astype(np.int64)
         own = mix(features + classes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        return (own >> np.uint64(64 - BITS)).astype(np.int64) + (1 << BITS)
+        return (own >> np.uint64(64 - self.bits)).astype(np.int64) + (1 << self.bits)
 
     def probabilities(self, buckets: np.ndarray) -> np.ndarray:
         total = self.weights[buckets[0]]
@@ -139,6 +141,12 @@ class SoftmaxLayers:
         return np.maximum(out, 1e-15)
 
 
+def in_order(buckets: np.ndarray) -> np.ndarray:
+    """Stable order of values below 2**32, by two sorts of 16 bits, which NumPy does fastest."""
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")
+    return order[np.argsort((buckets[order] >> 16).astype(np.uint16), kind="stable")]
+
+
 def _train(start: np.ndarray):
     """Gradient steps over one task's texts; gives each met feature's step and its weight."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +163,7 @@ def _train(start: np.ndarray):
                     error = model.probabilities(buckets)
                     error[np.arange(len(target)), target] -= 1
                     for row in buckets:
-                        order = np.argsort(row.astype(np.uint16), kind="stable")
+                        order = in_order(row)
                         own = row[order]
                         begin = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
                         own = own[begin]
@@ -165,33 +173,39 @@ def _train(start: np.ndarray):
                         model.weights[own] -= RATE * step / np.sqrt(squares[own])[:, None]
                         met[own] += n
         seen = np.flatnonzero(met)
-        steps = (model.weights[seen] - start[seen]) * met[seen, None]
+        steps = (model.weights[seen] - start[seen]).astype(np.float16)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(met[seen]),
-             pa.array([s.tobytes() for s in steps.astype(np.float32)], type=pa.binary())],
+            [pa.array(seen), pa.array(met[seen]), pa.array([s.tobytes() for s in steps], type=pa.binary())],
             ["bucket", "n", "step"])
     return run
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums steps per feature over all rows of a partition, in constant memory."""
-    total = np.zeros((2 << BITS, CLASSES))
-    met = np.zeros(2 << BITS, dtype=np.int64)
-    for batch in batches:
-        if batch.num_rows:
-            at = batch.column("bucket").to_numpy()
-            steps = np.frombuffer(b"".join(batch.column("step").to_pylist()), dtype=np.float32)
-            np.add.at(total, at, steps.reshape(-1, CLASSES))
-            np.add.at(met, at, batch.column("n").to_numpy())
-    seen = np.flatnonzero(met)
-    mean = (total[seen] / met[seen, None]).astype(np.float32)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(seen), pa.array([m.tobytes() for m in mean], type=pa.binary())], ["bucket", "step"])
+def _add_up(size: int):
+    """Combines the tasks' steps of each feature in a partition; all of them as one row.
+
+    A task that met a feature ``n`` times has gone about n / (n + HALFWAY) of the way. So steps
+    from few observations add up, and those from many are averaged.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, CLASSES), dtype=np.float32)
+        met = np.zeros(size, dtype=np.float32)
+        for batch in batches:
+            if batch.num_rows:
+                at, n = (batch.column(name).to_numpy() for name in ("bucket", "n"))
+                steps = np.frombuffer(b"".join(batch.column("step").to_pylist()), dtype=np.float16)
+                np.add.at(total, at, steps.reshape(-1, CLASSES) * (n + HALFWAY).astype(np.float32)[:, None])
+                np.add.at(met, at, n)
+        seen = np.flatnonzero(met)
+        mean = (total[seen] / (met[seen, None] + HALFWAY)).astype(np.float16)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([seen.astype(np.int32).tobytes()], pa.binary()), pa.array([mean.tobytes()], pa.binary())],
+            ["buckets", "steps"])
+    return run
 
 
-def starting_layers(leaf_totals: np.ndarray) -> SoftmaxLayers:
+def starting_layers(leaf_totals: np.ndarray, bits: int) -> SoftmaxLayers:
     """Models that know how frequent classes and slots are, but nothing of the history."""
-    model = SoftmaxLayers()
+    model = SoftmaxLayers.blank(bits)
     counts = leaf_totals.reshape(CLASSES, SLOTS)
     always = np.zeros(CLASSES, dtype=np.uint64)
     model.weights[model.buckets(always, np.arange(CLASSES))] = np.log(
@@ -200,50 +214,44 @@ def starting_layers(leaf_totals: np.ndarray) -> SoftmaxLayers:
     return model
 
 
-def fit_layers(docs: DataFrame, leaf_totals: np.ndarray) -> SoftmaxLayers:
+def fit_layers(docs: DataFrame, leaf_totals: np.ndarray, bits: int) -> SoftmaxLayers:
     """Fit both softmax models on all texts of ``docs``, each text in one round."""
-    weights = starting_layers(leaf_totals).weights
+    weights = starting_layers(leaf_totals, bits).weights
     for k in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k)
         steps = (part.select("text").mapInArrow(_train(weights), "bucket bigint, n bigint, step binary")
-                 .repartition(8, "bucket").mapInArrow(_add_up, "bucket bigint, step binary"))
+                 .repartition("bucket").mapInArrow(_add_up(len(weights)), "buckets binary, steps binary"))
         for row in steps.toLocalIterator():
-            weights[row["bucket"]] += np.frombuffer(row["step"], dtype=np.float32)
+            weights[np.frombuffer(row["buckets"], dtype=np.int32)] += np.frombuffer(
+                row["steps"], dtype=np.float16).reshape(-1, CLASSES)
     return SoftmaxLayers(weights)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token`` (hash), ``leaf`` and count ``n`` of every token of all texts.
-
-    The keys of all histories are counted likewise, with ``leaf`` -1.
-    """
+    """``token`` (hash), ``leaf`` and count ``n`` of every token of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-            hashes, leaf, histories = (np.concatenate(p) for p in zip(*parts))
+        def summed(parts: list[tuple]) -> pa.RecordBatch:
+            hashes, leaf = (np.concatenate(p) for p in zip(*parts))
             keys, at, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), pa.array(leaf[at].astype(np.int32)), pa.array(n)],
                 ["token", "leaf", "n"])
-            keys, n = np.unique(histories, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), -1, np.int32)), pa.array(n)],
-                ["token", "leaf", "n"])
         held: list[tuple] = []
         for _, texts in blocks(batches):
-            tokens = tokenize(texts)
-            held.append((tokens.hashes, tokens.leaf, history_keys(tokens).ravel()))
-            if sum(len(p[0]) + len(p[2]) for p in held) > COUNTED_TOGETHER:
-                yield from summed(held)
+            tokens = tokenize(texts, with_features=False)
+            held.append((tokens.hashes, tokens.leaf))
+            if sum(len(hashes) for hashes, _ in held) > COUNTED_TOGETHER:
+                yield summed(held)
                 held = []
         if held:
-            yield from summed(held)
+            yield summed(held)
     return (docs.select("text").mapInArrow(count, "token bigint, leaf int, n bigint")
             .groupBy("token").agg(F.max("leaf").alias("leaf"), F.sum("n").alias("n")))
 
 
 @dataclass
 class WordModel:
-    """Everything that scoring a text needs, but for the counts of rare words and histories."""
+    """Everything that scoring a text needs, but for the counts of rare words."""
 
     layers: SoftmaxLayers
     total: int
@@ -266,23 +274,26 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Without training texts every token is unseen and has the base score 0.
     """
     counts = cut_lineage(count_tokens(training))
-    per_leaf = counts.filter("leaf >= 0").groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"),
-                                          F.count(F.when(F.col("n") == 1, 1)).alias("once")).collect()
+    per_leaf = counts.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"),
+                                          F.count_if(F.col("n") == 1).alias("once")).collect()
     total, kinds = sum(r["n"] for r in per_leaf), sum(r["kinds"] for r in per_leaf)
     leaf_totals = np.ones(CLASSES * SLOTS)
     for r in per_leaf:
         leaf_totals[r["leaf"]] = r["n"]
     unseen = (sum(r["once"] for r in per_leaf) + 1) / (total + 2) if total else 1.0
     frequent = counts.filter(F.col("n") * FREQUENT_WORDS >= total).toPandas()
-    model = WordModel(fit_layers(training, leaf_totals), total, kinds, unseen, leaf_totals,
+    model = WordModel(fit_layers(training, leaf_totals, bits_for(kinds)), total, kinds, unseen, leaf_totals,
                       HashIndex(frequent["token"].to_numpy(np.int64).view(np.uint64)),
                       frequent["n"].to_numpy(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["row", "doc_id", "token", "times", "n_tokens", "n_known", "base", "score", "scale"]
-    kinds_of = "row bigint, doc_id bigint, token bigint, times int, n_tokens bigint, n_known bigint, " \
-               "base double, score double, scale double"
+    names = ["row", "doc_id", "token", "n_tokens", "n_known", "base", "score"]
+    kinds_of = "row bigint, doc_id bigint, token bigint, n_tokens bigint, n_known bigint, base double, score double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with what is known in the task, and one per rare word for the join.
+
+        A text's row has a random token, so that these rows spread over the join's partitions.
+        """
         own = shared.value
         for batch, texts in blocks(batches):
             tokens = tokenize(texts)
@@ -291,46 +302,31 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             n = np.where(known, np.append(own.frequent, 1)[at], 1)
             within = np.where(known, own.log10_known(n, tokens.leaf), 0.0) if own.total else 0.0
             row = batch.column("row").to_numpy()
-            chances = own.layers.chances(tokens)
-            keys = history_keys(tokens)
-            # A count n changes the log probability by the sign of scale x log10(1 + n |scale|).
-            scale = np.concatenate([np.full(chances.shape, -1 / PRIOR), 1 / (PRIOR * chances)])
-            place = own.index.find(keys.ravel()).reshape(keys.shape)
-            counted = np.where(place >= 0, np.append(own.frequent, 0)[place], 0)
-            history = (np.sign(scale) * np.log10(1 + counted * np.abs(scale))).sum(axis=0)
+            chances = np.log10(own.layers.chances(tokens)).sum(axis=0)
             yield pa.RecordBatch.from_arrays([
                 pa.array(row), batch.column("doc_id"), pa.array(mix(row.view(np.uint64)).view(np.int64)),
-                pa.array(np.zeros(len(row), np.int32)), pa.array(np.diff(tokens.first)),
-                pa.array(per_text_sums(known, tokens.first)),
+                pa.array(np.diff(tokens.first)), pa.array(per_text_sums(known, tokens.first)),
                 pa.array(per_text_sums(np.where(known, np.log10(n + 1.0), 0.0), tokens.first)),
-                pa.array(per_text_sums(np.log10(chances).sum(axis=0) + history + within, tokens.first)),
-                pa.array(np.zeros(len(row)))], names)
-            owner = np.repeat(row, np.diff(tokens.first))
-            for rare, hashes, times, by in (
-                    (~known, tokens.hashes, 1, np.zeros(len(known))),
-                    *((place[k] < 0, keys[k], 0, scale[k]) for k in range(len(keys)))):
-                n = int(rare.sum())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(owner[rare]), pa.nulls(n, pa.int64()),
-                    pa.array(hashes[rare].view(np.int64)), pa.array(np.full(n, times, np.int32)),
-                    *(pa.array(np.zeros(n, t)) for t in (np.int64, np.int64, float, float)),
-                    pa.array(by[rare])], names)
+                pa.array(per_text_sums(chances + within, tokens.first))], names)
+            rare = tokens.hashes[~known].view(np.int64)
+            owner = np.repeat(row, np.diff(tokens.first))[~known]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owner), pa.nulls(len(rare), pa.int64()), pa.array(rare),
+                 *(pa.nulls(len(rare), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+                names)
 
     totals = F.array(*[F.lit(float(t)) for t in leaf_totals])
     rare = counts.filter(F.col("n") * FREQUENT_WORDS < total).select(
         "token", F.col("n").alias("count"),
-        F.log10(F.lit(1 - unseen) * F.col("n") / 
-                F.element_at(totals, F.greatest("leaf", F.lit(0)) + 1)).alias("known"))
+        F.log10(F.lit(1 - unseen) * F.col("n") / F.element_at(totals, F.col("leaf") + 1)).alias("known"))
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
-                        "text").mapInArrow(score, kinds_of).join(rare, "token", "left")
-    found = F.col("times") * F.when(F.col("count").isNotNull(), 1).otherwise(0)
-    summed = parts.groupBy("row").agg(
+                        "text").mapInArrow(score, kinds_of)
+    word, found = F.col("n_tokens").isNull(), F.coalesce("count", F.lit(0))
+    summed = parts.join(rare, "token", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + found).alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("base"),
-        F.sum(F.col("score") + F.col("times") * F.coalesce("known", F.log10(F.lit(unseen)))
-              + F.signum("scale") * F.log10(1 + F.coalesce("count", F.lit(0)) * F.abs("scale"))
-              ).alias("score"))
+        F.sum(F.when(word, F.signum(found)).otherwise(F.col("n_known"))).cast("bigint").alias("n_known"),
+        F.sum(F.when(word, F.log10(found + 1)).otherwise(F.col("base"))).alias("base"),
+        F.sum(F.when(word, F.coalesce("known", F.log10(F.lit(unseen)))).otherwise(F.col("score"))).alias("score"))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),

@@ -4,9 +4,9 @@ A word belongs to one of ``CLASSES`` classes by its ending and to one of ``SLOTS
 of its class by its beginning. The model factors a word's probability into class given
 history, slot given class and history, and word within the slot. The first two are
 softmax models over hashed features of the history: the word before (n-gram), the
-endings of the two words before (n-gram), the word before that and the ending of the one
-three back (skips). The last is the maximum-likelihood model over counts, with the share
-of words seen once set aside for a word never seen.
+endings of the two words before (n-gram) and the word before the last one (skip). The last
+is the maximum-likelihood model over counts, with the share of words seen once set aside
+for a word never seen.
 
 The softmax models have a row of weights per bucket of hashed features. The number of buckets
 grows with the square root of the number of different words, so a larger corpus teaches more
@@ -37,8 +37,10 @@ from outcomelab.sources.tables import raw_table
 
 CLASSES = SLOTS = 32
 #: Feature buckets of each softmax model per square root of the number of different words.
-BUCKETS_PER_ROOT = 100
+BUCKETS_PER_ROOT = 50
 LEAST_BITS = 17
+#: Tokens that a training task takes in for each row of weights.
+TOKENS_PER_ROW = 100
 #: Observations of a feature in a task that move it half of the way to where it would settle.
 HALFWAY = 20.0
 ROUNDS = 2
@@ -51,7 +53,7 @@ FREQUENT_WORDS = 1_000_000
 COUNTED_TOGETHER = 3_000_000
 
 END = np.uint64(0x5851F42D4C957F2D)
-_FEATURES = 5
+_FEATURES = 4
 
 
 @dataclass
@@ -90,7 +92,7 @@ def tokenize(texts: Texts, with_features: bool = True) -> Tokens:
             return shifted
         ends = np.full(n, END, dtype=np.uint64)
         ends[place] = ending
-        history = (back(hashes, 1), mix(back(ends, 1)) + back(ends, 2), back(hashes, 2), back(ends, 3))
+        history = (back(hashes, 1), mix(back(ends, 1)) + back(ends, 2), back(hashes, 2))
         out.features = np.zeros((_FEATURES, n), dtype=np.uint64)
         for k, value in enumerate(history, 1):
             out.features[k] = mix(value + np.uint64(k << 40))
@@ -121,9 +123,9 @@ class SoftmaxLayers:
         return (own >> np.uint64(64 - self.bits)).astype(np.int64) + (1 << self.bits)
 
     def probabilities(self, buckets: np.ndarray) -> np.ndarray:
-        total = self.weights[buckets[0]]
+        total = self.weights.take(buckets[0], axis=0)
         for row in buckets[1:]:
-            total += self.weights[row]
+            total += self.weights.take(row, axis=0)
         np.exp(total - total.max(axis=1, keepdims=True), out=total)
         total /= total.sum(axis=1, keepdims=True)
         return total
@@ -167,10 +169,15 @@ def _train(start: np.ndarray):
                         own = row[order]
                         begin = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
                         own = own[begin]
-                        step = np.add.reduceat(error[order], begin, axis=0)
                         n = np.diff(np.append(begin, len(row)))
+                        # Most features occur once in a batch; only the others are summed.
+                        step, many = error.take(order[begin], axis=0), n > 1
+                        if many.any():
+                            step[many] = np.add.reduceat(error.take(order[np.repeat(many, n)], axis=0),
+                                                         np.cumsum(n[many]) - n[many], axis=0)
                         squares[own] += np.einsum("ij,ij->i", step, step)
-                        model.weights[own] -= RATE * step / np.sqrt(squares[own])[:, None]
+                        step *= (RATE / np.sqrt(squares[own]))[:, None]
+                        model.weights[own] = model.weights.take(own, axis=0) - step
                         met[own] += n
         seen = np.flatnonzero(met)
         steps = (model.weights[seen] - start[seen]).astype(np.float16)
@@ -215,11 +222,17 @@ def starting_layers(leaf_totals: np.ndarray, bits: int) -> SoftmaxLayers:
 
 
 def fit_layers(docs: DataFrame, leaf_totals: np.ndarray, bits: int) -> SoftmaxLayers:
-    """Fit both softmax models on all texts of ``docs``, each text in one round."""
+    """Fit both softmax models on all texts of ``docs``, each text in one round.
+
+    A task hands over up to one step per row of the models, so it should take in several times
+    as many tokens: there are no more tasks than that allows, but one for each core at least.
+    """
     weights = starting_layers(leaf_totals, bits).weights
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism,
+                int(leaf_totals.sum()) // (TOKENS_PER_ROW * len(weights)))
     for k in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k)
-        steps = (part.select("text").mapInArrow(_train(weights), "bucket bigint, n bigint, step binary")
+        steps = (part.select("text").coalesce(tasks).mapInArrow(_train(weights), "bucket bigint, n bigint, step binary")
                  .repartition("bucket").mapInArrow(_add_up(len(weights)), "buckets binary, steps binary"))
         for row in steps.toLocalIterator():
             weights[np.frombuffer(row["buckets"], dtype=np.int32)] += np.frombuffer(

@@ -180,10 +180,13 @@ def _train(start: np.ndarray):
                         model.weights[own] = model.weights.take(own, axis=0) - step
                         met[own] += n
         seen = np.flatnonzero(met)
-        steps = (model.weights[seen] - start[seen]).astype(np.float16)
+        steps = model.weights[seen] - start[seen]
+        # A step travels as whole 127ths of its largest part, which halves the shuffle.
+        unit = np.maximum(np.abs(steps).max(axis=1, initial=0), 1e-9) / np.float32(127)
+        whole = np.rint(steps / unit[:, None]).astype(np.int8)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(met[seen]), pa.array([s.tobytes() for s in steps], type=pa.binary())],
-            ["bucket", "n", "step"])
+            [pa.array(seen), pa.array(met[seen]), pa.array(unit),
+             pa.array([s.tobytes() for s in whole], type=pa.binary())], ["bucket", "n", "unit", "step"])
     return run
 
 
@@ -198,9 +201,10 @@ def _add_up(size: int):
         met = np.zeros(size, dtype=np.float32)
         for batch in batches:
             if batch.num_rows:
-                at, n = (batch.column(name).to_numpy() for name in ("bucket", "n"))
-                steps = np.frombuffer(b"".join(batch.column("step").to_pylist()), dtype=np.float16)
-                np.add.at(total, at, steps.reshape(-1, CLASSES) * (n + HALFWAY).astype(np.float32)[:, None])
+                at, n, unit = (batch.column(name).to_numpy() for name in ("bucket", "n", "unit"))
+                steps = np.frombuffer(b"".join(batch.column("step").to_pylist()), dtype=np.int8)
+                weight = (unit * (n + HALFWAY)).astype(np.float32)
+                np.add.at(total, at, steps.reshape(-1, CLASSES) * weight[:, None])
                 np.add.at(met, at, n)
         seen = np.flatnonzero(met)
         mean = (total[seen] / (met[seen, None] + HALFWAY)).astype(np.float16)
@@ -232,7 +236,8 @@ def fit_layers(docs: DataFrame, leaf_totals: np.ndarray, bits: int) -> SoftmaxLa
                 int(leaf_totals.sum()) // (TOKENS_PER_ROW * len(weights)))
     for k in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k)
-        steps = (part.select("text").coalesce(tasks).mapInArrow(_train(weights), "bucket bigint, n bigint, step binary")
+        steps = (part.select("text").coalesce(tasks)
+                 .mapInArrow(_train(weights), "bucket bigint, n bigint, unit float, step binary")
                  .repartition("bucket").mapInArrow(_add_up(len(weights)), "buckets binary, steps binary"))
         for row in steps.toLocalIterator():
             weights[np.frombuffer(row["buckets"], dtype=np.int32)] += np.frombuffer(

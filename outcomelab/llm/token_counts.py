@@ -127,6 +127,8 @@ def count_edited(docs: DataFrame, tokenizer: str, edits: str = "edits") -> DataF
     ``edits`` is an array of structs (start, stop, text), applied in order, each to the text
     that the former left. Also returned: the characters of the edited text and those that
     were encoded again. A null text counts as empty, null edits as none.
+    A null ``start`` is the text's beginning, a null ``stop`` removes nothing, and a null ``text``
+    inserts nothing.
     """
     def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = shared_encoder(tokenizer)
@@ -137,7 +139,10 @@ def count_edited(docs: DataFrame, tokenizer: str, edits: str = "edits") -> DataF
                                            changes.slice(at, len(part)).to_pylist()):
                     edited, before = EditedText(text or "", tree, encoder), tree.total
                     for edit in own or ():
-                        edited.replace(edit["start"], edit["stop"], edit["text"] or "")
+                        if edit is not None:
+                            start = edit["start"] or 0
+                            stop = start if edit["stop"] is None else edit["stop"]
+                            edited.replace(start, stop, edit["text"] or "")
                     out.append((before, edited.tree.total, len(edited.text), edited.reencoded))
                 at += len(part)
             names = ("n_tokens", "n_tokens_edited", "n_chars_edited", "n_reencoded")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.llm import rows
 from outcomelab.llm.components import connected_components
+from outcomelab.llm.members import possible_rows
 from outcomelab.llm.text import (find_words, later_copies, mix, per_text_sums, sequence_hashes,
                                  span_hashes, texts_of)
 from outcomelab.llm.udfs import by_block
@@ -50,8 +51,6 @@ SHORT, PARTNERS, STRETCH = 16, 8, 1024
 #: In the second pass, sets outside a list's largest component with about so many shingles
 #: meet others with about so many in one group.
 ASKING, ASKED = 50_000, 400_000
-#: Up to so many candidate documents are sent to every executor to pick out their texts.
-BROADCAST_DOCUMENTS = 1_000_000
 
 _SIGNATURE = ("struct<n_shingles: bigint, set_sum: bigint, set_mix: bigint, signature: array<int>,"
               " minima: binary>")
@@ -253,16 +252,19 @@ def _links_between(group: pa.Table, search: Search) -> pa.Table:
 
 
 def full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set`` and all ``shingles`` of the ``wanted`` sets, read from one text of each."""
+    """``set`` and all ``shingles`` of the ``wanted`` sets, read from one text of each.
+
+    Texts that aren't wanted are left out before the join, so they don't move.
+    """
     wanted = cut_lineage(wanted.select("set").distinct().join(sets.select("set", "text_sha256"), "set"))
-    small = wanted.count() <= BROADCAST_DOCUMENTS
     whole = by_block(lambda column: pa.ListArray.from_arrays(
         pa.array((found := shingles(column))[1], pa.int32()), pa.array(found[0].view(np.int64))),
         "array<bigint>")
+    digested = docs.select("text", rows.text_digest(F.col("text")).alias("text_sha256"))
     return cut_lineage(
-        docs.select("text", rows.text_digest(F.col("text")).alias("text_sha256"))
-        .join(F.broadcast(wanted) if small else wanted, "text_sha256")
-        .dropDuplicates(["set"]).select("set", whole("text").alias("shingles")))
+        possible_rows(digested, F.col("text_sha256"), wanted.select(F.col("text_sha256").alias("key")))
+        .join(wanted, "text_sha256").dropDuplicates(["text_sha256"])
+        .select("set", whole("text").alias("shingles")))
 
 
 def links_between_components(docs: DataFrame, lists: DataFrame, sets: DataFrame,

@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outcomelab.llm.members import split_rows
 from outcomelab.llm.text import (Texts, WHITE, blocks, find_words, gram_buckets, later_copies,
                                  per_text_sums, repeated, sequence_hashes, span_hashes, texts_of)
 from outcomelab.llm.udfs import by_block
+from outcomelab.session import cut_lineage
 from outcomelab.sources.tables import raw_table
 
 GRAM, BITS = 3, 16
 #: Mean log ratio (natural logarithm) that a text must reach.
 THRESHOLD = -0.5
-#: Up to so many trusted ids are sent to every executor, so that no text is moved for them.
-BROADCAST_DOCUMENTS = 1_000_000
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -126,11 +126,14 @@ def judge(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of all documents labelled as good."""
-    trusted = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    small = trusted.count() <= BROADCAST_DOCUMENTS
-    return docs.select("doc_id", "text").join(F.broadcast(trusted) if small else trusted,
-                                              "doc_id", "left_semi")
+    """Texts of all documents labelled as good, picked without moving any text."""
+    named = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    ids = cut_lineage(named.select(F.col("doc_id").alias("key")).distinct().join(
+        labels.filter("quality = 1").select(F.col("doc_id").alias("key"), F.lit(True).alias("good")).distinct(),
+        "key", "left"))
+    trusted, _ = split_rows(named, F.col("doc_id"), ids.filter("good").select("key"),
+                            ids.filter("good IS NULL").select("key"))
+    return trusted
 
 
 def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outcomelab.llm.members import split_rows
+from outcomelab.session import cut_lineage
+
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """True for documents of one fold: CRC-32 of the id as text, modulo ``folds``.
@@ -21,21 +24,26 @@ def text_digest(text: Column) -> Column:
 
 
 def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that ``decisions`` (doc_id, text_sha256, kept) keep.
+    """Rows of ``docs`` that ``decisions`` (doc_id, text_sha256, kept; one per row) keep.
 
     Rows are matched on id and text, so a repeated id with different texts is decided
-    text by text. Of wholly equal (id, text) rows one stays. All columns are returned as
-    they came, whatever their names.
+    text by text. Of rows equal in both one stays, the first by its other columns as JSON.
+    All columns are returned as they came, whatever their names and types. Texts stay where
+    they are, but for those of such repeated rows.
     """
     names = docs.columns
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
-    doc_id, text = (plain[f"c{names.index(c)}"] for c in ("doc_id", "text"))
-    kept = (decisions.filter("kept").select(F.col("doc_id").alias("kept_id"),
-                                            F.col("text_sha256").alias("kept_text")).distinct())
-    tagged = plain.withColumn("own_text", text_digest(text))
-    joined = tagged.join(kept, doc_id.eqNullSafe(F.col("kept_id"))
-                         & (F.col("own_text") == F.col("kept_text")), "left_semi")
-    again = Window.partitionBy(doc_id, "own_text").orderBy(
-        *[f"c{i}" for i, c in enumerate(names) if c not in ("doc_id", "text")] or [doc_id])
-    return (joined.withColumn("again", F.row_number().over(again)).filter("again = 1")
-            .select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)]))
+    doc_id, text = (f"c{names.index(c)}" for c in ("doc_id", "text"))
+    own = F.concat_ws(":", F.col(doc_id).cast("string"), text_digest(F.col(text)))
+    keys = cut_lineage(
+        decisions.groupBy(F.concat_ws(":", F.col("doc_id").cast("string"), "text_sha256").alias("key"))
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
+    staying = keys.filter("kept")
+    left, _ = split_rows(plain, own, staying.select("key"), keys.filter("NOT kept").select("key"))
+    if not (repeated := staying.filter("n > 1").select("key")).isEmpty():
+        left, again = split_rows(left, own, staying.filter("n = 1").select("key"), repeated)
+        others = [c for c in plain.columns if c not in (doc_id, text)]
+        order = F.to_json(F.struct(*others)) if others else F.lit("")
+        one = again.groupBy(own.alias("key")).agg(F.min_by(F.struct(*plain.columns), order).alias("one"))
+        left = left.unionByName(one.select("one.*"))
+    return left.toDF(*names)

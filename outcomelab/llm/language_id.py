@@ -26,9 +26,8 @@ from outcomelab.sources.tables import raw_table
 #: The model is fitted on about so many labelled documents of each language, chosen by a hash
 #: of the id, or on all where a language has fewer.
 SAMPLE_DOCUMENTS = 8_000
-#: The model keeps so many words and n-grams of each length: those with the largest share in
-#: any one language, so that a rare language has its own.
-MODEL_WORDS, MODEL_GRAMS = 100_000, 50_000
+#: The model keeps every word and n-gram that the training documents have so often.
+LEAST_SEEN = 3
 LONGEST = 4
 UNDETERMINED = "und"
 
@@ -148,16 +147,12 @@ def fit_languages(labelled: DataFrame, at_most: int = SAMPLE_DOCUMENTS) -> Langu
         .mapInArrow(_count(languages), "language int, kind int, hash bigint, n bigint")
         .groupBy("kind", "hash")
         .agg(*[F.sum(F.when(F.col("language") == k, F.col("n")).otherwise(0)).alias(f"l{k}")
-               for k in range(len(languages))], F.sum("n").alias("n")).filter("n > 1"))
+               for k in range(len(languages))]).filter(
+            sum(F.col(f"l{k}") for k in range(len(languages))) >= LEAST_SEEN))
     own = [f"l{k}" for k in range(len(languages))]
-    totals = {r["kind"]: r for r in counted.groupBy("kind").agg(
-        *[F.sum(c).alias(c) for c in own]).collect()}
     kinds = []
     for kind in range(LONGEST + 1):
-        share = F.array_max(F.array(*[F.col(c) / float(max(1, totals[kind][c] if kind in totals else 0))
-                                      for c in own]))
-        table = (counted.filter(F.col("kind") == kind).orderBy(F.desc(share), "hash")
-                 .limit(MODEL_GRAMS if kind else MODEL_WORDS).toPandas())
+        table = counted.filter(F.col("kind") == kind).orderBy("hash").toPandas()
         counts = table[own].to_numpy(dtype=float).T
         smooth = 0.5
         logs = np.log((counts + smooth) / (counts.sum(axis=1, keepdims=True)
@@ -190,7 +185,10 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in a language that the labelled rows teach, columns unchanged."""
+    """The rows of ``docs`` whose text has a letter, columns unchanged; none without any labels.
+
+    A text in a language that no labelled row teaches counts as the most similar one taught.
+    """
     names = docs.columns
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumn(
         "text", F.col(f"c{names.index('text')}"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outcomelab.operators.cohort import EMPLOYMENT_COLUMNS, INDEX_COLUMNS
 from outcomelab.sources import schemas as S
 
 
@@ -27,6 +28,28 @@ def latest_index_records(index: DataFrame, *columns: str) -> DataFrame:
     return index.groupBy("LocalPatientID").agg(latest).select("LocalPatientID", "latest.*")
 
 
+def people(index: DataFrame, employment: DataFrame) -> DataFrame:
+    """One row per patient of the index: its latest record and its latest employment record, if any."""
+    latest = F.max_by(F.struct(*EMPLOYMENT_COLUMNS), "EmploymentID").alias("latest")
+    jobs = employment.groupBy("LocalPatientID").agg(latest).select("LocalPatientID", "latest.*")
+    return latest_index_records(index, *INDEX_COLUMNS).join(jobs, "LocalPatientID", "left")
+
+
+def join_people(rows: DataFrame, patients: DataFrame, hot: list[int], key: str) -> DataFrame:
+    """``rows`` left-joined to ``patients``, which has one row per ``LocalPatientID``.
+
+    Rows of the ``hot`` patients (``operators.cohort.hot_patients``) and rows without a patient
+    are dealt over all shuffle partitions by a hash of ``key``.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patient = F.col("LocalPatientID")
+    deal = F.when(patient.isNull() | patient.isin(hot), F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int"))
+    salts = F.when(patient.isin(hot), F.sequence(F.lit(0), F.lit(partitions - 1)))
+    return (rows.withColumn("_salt", F.coalesce(deal, F.lit(0)))
+            .join(patients.withColumn("_salt", F.explode(F.coalesce(salts, F.array(F.lit(0))))),
+                  ["LocalPatientID", "_salt"], "left").drop("_salt"))
+
+
 def identified_patient() -> Column:
     """The patient id, or NULL where it stands for many people."""
     return F.when(F.col("LocalPatientID") != S.PLACEHOLDER_PATIENT, F.col("LocalPatientID"))

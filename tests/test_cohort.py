@@ -8,7 +8,9 @@ import pytest
 
 from outcomelab.config import StudyConfig
 from outcomelab.operators import cohort as C
+from outcomelab.plans import access as PA
 from outcomelab.plans import cohort as PC
+from outcomelab.plans import intake as PI
 from outcomelab.plans import pathways as PW
 from outcomelab.plans import reconcile as PR
 from outcomelab.plans import reports as PP
@@ -92,7 +94,7 @@ def test_read_source_tables_report(spark, sf001):
 
 
 JOBS = {}
-for module in (PC, PP, PR, PW, PB):
+for module in (PC, PP, PR, PW, PB, PA, PI):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -111,7 +113,7 @@ ODD_JOBS = ["cohort_features", "cohort_funnel_counts", "provider_cohort_funnel",
             "dq_dashboard_providers", "duplicate_record_report", "join_fanout_report",
             "index_change_log", "code_value_profile", "segment_sizes", "provider_completeness",
             "employment_change", "return_after_discharge", "waiting_list_by_month",
-            "treatment_pathway_by_group"]
+            "treatment_pathway_by_group", "publishable_outcomes", "referral_intake"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

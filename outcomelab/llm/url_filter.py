@@ -21,9 +21,10 @@ from outcomelab.sources.tables import raw_table
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
 ORDER = 3
-#: An n-gram is kept when it makes up at least one in so many of its kind, so that each
-#: order has no more n-grams than this and the model can be sent to every executor.
-MODEL_GRAMS = 50_000
+#: An n-gram with a context is kept when it was seen so often, so more URLs always add some.
+LEAST_SEEN = 3
+#: A table of up to so many n-grams is sent to every executor; a larger one is joined by a shuffle.
+BROADCAST_GRAMS = 1_000_000
 #: Weight of the shorter context, in characters.
 PRIOR = 4.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,10 +73,10 @@ def fit_url_model(urls: DataFrame) -> list[DataFrame]:
                                        F.count("*").alias("kinds")).first()
     if not total["allow"] or not total["block"]:
         return []
-    least = (total["allow"] + total["block"]) / MODEL_GRAMS
     model, shorter = [], None
     for k in range(ORDER + 1):
-        own = counts.filter((F.col("k") == k) & (F.col("allow") + F.col("block") >= least))
+        own = counts.filter((F.col("k") == k)
+                            & (F.col("allow") + F.col("block") >= (LEAST_SEEN if k else 1)))
         if k == 0:
             chances = own.select("gram", *[((F.col(v) + 1) / (total[v] + total["kinds"] + 1)).alias(v)
                                            for v in ("allow", "block")])
@@ -100,8 +101,9 @@ def fit_url_model(urls: DataFrame) -> list[DataFrame]:
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``log_ratio`` of every row.
 
-    Equal rows are scored once and returned as often as they came. Without allowed or
-    without blocked URLs to learn from, a URL without a rule is allowed.
+    Equal rows are scored once and returned as often as they came. A null URL has an empty
+    host and path and is judged as such. Without allowed or without blocked URLs to learn
+    from, a URL without a rule is allowed.
     """
     def described(df: DataFrame) -> DataFrame:
         host, path = split_url(F.col("url"))
@@ -115,7 +117,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     if model:
         scored = _positions(described(distinct).select("page_id", "url", "copies", text))
         for k, table in enumerate(model):
-            scored = scored.join(F.broadcast(table), f"g{k}", "left")
+            small = table.count() <= BROADCAST_GRAMS
+            scored = scored.join(F.broadcast(table) if small else table, f"g{k}", "left")
         ratio = F.coalesce(*[f"r{k}" for k in range(ORDER, -1, -1)], F.lit(0.0))
         scored = scored.groupBy("page_id", "url", "copies").agg(F.avg(ratio).alias("log_ratio"))
         scored = cut_lineage(described(scored))

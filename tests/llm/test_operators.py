@@ -379,3 +379,44 @@ def test_operators_take_empty_tables(spark):
     assert chunk_codec.token_digests(none, tokenizer(WORD)).count() == 0
     assert language_model.score_texts(none, none).count() == 0
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def _markov_ratio(texts: dict[str, list[str]], text: str) -> float:
+    """The mean log ratio of the two character models, counted anew for each character."""
+    order = url_filter.ORDER
+    pad = {v: ["\x02" * order + t + "\x03" for t in own] for v, own in texts.items()}
+    seen = {v: Counter(t[i - k:i + 1] for t in own for i in range(order, len(t)) for k in range(order + 1))
+            for v, own in pad.items()}
+    letters = {g for own in seen.values() for g in own if len(g) == 1}
+
+    def chance(verdict: str, gram: str) -> float:
+        if len(gram) == 1:
+            total = sum(n for g, n in seen[verdict].items() if len(g) == 1)
+            return (seen[verdict][gram] + 1) / (total + len(letters) + 1)
+        after = sum(n for g, n in seen[verdict].items() if len(g) == len(gram) and g[:-1] == gram[:-1]
+                    and sum(own[g] for own in seen.values()) >= url_filter.LEAST_SEEN)
+        return ((seen[verdict][gram] + url_filter.PRIOR * chance(verdict, gram[1:]))
+                / (after + url_filter.PRIOR))
+
+    ratios, padded = [], "\x02" * order + text + "\x03"
+    for i in range(order, len(padded)):
+        known = [g for g in (padded[i - k:i + 1] for k in range(order, -1, -1))
+                 if sum(own[g] for own in seen.values()) >= (url_filter.LEAST_SEEN if len(g) > 1 else 1)]
+        ratios.append(math.log(chance("allow", known[0]) / chance("block", known[0])) if known else 0.0)
+    return sum(ratios) / len(ratios)
+
+
+@pytest.mark.parametrize("broadcast", [url_filter.BROADCAST_GRAMS, 5])
+def test_url_model_by_brute_force(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(url_filter, "BROADCAST_GRAMS", broadcast)
+    allowed = [f"news.org/story/{i}" for i in range(8)]
+    blocked = [f"shop.com/de/casino{i}" for i in range(7)]
+    free = ["a.net/story/1", "b.net/casino5", "c.net/é漢", ""]
+    texts = allowed + blocked + free
+    pages = spark.createDataFrame([(i, f"http://{t}" if t else None) for i, t in enumerate(texts)],
+                                  "page_id long, url string")
+    got = {r["page_id"]: r for r in url_filter.filter_urls(pages).collect()}
+    learned = {"allow": allowed, "block": blocked}
+    for i, text in enumerate(texts):
+        assert got[i]["log_ratio"] == pytest.approx(_markov_ratio(learned, text))
+    assert [got[15]["verdict"], got[16]["verdict"]] == ["allow", "block"]

@@ -50,6 +50,8 @@ if cloudpickle is not None:
 
 Z_95 = 1.959964
 INTERCEPT = "intercept"
+# How the message of a fit begins that failed because a predictor has one value alone.
+CONSTANT = "constant predictor"
 
 
 class ModelFitError(ValueError):
@@ -232,7 +234,7 @@ def fit_logit(design: DataFrame, group_cols: Sequence[str], features: Sequence[s
         const = [c for i, c in enumerate(features) if r[f"_lo{i}"] == r[f"_hi{i}"]
                  and (intercept or r[f"_lo{i}"] == 0)]
         if const:
-            fit.error = "constant predictor: " + ", ".join(const)
+            fit.error = f"{CONSTANT}: " + ", ".join(const)
             continue
         active[key] = np.zeros(k)
 

@@ -186,7 +186,7 @@ def univariate_logits(spark: SparkSession, source_dir: str, cfg: StudyConfig = D
 
     The nine-predictor design table is unpivoted to (predictor, x, label, weight) and
     re-aggregated, then all nine models are fitted in the same Newton passes. A
-    constant predictor gives NULL fitted values.
+    constant predictor gives NULL fitted values; any other failed fit ends the job.
     """
     rows = model_rows(spark, source_dir, cfg)
     design = L.design_table(rows, [], list(PREDICTORS), LABEL)
@@ -198,7 +198,8 @@ def univariate_logits(spark: SparkSession, source_dir: str, cfg: StudyConfig = D
     out = []
     for p in PREDICTORS:
         f = fits[(p,)]
-        if f.ok:
+        if f.ok or not f.error.startswith(L.CONSTANT):
+            f.raise_if_failed()
             out.append((p, float(f.coefficients[0]), float(f.coefficients[1]),
                         float(f.std_errors[1]), float(f.p_values[1]),
                         float(math.exp(f.coefficients[1])), int(round(f.n_obs))))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from outcomelab.config import StudyConfig
 from outcomelab.operators import logit as L
 from outcomelab.plans import models as M
 
@@ -158,3 +159,10 @@ def test_univariate_logits_match_independent_fits(spark, sf001):
         assert got[name]["coefficient"] == pytest.approx(b[1], abs=1e-8)
         assert got[name]["std_error"] == pytest.approx(se[1], abs=1e-8)
         assert got[name]["odds_ratio"] == pytest.approx(math.exp(b[1]), rel=1e-8)
+
+
+def test_univariate_logits_leave_out_constant_predictors_alone(spark, sf001):
+    got = {r["predictor"]: r for r in M.univariate_logits(spark, sf001, StudyConfig(deciles=(3,))).collect()}
+    assert got["indices_converted"]["coefficient"] is None and got["six_week_wait"]["coefficient"] is not None
+    with pytest.raises(L.ModelFitError, match="empty input"):
+        M.univariate_logits(spark, sf001, StudyConfig(deciles=(99,)))

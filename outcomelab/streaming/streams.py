@@ -129,7 +129,8 @@ def cohort_features_stream(spark: SparkSession, source_dir: str, cfg: StudyConfi
 
 def _snapshot_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        # Not coalesced: one task would then hold the running counts of every partition at once.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
     return write
 
 

@@ -65,3 +65,11 @@ def test_patient_side_table_is_bucketed_and_dropped_after_the_run(spark, sf0001,
     ST.monthly_recovery_stream(spark, sf0001, location=str(tmp_path / "m")).collect()
     left = [t.name for t in spark.catalog.listTables(db) if t.name.startswith("stream_patients_")]
     assert left == []
+
+
+def test_a_snapshot_is_one_file_but_computed_in_many_tasks(spark, tmp_path):
+    batch = spark.range(0, 40, 1, 4).withColumn("task", F.spark_partition_id())
+    ST._snapshot_writer(str(tmp_path))(batch, 0)
+    stored = ST.latest_snapshot(spark, str(tmp_path), batch.schema)
+    assert stored.count() == 40 and len(stored.inputFiles()) == 1
+    assert stored.select("task").distinct().count() == 4

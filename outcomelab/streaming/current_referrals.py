@@ -1,21 +1,27 @@
 """A stored table of every referral's current version, kept up to date by a stream.
 
-Returns are appended to the source's catalog table, in any order. The stored table is split
-into parts by a hash of the referral id, and a batch rewrites only the parts that it touches:
+Returns are appended to the source's catalog table, in any order. The rows of a batch are first
+stored as they came, so a batch costs no more than its own rows, however large the table is.
+At the end of a run all rows that arrived are merged into the table once. It is split into parts
+by a hash of the referral id, and only the parts that have new rows are written anew:
 
+    <location>/arrived/<batch's run>          the rows of a batch that isn't merged yet
     <location>/parts/<run>/current/part=<n>   the current version of each referral of the part
     <location>/parts/<run>/records/part=<n>   the record numbers of each referral, once each
-    <location>/published/batch=<id>           which run's folder holds each part as of that batch
-
-A batch starts from what the batch before it published and writes to a folder of its own. It
-takes effect when its list of parts is published, under its batch id. So a batch that is
-stopped and repeated gives the same table, and rows sent again change nothing: the record
-numbers show that they are known.
+    <location>/published/batch=<id>           which folders hold the table as of that batch
+    <location>/published/batch=<id>-merged    the same table, after its merge
+
+Readers see every published batch, merged or not. A batch starts from what was published before
+it and writes to a folder of its own. It takes effect when its list of folders is published,
+under its batch id. So a batch that is stopped and repeated gives the same table, and rows sent
+again change nothing: the record numbers show that they are known. A merge that is stopped is
+made up for by the next run.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,73 +34,113 @@ from outcomelab.sources import schemas as S
 from outcomelab.streaming.streams import default_location, file_system, referral_stream, run
 
 PUBLISHED = "part int, parts int, folder string"
+MERGED = "-merged"
 COLUMNS = [f.name for f in S.REFERRAL_SCHEMA if f.name != "ReferralID"]
 RECORDS = T.StructType([f for f in S.REFERRAL_SCHEMA if f.name in ("RecordNumber", "ReferralID")])
 STORED = T.StructType([S.REFERRAL_SCHEMA["ReferralID"], *[S.REFERRAL_SCHEMA[c] for c in COLUMNS],
                        T.StructField("versions", T.LongType())])
 
 
+@dataclass(frozen=True)
+class Published:
+    """The stored table as of a batch: its number of parts (0 before the first batch), the folder
+    of each part, and the folders of rows that aren't merged yet."""
+
+    batch: str = ""
+    parts: int = 0
+    merged: dict[int, str] = field(default_factory=dict)
+    arrived: tuple[str, ...] = ()
+
+
 def _part(parts: int) -> Column:
     return F.pmod(F.xxhash64("ReferralID"), F.lit(parts)).cast("int")
 
 
-def published(spark: SparkSession, location: str, before: int | None = None) -> dict[int, tuple[int, str]]:
-    """Number of parts and folder of each part, as of the last batch (``before`` a given one)."""
+def published(spark: SparkSession, location: str, before: int | None = None) -> Published:
+    """What the last batch published (``before`` a given one)."""
     path, system = file_system(spark, f"{location}/published")
-    batches = []
-    for status in system.listStatus(path) if system.exists(path) else ():
-        name = status.getPath().getName()
-        if name.startswith("batch=") and system.exists(file_system(
-                spark, f"{location}/published/{name}/_SUCCESS")[0]):
-            batches.append(int(name.removeprefix("batch=")))
-    batches = [b for b in batches if before is None or b < before]
-    if not batches:
-        return {}
-    rows = spark.read.schema(PUBLISHED).parquet(f"{location}/published/batch={max(batches):012d}")
-    return {r["part"]: (r["parts"], r["folder"]) for r in rows.collect()}
-
-
-def _stored(spark: SparkSession, folders: dict[int, tuple[int, str]], name: str,
-            schema: T.StructType) -> DataFrame:
-    paths = [f"{folder}/{name}/part={part}" for part, (_, folder) in sorted(folders.items())]
+    names = [s.getPath().getName() for s in (system.listStatus(path) if system.exists(path) else ())]
+    # A batch's merged table sorts after the batch itself.
+    for name in sorted((n for n in names if n.startswith("batch=")), reverse=True):
+        if before is not None and int(name.removeprefix("batch=").removesuffix(MERGED)) >= before:
+            continue
+        if system.exists(file_system(spark, f"{location}/published/{name}/_SUCCESS")[0]):
+            rows = spark.read.schema(PUBLISHED).parquet(f"{location}/published/{name}").collect()
+            return Published(name, max((r["parts"] for r in rows), default=0),
+                             {r["part"]: r["folder"] for r in rows if r["part"] is not None},
+                             tuple(r["folder"] for r in rows if r["part"] is None))
+    return Published()
+
+
+def _publish(spark: SparkSession, location: str, table: Published) -> None:
+    rows = [*table.merged.items(), *((None, folder) for folder in table.arrived)]
+    (local_table(spark, [(part, table.parts, folder) for part, folder in rows], PUBLISHED).coalesce(1)
+     .write.mode("overwrite").parquet(f"{location}/published/{table.batch}"))
+
+
+def _stored(spark: SparkSession, folders: dict[int, str], name: str, schema: T.StructType) -> DataFrame:
+    paths = [f"{folder}/{name}/part={part}" for part, folder in sorted(folders.items())]
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
+def _all_records(spark: SparkSession, folders: dict[int, str], arrived: DataFrame) -> DataFrame:
+    return (_stored(spark, folders, "records", RECORDS)
+            .unionByName(arrived.select("RecordNumber", "ReferralID")).distinct())
+
+
+def _all_current(spark: SparkSession, folders: dict[int, str], arrived: DataFrame,
+                 records: DataFrame) -> DataFrame:
+    rows = _stored(spark, folders, "current", STORED).drop("versions").unionByName(arrived)
+    versions = records.groupBy("ReferralID").agg(F.count("*").alias("versions"))
+    return current_versions(rows, *COLUMNS).join(versions, "ReferralID")
+
+
 def current_referrals(spark: SparkSession, location: str) -> DataFrame:
     """The stored table as last published: one row per referral, with its ``versions``."""
-    return _stored(spark, published(spark, location), "current", STORED)
+    table = published(spark, location)
+    if not table.arrived:
+        return _stored(spark, table.merged, "current", STORED)
+    arrived = spark.read.schema(S.REFERRAL_SCHEMA).parquet(*table.arrived)
+    return _all_current(spark, table.merged, arrived, _all_records(spark, table.merged, arrived))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, location: str, parts: int,
                 written: set[str]) -> None:
-    """Bring the stored table up to date with one batch of referral rows.
+    """Make one batch of referral rows part of the stored table.
 
-    ``written`` collects the folders of this run; those that neither this batch nor the one
-    before refers to any more are deleted.
+    ``written`` collects the folders of this run, which ``merge_arrived`` may delete.
     """
     spark = batch.sparkSession
     known = published(spark, location, before=batch_id)
-    parts = next(iter(known.values()))[0] if known else parts
-    touched = {r[0] for r in batch.select(_part(parts)).distinct().collect()}
-    old = {part: at for part, at in known.items() if part in touched}
-    records = (_stored(spark, old, "records", RECORDS)
-               .unionByName(batch.select("RecordNumber", "ReferralID")).distinct())
-    rows = _stored(spark, old, "current", STORED).drop("versions").unionByName(batch)
-    versions = records.groupBy("ReferralID").agg(F.count("*").alias("versions"))
-    current = current_versions(rows, *COLUMNS).join(versions, "ReferralID")
+    folder = f"{location}/arrived/{uuid.uuid4().hex}"
+    written.add(folder)
+    batch.write.parquet(folder)
+    _publish(spark, location, replace(known, batch=f"batch={batch_id:012d}", parts=known.parts or parts,
+                                      arrived=(*known.arrived, folder)))
+
+
+def merge_arrived(spark: SparkSession, location: str, written: set[str]) -> None:
+    """Merge the rows that have arrived into their parts; those of this run (``written``) are
+    deleted then."""
+    known = published(spark, location)
+    if not known.arrived:
+        return
+    arrived = spark.read.schema(S.REFERRAL_SCHEMA).parquet(*known.arrived)
+    touched = {r[0] for r in arrived.select(_part(known.parts)).distinct().collect()}
+    old = {part: folder for part, folder in known.merged.items() if part in touched}
     folder = f"{location}/parts/{uuid.uuid4().hex}"
-    if touched:
-        written.add(folder)
-        for name, table in (("records", records), ("current", current)):
-            (table.withColumn("part", _part(parts)).hint("rebalance", "part")
-             .write.partitionBy("part").parquet(f"{folder}/{name}"))
-    now = known | {part: (parts, folder) for part in touched}
-    (local_table(spark, [(part, *at) for part, at in now.items()], PUBLISHED).coalesce(1)
-     .write.mode("overwrite").parquet(f"{location}/published/batch={batch_id:012d}"))
-    for unused in written - {at for _, at in (*now.values(), *known.values())}:
-        path, system = file_system(spark, unused)
+
+    def store(table: DataFrame, name: str) -> None:
+        (table.withColumn("part", _part(known.parts)).hint("rebalance", "part")
+         .write.partitionBy("part").parquet(f"{folder}/{name}"))
+    new = dict.fromkeys(touched, folder)
+    store(_all_records(spark, old, arrived), "records")
+    store(_all_current(spark, old, arrived, _stored(spark, new, "records", RECORDS)), "current")
+    _publish(spark, location, Published(known.batch.removesuffix(MERGED) + MERGED, known.parts,
+                                        known.merged | new))
+    for merged in written.intersection(known.arrived):
+        path, system = file_system(spark, merged)
         system.delete(path, True)
-        written.discard(unused)
 
 
 def follow_referrals(spark: SparkSession, source: str, location: str | None = None,
@@ -112,4 +158,5 @@ def follow_referrals(spark: SparkSession, source: str, location: str | None = No
     run(rows.writeStream.foreachBatch(
         lambda batch, batch_id: merge_batch(batch, batch_id, location, parts, written))
         .option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start())
+    merge_arrived(spark, location, written)
     return current_referrals(spark, location)

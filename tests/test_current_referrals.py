@@ -74,3 +74,33 @@ def test_a_batch_repeated_after_publishing_counts_once(spark, tmp_path):
     for batch_id, rows in ((0, RETURNS[0]), (1, RETURNS[1]), (1, RETURNS[1]), (2, RETURNS[2])):
         CR.merge_batch(spark.createDataFrame(rows, S.REFERRAL_SCHEMA), batch_id, location, 2, set())
     assert rows_of(CR.current_referrals(spark, location)) == EXPECTED
+
+
+def test_a_batch_writes_its_own_rows_only(spark, tmp_path, feed):
+    location = f"{tmp_path}/table"
+    feed(RETURNS[0])
+    CR.follow_referrals(spark, "catalog:feed", location, 2)
+    merged = CR.published(spark, location).merged
+    for batch_id, rows in ((1, RETURNS[1]), (2, RETURNS[2])):
+        CR.merge_batch(spark.createDataFrame(rows, S.REFERRAL_SCHEMA), batch_id, location, 2, set())
+    table = CR.published(spark, location)
+    assert table.merged == merged
+    assert [spark.read.parquet(folder).count() for folder in table.arrived] == [4, 2]
+    assert rows_of(CR.current_referrals(spark, location)) == EXPECTED
+
+
+def test_a_stopped_merge_is_made_up_for(spark, tmp_path, feed, monkeypatch):
+    location = f"{tmp_path}/table"
+    feed(RETURNS[0])
+    CR.follow_referrals(spark, "catalog:feed", location, 2)
+    feed(RETURNS[1] + RETURNS[2])
+
+    def stop(*args):
+        raise RuntimeError("stopped in the merge")
+    with monkeypatch.context() as patch:
+        patch.setattr(CR, "_all_current", stop)
+        with pytest.raises(RuntimeError, match="stopped in the merge"):
+            CR.follow_referrals(spark, "catalog:feed", location)
+    assert rows_of(CR.current_referrals(spark, location)) == EXPECTED
+    assert rows_of(CR.follow_referrals(spark, "catalog:feed", location)) == EXPECTED
+    assert not CR.published(spark, location).arrived

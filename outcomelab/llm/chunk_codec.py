@@ -10,7 +10,6 @@ again; from there on both sides agree exactly with an encoding of the whole text
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outcomelab.llm.encoding import IdCache, SegmentEncoder, gather, safe_cuts, tokenizer_file
 from outcomelab.llm.exact_dedup import chunk_spans
 from outcomelab.llm.text import SpanSums, Texts, span_hashes, texts_of
-from outcomelab.llm.udfs import by_block
+from outcomelab.llm.udfs import by_block, kept_between_tasks
 from outcomelab.sources.tables import raw_table
 
 CHUNK_BYTES = 512
@@ -100,7 +99,7 @@ class ChunkCodec:
         return b" ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def shared_codec(path: str) -> ChunkCodec:
     """One codec per Python worker and file, so that later tasks reuse its chunks."""
     return ChunkCodec(path)
@@ -115,7 +114,8 @@ def with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
             [pa.ListArray.from_arrays(pa.array(first, type=pa.int32()), pa.array(ids)),
              pa.array([codec.decode(ids[a:b]) for a, b in zip(first[:-1], first[1:])],
                       type=pa.binary()).cast(pa.string())], names=["ids", "decoded"])
-    return docs.withColumn("tokens", by_block(run, "struct<ids: array<int>, decoded: string>")("text"))
+    return docs.withColumn("tokens", by_block(run, "struct<ids: array<int>, decoded: string>",
+                                           keeps=True)("text"))
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -132,7 +132,8 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
              pa.array([hashlib.sha256(x.astype("<u4")).hexdigest() for x in own], pa.string()),
              pa.array([hashlib.sha256(codec.decode(x)).hexdigest() for x in own], pa.string())],
             names=["n_tokens", "ids_sha256", "decoded_sha256"])
-    digest = by_block(run, "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    digest = by_block(run, "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>",
+                      keeps=True)
     return docs.select("doc_id", digest("text").alias("of")).select("doc_id", "of.*")
 
 

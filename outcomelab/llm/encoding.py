@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -20,6 +19,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from outcomelab.llm.text import WHITE, SpanSums, Texts, span_hashes
+from outcomelab.llm.udfs import kept_between_tasks
 
 # Split patterns of the two published tokenizer families.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -192,7 +192,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def shared_encoder(path: str) -> SegmentEncoder:
     """One encoder per Python worker and file, so that its memory serves later tasks too."""
     return SegmentEncoder(path)

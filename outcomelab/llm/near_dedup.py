@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from outcomelab.llm import rows
 from outcomelab.llm.components import connected_components
 from outcomelab.llm.members import possible_rows
-from outcomelab.llm.text import (find_words, later_copies, mix, per_text_sums, sequence_hashes,
-                                 span_hashes, texts_of)
+from outcomelab.llm.text import (find_words, give_back, later_copies, mix, per_text_sums,
+                                 sequence_hashes, span_hashes, texts_of)
 from outcomelab.llm.udfs import by_block
 from outcomelab.session import cut_lineage
 from outcomelab.sources.tables import raw_table
@@ -200,6 +200,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[p
         held = [c[begin:] for c in part]
     if held is not None:
         yield from pairs(held)
+    give_back()
 
 
 def posting_lists(sets: DataFrame, search: Search = CLOSE) -> DataFrame:

@@ -58,7 +58,7 @@ def pieces_of(path: str, capacity: int):
             pa.StructArray.from_arrays(
                 [pa.array(values, type=kind) for values, (_, kind) in zip(columns, kinds)],
                 names=[name for name, _ in kinds]))
-    return by_block(encode, _PIECES)
+    return by_block(encode, _PIECES, keeps=True)
 
 
 class SumIndex:

@@ -14,6 +14,7 @@ platform or the batch.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,24 +36,36 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240611)).integers(
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 
-_powers: dict[int, np.ndarray] = {}
+_STEP_BITS = 12
+_STEP = 1 << _STEP_BITS
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return freed memory to the system, for a Python worker that waits after its task."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below n (at least)."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
-        known[0] = 1
-        np.multiply.accumulate(known, out=known)
-        _powers[base] = known
-    return known[:n]
+    """``base ** i`` modulo 2**64 for i below n."""
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
+
+
+def powers_at(base: int, at: np.ndarray, n: int) -> np.ndarray:
+    """``base ** at`` modulo 2**64 for exponents below n, from two short tables."""
+    out = powers(base, _STEP)[at & (_STEP - 1)]
+    out *= powers(pow(base, _STEP, 1 << 64), n // _STEP + 1)[at >> _STEP_BITS]
+    return out
 
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value (a bijection)."""
     h = h ^ (h >> np.uint64(32))
-    h = h * np.uint64(0xD6E8FEB86659FD93)
+    h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
@@ -82,16 +95,23 @@ class Texts:
         """What ``span_hashes`` needs; ``fold_case`` lets A-Z count as a-z."""
         table = _FOLDED_VALUES if fold_case else _BYTE_VALUES
         out = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(table[self.data] * powers(_ODD, len(self.data)), out=out[1:])
+        weighted = table[self.data]
+        weighted *= powers(_ODD, len(self.data))
+        np.cumsum(weighted, out=out[1:])
         return SpanSums(out, self.data, fold_case)
 
 
 def span_hashes(sums: SpanSums, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte span; equal bytes give equal hashes wherever they stand."""
     values = sums.values
-    out = mix((values[ends] - values[starts]) * powers(_INVERSE, len(values))[starts]
-              + (ends - starts).astype(np.uint64))
-    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+    lengths = ends - starts
+    # In place: there may be a span for every byte.
+    out = values[ends]
+    out -= values[starts]
+    out *= powers_at(_INVERSE, starts, len(values))
+    out += lengths.astype(np.uint64)
+    out = mix(out)
+    for i in np.flatnonzero(lengths >= LONG_SPAN):
         span = sums.data[starts[i]:ends[i]].tobytes()
         digest = hashlib.blake2b(span.lower() if sums.fold_case else span, digest_size=8).digest()
         out[i] = int.from_bytes(digest, "little")
@@ -181,6 +201,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             part = batch.slice(begin, end - begin)
             yield part, texts_of(part.column(column))
             begin = end
+    give_back()
 
 
 class HashIndex:

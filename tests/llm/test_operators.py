@@ -17,6 +17,7 @@ from outcomelab.llm import (chunk_codec, encoding, exact_dedup, language_id, lan
                             near_dedup, packing, quality_classifier, quality_rules, rows,
                             token_counts, url_filter)
 from outcomelab.llm.text import texts_of
+from outcomelab.llm.udfs import by_block
 from outcomelab.session import cut_lineage
 from tests.llm.support import ODD, documents, fold, tokenizer, words
 
@@ -181,6 +182,14 @@ def test_token_digests_on_odd_rows(spark):
                for r in got if r["doc_id"] in (1, 2, 3))
 
 
+def test_a_step_frees_the_encoder_of_an_earlier_one(spark):
+    docs = documents(spark, [(i, words(i, 50)) for i in range(64)]).repartition(16).cache()
+    packing.pack(docs, tokenizer(BYTE)).collect()
+    held = by_block(lambda column: pa.array(
+        [encoding.shared_encoder.cache_info().currsize] * len(column), pa.int32()), "int")
+    assert {r["held"] for r in docs.select(held("text").alias("held")).collect()} == {0}
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     docs = ODD + [(100 + i, words(i, 5 * i)) for i in range(60)]
     got = packing.pack(documents(spark, docs), tokenizer(BYTE), capacity=256).collect()

waiting_list_by_month: referrals get their provider before they become list changes

Symptom: The waiting list moved 6 to 8 times its input through shuffles.
Evidence: Every referral became up to six dated changes, which were shuffled by patient and day and again for the join with the patient index. The running totals read that whole branch twice, once only to list the providers.
Fix: A referral stays one row until it has joined its provider, with hot patients dealt over all partitions. Its changes are then summed per provider and day before they move, and the running totals read them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 555 s, shuffle 4.99 -> 2.06 GB, spill 0.04 -> 0.00 GB, read 0.78 -> 0.94 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 872 -> 338 MB; at 6 GB of input CPU 3694 -> 1863 s, shuffle 30.58 -> 12.53 GB, spill 0.27 -> 0.00 GB, read 4.70 -> 5.63 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 775 -> 441 s, shuffle 4.99 -> 2.06 GB, spill 0.04 -> 0.00 GB, read 0.78 -> 0.94 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 872 -> 338 MB.

@@ -69,15 +69,15 @@ def product_limit(lengths: DataFrame, by: str) -> DataFrame:
 
 
 def running_totals(changes: DataFrame, by: str, measures: list[str], days: list) -> DataFrame:
-    """Totals of all ``changes`` up to each of ``days``, per ``by``.
+    """Totals of all ``changes`` up to each of ``days``, per ``by``, from its first change on.
 
-    ``changes`` has one row per group and ``day`` on which a measure changes.
+    ``changes`` has one row per group and ``day`` on which a measure changes. Its totals hold for
+    the days that come before the next change, so ``changes`` is read once.
     """
-    zero = [F.lit(0).cast("bigint").alias(m) for m in measures]
-    asked = changes.select(by).distinct().select(
-        by, F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("day"),
-        *zero, F.lit(True).alias("asked"))
     up = Window.partitionBy(by).orderBy("day")
-    both = changes.withColumn("asked", F.lit(False)).unionByName(asked)
-    return (both.select(by, "day", "asked", *[F.sum(m).over(up).alias(m) for m in measures])
-            .filter("asked").drop("asked"))
+    totals = changes.select(by, F.col("day").alias("since"), F.lead("day").over(up).alias("until"),
+                            *[F.sum(m).over(up).alias(m) for m in measures])
+    asked = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    held = F.filter(asked, lambda day: (day >= F.col("since"))
+                    & (F.col("until").isNull() | (day < F.col("until"))))
+    return totals.select(by, F.explode(held).alias("day"), *measures)

@@ -14,7 +14,7 @@ from outcomelab.functions import recode as R
 from outcomelab.functions.flags import SIX_WEEKS_DAYS
 from outcomelab.operators import cohort as C
 from outcomelab.operators import timelines as T
-from outcomelab.operators.versions import (current_versions, identified_patient,
+from outcomelab.operators.versions import (current_versions, identified_patient, join_people,
                                            latest_index_records)
 from outcomelab.sources import schemas as S
 from outcomelab.sources.tables import read_source
@@ -86,7 +86,8 @@ def waiting_list_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each provider's waiting list and patients in treatment at every month end.
 
     A referral adds itself to a list on the day its state begins and leaves it on the day it
-    ends; running totals of these changes are the lists.
+    ends; running totals of these changes are the lists. A referral is one row until it has its
+    provider; its changes are added up where they arise, so only totals per provider and day move.
     """
     table = read_source(spark, source_dir, S.REFERRALS)
     # Month ends are days of the calendar, so there are never many.
@@ -97,6 +98,9 @@ def waiting_list_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     referrals = current_versions(table, "LocalPatientID", "ReferralRequestReceivedDate", "ServDischDate",
                                  "TherapySession_FirstDate")
     seen = referrals.filter(request.isNotNull() & (discharge.isNull() | (discharge > request)))
+    providers = latest_index_records(read_source(spark, source_dir, S.PATIENT_INDEX), "OrgID_Provider")
+    hot = C.hot_patients(table, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    seen = join_people(seen, providers, hot, "ReferralID")
     treated = F.greatest(F.col("TherapySession_FirstDate"), request)
     seen = (seen.withColumn("treated", F.when(F.col("TherapySession_FirstDate").isNotNull()
                                               & (discharge.isNull() | (treated < discharge)), treated))
@@ -110,16 +114,12 @@ def waiting_list_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.lit(in_treatment).alias("in_treatment"), F.lit(over_six_weeks).alias("over_six_weeks"))
 
     measures = ["waiting", "in_treatment", "over_six_weeks"]
-    totals = [F.sum(m).alias(m) for m in measures]
     changes = F.array(
         change(request, 1, 0, 0), change(F.col("served"), -1, 0, 0),
         change(F.col("treated"), 0, 1, 0), change(F.when(F.col("treated").isNotNull(), discharge), 0, -1, 0),
         change(F.col("overdue"), 0, 0, 1), change(F.when(F.col("overdue").isNotNull(), F.col("served")), 0, 0, -1))
-    per_patient = (seen.select("LocalPatientID", F.inline(changes)).filter("day IS NOT NULL")
-                   .groupBy("LocalPatientID", "day").agg(*totals))
-    providers = latest_index_records(read_source(spark, source_dir, S.PATIENT_INDEX), "OrgID_Provider")
-    per_provider = (per_patient.join(providers, "LocalPatientID", "left")
-                    .groupBy("OrgID_Provider", "day").agg(*totals))
+    per_provider = (seen.select("OrgID_Provider", F.inline(changes)).filter("day IS NOT NULL")
+                    .groupBy("OrgID_Provider", "day").agg(*[F.sum(m).alias(m) for m in measures]))
     return (T.running_totals(per_provider, "OrgID_Provider", measures, months)
             .filter("waiting + in_treatment > 0").withColumnRenamed("day", "month_end"))
 

@@ -98,6 +98,20 @@ def test_waiting_list(run):
     assert got == {("A", MAY, 4, 0, 1), ("A", JUNE, 2, 2, 1), (None, MAY, 1, 0, 0), ("B", JUNE, 1, 0, 0)}
 
 
+def test_waiting_list_counts_copies_once_and_people_without_an_id(run):
+    copies = [referral(1, 1, 1, "2022-05-01", None)] * 3
+    got = run(P.waiting_list_by_month, [
+        *copies, referral(2, 1, 1, "2022-05-01", "2022-05-20", month=MAY),
+        referral(3, 3, None, "2022-05-01", None), referral(4, None, None, "2022-06-01", None, first="2022-06-02"),
+        referral(5, 5, 2, "2022-05-31", None, month=None)], [(1, 1, "A", "4", 40, "1", "A"), (2, 2, None, "4", 40, "1", "A")])
+    assert got == {("A", MAY, 1, 0, 0), ("A", JUNE, 1, 0, 1), (None, MAY, 2, 0, 0), (None, JUNE, 2, 1, 1)}
+
+
+def test_waiting_list_reads_each_table_once_for_its_totals(spark, sf0001):
+    plan = P.waiting_list_by_month(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_waiting_list_without_referrals(run):
     assert run(P.waiting_list_by_month, [], INDEX) == set()
 

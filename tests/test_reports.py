@@ -81,6 +81,21 @@ def test_report(spark, folder, name):
     assert Counter(tuple(r) for r in job(spark, folder).collect()) == Counter(rows)
 
 
+def test_duplicate_report_takes_odd_rows_as_they_are(spark, tmp_path):
+    rows = [(number, referral, 1, month, *[None] * 8) for number, referral, month in [
+        (1, 1, JUNE), (1, 1, JULY), (2, 1, JULY), (None, 2, None), (None, 2, None), (3, None, JULY), (4, None, None),
+        (5, 5, JUNE)]]
+    spark.createDataFrame(rows, S.REFERRAL_SCHEMA).write.parquet(f"{tmp_path}/{S.REFERRALS}.parquet")
+    got = PP.duplicate_record_report(spark, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {
+        (1, 3, 2, 1, 2, JUNE, JULY), (2, 2, 0, 2, 0, None, None), (None, 2, 2, 0, 1, JULY, JULY)}
+
+
+def test_duplicate_report_does_not_multiply_its_rows(spark, folder):
+    plan = PP.duplicate_record_report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_analysis_columns(spark, folder):
     rows = {r["referral_record"]: tuple(r) for r in PC.analysis_columns(spark, folder).collect()}
     assert rows[2] == (2, 12, 22, "3", ANXIETY, False, "02", "Y", "Y", "N", "N", "N", None, 0, 3,

@@ -15,11 +15,20 @@ from outcomelab.operators.cohort import EMPLOYMENT_COLUMNS, INDEX_COLUMNS
 from outcomelab.sources import schemas as S
 
 
-def current_versions(referrals: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``ReferralID`` with ``columns`` of its current version."""
+def current_versions(referrals: DataFrame, *columns: str, added_up: str | None = None,
+                     sent: Column | None = None) -> DataFrame:
+    """One row per ``ReferralID`` with ``columns`` of its current version.
+
+    The column ``added_up`` is summed over all rows of the referral. Where ``sent`` is false, a
+    row only adds to that sum and is no version.
+    """
     version = F.struct("ReportingPeriodEndDate", "RecordNumber")
+    if sent is not None:
+        version = F.when(sent, version)
     newest = F.max_by(F.struct(*columns), version).alias("newest")
-    return referrals.groupBy("ReferralID").agg(newest).select("ReferralID", "newest.*")
+    sums = [F.sum(added_up).alias(added_up)] if added_up else []
+    return (referrals.groupBy("ReferralID").agg(newest, *sums)
+            .select("ReferralID", "newest.*", *([added_up] if added_up else [])))
 
 
 def latest_index_records(index: DataFrame, *columns: str) -> DataFrame:

@@ -7,7 +7,8 @@ by a hash of the referral id, and only the parts that have new rows are written
 
     <location>/arrived/<batch's run>          the rows of a batch that isn't merged yet
     <location>/parts/<run>/current/part=<n>   the current version of each referral of the part
-    <location>/parts/<run>/records/part=<n>   the record numbers of each referral, once each
+    <location>/parts/<run>/records/part=<n>   the record numbers of each referral, once each, those
+                                              that the run brought under new=1
     <location>/published/batch=<id>           which folders hold the table as of that batch
     <location>/published/batch=<id>-merged    the same table, after its merge
 
@@ -16,6 +17,9 @@ it and writes to a folder of its own. It takes effect when its list of folders i
 under its batch id. So a batch that is stopped and repeated gives the same table, and rows sent
 again change nothing: the record numbers show that they are known. A merge that is stopped is
 made up for by the next run.
+
+A referral's stored number of versions grows by its new record numbers. So a merge reads back only
+those, and not the numbers of all returns before.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,19 +84,28 @@ def _publish(spark: SparkSession, location: str, table: Published) -> None:
 
 def _stored(spark: SparkSession, folders: dict[int, str], name: str, schema: T.StructType) -> DataFrame:
     paths = [f"{folder}/{name}/part={part}" for part, folder in sorted(folders.items())]
-    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+    # Record numbers lie in folders below these, or right in them in tables stored before.
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*paths) if paths else local_table(spark, [], schema)
 
 
 def _all_records(spark: SparkSession, folders: dict[int, str], arrived: DataFrame) -> DataFrame:
-    return (_stored(spark, folders, "records", RECORDS)
-            .unionByName(arrived.select("RecordNumber", "ReferralID")).distinct())
+    """All record numbers, once each; ``new`` is 1 for those that have only arrived."""
+    known = _stored(spark, folders, "records", RECORDS).withColumn("new", F.lit(0))
+    return (known.unionByName(arrived.select("RecordNumber", "ReferralID", F.lit(1).alias("new")))
+            .groupBy("RecordNumber", "ReferralID").agg(F.min("new").alias("new")))
 
 
 def _all_current(spark: SparkSession, folders: dict[int, str], arrived: DataFrame,
                  records: DataFrame) -> DataFrame:
-    rows = _stored(spark, folders, "current", STORED).drop("versions").unionByName(arrived)
-    versions = records.groupBy("ReferralID").agg(F.count("*").alias("versions"))
-    return current_versions(rows, *COLUMNS).join(versions, "ReferralID")
+    """The current versions of stored and ``arrived`` rows; the new ones of ``records`` are counted."""
+    new = records.filter("new = 1").select("ReferralID", F.lit(1).cast("bigint").alias("versions"))
+    rows = (_stored(spark, folders, "current", STORED)
+            .unionByName(arrived.withColumn("versions", F.lit(0).cast("bigint")))
+            .withColumn("sent", F.lit(True))
+            .unionByName(new.withColumn("sent", F.lit(False)), allowMissingColumns=True))
+    return current_versions(rows.filter("ReferralID IS NOT NULL"), *COLUMNS, added_up="versions",
+                            sent=F.col("sent"))
 
 
 def current_referrals(spark: SparkSession, location: str) -> DataFrame:
@@ -105,39 +118,45 @@ def current_referrals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def merge_batch(batch: DataFrame, batch_id: int, location: str, parts: int,
-                written: set[str]) -> None:
+                written: set[str], touched: set[int] | None = None) -> None:
     """Make one batch of referral rows part of the stored table.
 
-    ``written`` collects the folders of this run, which ``merge_arrived`` may delete.
+    ``written`` collects the folders of this run, which ``merge_arrived`` may delete, and
+    ``touched`` the parts that their rows belong to, observed while the rows are stored.
     """
     spark = batch.sparkSession
     known = published(spark, location, before=batch_id)
     folder = f"{location}/arrived/{uuid.uuid4().hex}"
     written.add(folder)
-    batch.write.parquet(folder)
+    seen = Observation()
+    batch.observe(seen, F.collect_set(_part(known.parts or parts)).alias("parts")).write.parquet(folder)
+    if touched is not None:
+        touched.update(seen.get["parts"])
     _publish(spark, location, replace(known, batch=f"batch={batch_id:012d}", parts=known.parts or parts,
                                       arrived=(*known.arrived, folder)))
 
 
-def merge_arrived(spark: SparkSession, location: str, written: set[str]) -> None:
-    """Merge the rows that have arrived into their parts; those of this run (``written``) are
-    deleted then."""
+def merge_arrived(spark: SparkSession, location: str, written: set[str], touched: set[int]) -> None:
+    """Merge the rows that have arrived into their parts; those of this run (``written``, all in
+    the parts ``touched``) are deleted then."""
     known = published(spark, location)
     if not known.arrived:
         return
     arrived = spark.read.schema(S.REFERRAL_SCHEMA).parquet(*known.arrived)
-    touched = {r[0] for r in arrived.select(_part(known.parts)).distinct().collect()}
+    if left := [folder for folder in known.arrived if folder not in written]:  # by a run that stopped
+        rows = spark.read.schema(S.REFERRAL_SCHEMA).parquet(*left)
+        touched = touched | {r[0] for r in rows.select(_part(known.parts)).distinct().collect()}
     old = {part: folder for part, folder in known.merged.items() if part in touched}
     folder = f"{location}/parts/{uuid.uuid4().hex}"
 
-    def store(table: DataFrame, name: str) -> None:
+    def store(table: DataFrame, name: str, *within: str) -> None:
         (table.withColumn("part", _part(known.parts)).hint("rebalance", "part")
-         .write.partitionBy("part").parquet(f"{folder}/{name}"))
-    new = dict.fromkeys(touched, folder)
-    store(_all_records(spark, old, arrived), "records")
-    store(_all_current(spark, old, arrived, _stored(spark, new, "records", RECORDS)), "current")
+         .write.partitionBy("part", *within).parquet(f"{folder}/{name}"))
+    store(_all_records(spark, old, arrived), "records", "new")
+    records = spark.read.schema(T.StructType([*RECORDS, T.StructField("new", T.IntegerType())]))
+    store(_all_current(spark, old, arrived, records.parquet(f"{folder}/records")), "current")
     _publish(spark, location, Published(known.batch.removesuffix(MERGED) + MERGED, known.parts,
-                                        known.merged | new))
+                                        known.merged | dict.fromkeys(touched, folder)))
     for merged in written.intersection(known.arrived):
         path, system = file_system(spark, merged)
         system.delete(path, True)
@@ -154,9 +173,10 @@ def follow_referrals(spark: SparkSession, source: str, location: str | None = No
     location = location or default_location(spark, "current-referrals", source, DEFAULT)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     written: set[str] = set()
+    touched: set[int] = set()
     rows = referral_stream(spark, source, max_files_per_trigger).select("ReferralID", *COLUMNS)
     run(rows.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_batch(batch, batch_id, location, parts, written))
+        lambda batch, batch_id: merge_batch(batch, batch_id, location, parts, written, touched))
         .option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start())
-    merge_arrived(spark, location, written)
+    merge_arrived(spark, location, written, touched)
     return current_referrals(spark, location)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+from dataclasses import replace
 
 import pytest
 
@@ -104,3 +105,43 @@ def test_a_stopped_merge_is_made_up_for(spark, tmp_path, feed, monkeypatch):
     assert rows_of(CR.current_referrals(spark, location)) == EXPECTED
     assert rows_of(CR.follow_referrals(spark, "catalog:feed", location)) == EXPECTED
     assert not CR.published(spark, location).arrived
+
+
+def test_a_merge_reads_back_new_record_numbers_only(spark, tmp_path, feed, monkeypatch):
+    feed(RETURNS[0])
+    CR.follow_referrals(spark, "catalog:feed", f"{tmp_path}/table", 2)
+    feed(RETURNS[1])
+    merged, of_merge = [], CR._all_current
+
+    def keep(*args):
+        merged.append(of_merge(*args))
+        return merged[-1]
+    monkeypatch.setattr(CR, "_all_current", keep)
+    CR.follow_referrals(spark, "catalog:feed", f"{tmp_path}/table")
+    plan = merged[0]._jdf.queryExecution().executedPlan().toString()
+    assert "(new#" in plan.split("PartitionFilters: [", 1)[1] and "Join" not in plan
+
+
+def test_record_numbers_stored_without_a_mark_are_known(spark, tmp_path, feed):
+    location, flat = f"{tmp_path}/table", f"{tmp_path}/flat"
+    feed(RETURNS[0] + RETURNS[1])
+    CR.follow_referrals(spark, "catalog:feed", location, 2)
+    table = CR.published(spark, location)
+    for name in ("current", "records"):
+        rows = spark.read.parquet(*{f"{folder}/{name}" for folder in table.merged.values()})
+        rows.drop("new").write.partitionBy("part").parquet(f"{flat}/{name}")
+    CR._publish(spark, location, replace(table, merged=dict.fromkeys(table.merged, flat)))
+    feed(RETURNS[1] + RETURNS[2])
+    assert rows_of(CR.follow_referrals(spark, "catalog:feed", location)) == EXPECTED
+
+
+def test_empty_returns_and_rows_without_a_month_or_referral(spark, tmp_path, feed):
+    location = f"{tmp_path}/table"
+    feed([])
+    assert rows_of(CR.follow_referrals(spark, "catalog:feed", location, 1)) == set()
+    monthless = [(number, 9, 7, None, *[None] * 6, "Other", number) for number in (8, 9)]
+    feed([*monthless, (10, None, *monthless[0][2:]), *RETURNS[0]])
+    for _ in range(2):
+        table = CR.follow_referrals(spark, "catalog:feed", location)
+        assert rows_of(table) == {(9, 9, "Other", 9, 2), (1, 1, "Other", 1, 1), (2, 2, "Other", 1, 1), (3, 3, None, 1, 1)}
+        feed([])
